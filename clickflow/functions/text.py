@@ -42,12 +42,18 @@ def ms_text(ms: str | Column) -> Column:
     day = F.floor(ms / F.lit(MS_PER_DAY)).cast("int")
     in_day = F.pmod(ms, F.lit(MS_PER_DAY))
     date = F.date_add(F.lit("1970-01-01").cast("date"), day).cast("string")
-    hours = (in_day / 3_600_000).cast("int")
-    minutes = F.pmod((in_day / 60_000).cast("int"), F.lit(60))
-    seconds = F.pmod((in_day / 1000).cast("int"), F.lit(60))
-    millis = F.lpad(F.pmod(in_day, F.lit(1000)).cast("string"), 3, "0")
-    fraction = F.regexp_replace(millis, "0{1,2}$", "")
-    text = F.format_string("%s %02d:%02d:%02d.%s", date, hours, minutes, seconds, fraction)
+    hours = F.floor(in_day / F.lit(3_600_000))
+    minutes = F.pmod(F.floor(in_day / F.lit(60_000)), F.lit(60))
+    seconds = F.pmod(F.floor(in_day / F.lit(1000)), F.lit(60))
+    millis = F.pmod(in_day, F.lit(1000))
+    fraction = (F.when(millis % 100 == 0, (millis / 100).cast("int").cast("string"))
+                .when(millis % 10 == 0, F.lpad((millis / 10).cast("int").cast("string"), 2, "0"))
+                .otherwise(F.lpad(millis.cast("string"), 3, "0")))
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+    text = F.concat(date, F.lit(" "), two(hours), F.lit(":"), two(minutes), F.lit(":"),
+                    two(seconds), F.lit("."), fraction)
     return F.when(ms.isNull(), F.lit(None).cast("string")).otherwise(text)
 
 

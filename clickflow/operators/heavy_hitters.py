@@ -36,44 +36,51 @@ def _prune(acc: pd.DataFrame, k: int) -> pd.DataFrame:
     return acc.loc[acc["c"] > 0, ["g", "isnull", "item", "c"]]
 
 
-def _summaries(k: int):
+def _merge(acc: pd.DataFrame, pending: list[pd.DataFrame], k: int) -> pd.DataFrame:
+    part = pd.concat(pending, ignore_index=True)
+    keys = pd.DataFrame({"g": part["g"].astype("int64"), "isnull": part["item"].isna(),
+                         "item": part["item"].fillna("")})
+    counts = keys.groupby(["g", "isnull", "item"], sort=False).size().rename("c").reset_index()
+    if len(acc):
+        counts = pd.concat([acc, counts], ignore_index=True)
+        counts = counts.groupby(["g", "isnull", "item"], sort=False, as_index=False)["c"].sum()
+    return _prune(counts, k)
+
+
+def _summaries(k: int, buffer_rows: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = pd.DataFrame({"g": pd.Series(dtype="int64"), "isnull": pd.Series(dtype="bool"),
                             "item": pd.Series(dtype="object"), "c": pd.Series(dtype="int64")})
-        seen: dict[int, int] = {}
+        pending: list[pd.DataFrame] = []
+        buffered = 0
         for batch in batches:
             if batch.empty:
                 continue
-            part = pd.DataFrame({"g": batch["g"].astype("int64"),
-                                 "isnull": batch["item"].isna(),
-                                 "item": batch["item"].fillna("")})
-            for g, n in part.groupby("g", sort=False).size().items():
-                seen[int(g)] = seen.get(int(g), 0) + int(n)
-            counts = part.groupby(["g", "isnull", "item"], sort=False).size().rename("c")
-            acc = pd.concat([acc, counts.reset_index()], ignore_index=True)
-            acc = acc.groupby(["g", "isnull", "item"], sort=False, as_index=False)["c"].sum()
-            acc = _prune(acc, k)
-        items = pd.DataFrame({
+            pending.append(batch)
+            buffered += len(batch)
+            if buffered >= buffer_rows:
+                acc, pending, buffered = _merge(acc, pending, k), [], 0
+        if pending:
+            acc = _merge(acc, pending, k)
+        yield pd.DataFrame({
             "g": acc["g"].astype("int64"),
             "item": acc["item"].where(~acc["isnull"].astype(bool), None),
             "est": acc["c"].astype("int64"),
-            "is_total": False,
         })
-        totals = pd.DataFrame({"g": list(seen), "item": None,
-                               "est": [seen[g] for g in seen], "is_total": True})
-        yield pd.concat([items, totals], ignore_index=True)
     return summarize
 
 
 def heavy_hitters(df: DataFrame, item: str, min_share: float, max_error: float,
-                  group: str | None = None, estimate: str = "n_est") -> DataFrame:
+                  group: str | None = None, estimate: str = "n_est",
+                  buffer_rows: int = 500_000) -> DataFrame:
     """Items whose share of their group is at least ``min_share``, with estimates.
 
     Returns every item with count >= ``min_share * N`` and none below
     ``(min_share - max_error / 2) * N``, each estimate at most ``max_error / 2 * N``
     below the true count and never above it (``N`` the rows of the group). ``group`` must be a bigint
     column (for example a window start); without it the whole input is one group.
-    Null is an item like any other.
+    Null is an item like any other. A task buffers up to ``buffer_rows`` rows
+    between merges into its summary, which bounds its memory.
     """
     if not 0 < max_error < min_share:
         raise ValueError("need 0 < max_error < min_share")
@@ -85,14 +92,14 @@ def heavy_hitters(df: DataFrame, item: str, min_share: float, max_error: float,
     rows = df.select(g.alias("g"), F.col(item).cast("string").alias("item"))
     schema = T.StructType([
         T.StructField("g", T.LongType()), T.StructField("item", T.StringType()),
-        T.StructField("est", T.LongType()), T.StructField("is_total", T.BooleanType())])
-    summaries = rows.mapInPandas(_summaries(k), schema)
-    merged = summaries.groupBy("g", "is_total", "item").agg(F.sum("est").alias("est"))
-    totals = (merged.where(F.col("is_total"))
-              .groupBy("g").agg(F.sum("est").alias("n_total")))
+        T.StructField("est", T.LongType())])
+    summaries = rows.mapInPandas(_summaries(k, buffer_rows), schema)
+    merged = summaries.groupBy("g", "item").agg(F.sum("est").alias("est"))
+    # Group sizes are counted on the JVM side from the same input.
+    totals = rows.groupBy("g").agg(F.count(F.lit(1)).alias("n_total"))
     if group is None:
         totals = F.broadcast(totals)  # exactly one row
-    found = (merged.where(~F.col("is_total")).join(totals, "g")
+    found = (merged.join(totals, "g")
              .where(F.col("est") >= F.lit(threshold) * F.col("n_total")))
     out = found.select(F.col("g").alias(group or "g"), F.col("item").alias(item),
                        F.col("est").alias(estimate))
