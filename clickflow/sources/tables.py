@@ -92,16 +92,3 @@ def read_table(spark: SparkSession, base: str, name: str, *columns: str) -> Data
     if columns:
         df = df.select(*columns)
     return df
-
-
-def read_stream_table(spark: SparkSession, folder: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the files of one table in a landing folder as a stream, with its declared schema.
-
-    A stream source needs a folder; ``pathGlobFilter`` keeps only this table's files.
-    """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
