@@ -84,6 +84,31 @@ GROUP BY ALL
 """
 
 
+def _duck_ms_text(col: str) -> str:
+    """SQL text of epoch ms ``col`` as ``yyyy-MM-dd HH:mm:ss.f`` (trailing zeros cut)."""
+    return (f"(strftime(make_timestamp({col} * 1000), '%Y-%m-%d %H:%M:%S.') || "
+            f"CASE WHEN {col} % 1000 = 0 THEN '0' "
+            f"ELSE rtrim(lpad(CAST({col} % 1000 AS VARCHAR), 3, '0'), '0') END)")
+
+
+_Q = "'"
+_URL_RECORD_SQL = (_Q + "UrlViewCount{url=" + _Q * 3 + " || coalesce(url, 'null') || "
+                   + _Q * 3 + ", count=' || view_count || ', windowStart=' || "
+                   + _duck_ms_text("window_start") + " || ', windowEnd=' || "
+                   + _duck_ms_text("window_end") + " || '}'")
+
+# Count per URL and window with the record text, as the windowed aggregate emits it.
+WINDOWED_URL_RECORDS_SQL = f"""
+WITH c AS ({SLIDING_URL_COUNTS_SQL})
+SELECT url, view_count, window_start, window_end, {_URL_RECORD_SQL} AS line FROM c
+"""
+
+URL_COUNT_LINES_SQL = f"""
+WITH c AS ({SLIDING_URL_COUNTS_SQL})
+SELECT window_start, url, {_URL_RECORD_SQL} AS line FROM c
+"""
+
+
 def url_count_lines(spark: SparkSession, base: str) -> DataFrame:
     """Each windowed URL count rendered as its record text."""
     counts = sliding_url_counts(spark, base)

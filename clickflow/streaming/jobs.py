@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.functions.text import event_text, tokens
+from clickflow.functions.text import event_text, tokens, url_count_text
 from clickflow.operators import scan
 from clickflow.session import work_path
-from clickflow.streaming import io
+from clickflow.sources.tables import read_table
+from clickflow.streaming import io, keyed
+from clickflow.streaming import windows as sw
 from clickflow.streaming.running import running_stream
 
 QUERY_TIMEOUT_S = 3600
@@ -134,3 +136,48 @@ def page_view_fan_out(spark: SparkSession, base: str, out: str | None = None) ->
     for c in counts[1:]:
         merged = merged.unionByName(c)
     return merged.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# ---------------------------------------------------------------- keyed timers
+
+def keyed_top_url_reports(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Top-two URL reports per 10-second window sliding by 5 s, from keyed state.
+
+    Page views are counted per window and URL as a stream (zero allowed
+    disorder); the closed counts are keyed by window end, buffered in list state
+    and, when the watermark passes the window end, sorted, reported and cleared.
+    Windows still open when the input ends are not reported.
+    """
+    out = out or work_path(spark, "keyed_process")
+    views = _landed(spark, base, "page_views")
+    counts = sw.windowed_counts(views, "ts_ms", "url", 10_000, 5_000, 0)
+    _finish(io.append_to_table(keyed.top_n_reports(counts, 2), f"{out}/reports",
+                               f"{out}/_checkpoint"))
+    return spark.read.parquet(f"{out}/reports")
+
+
+def _url_view_record(url, start, end, values):
+    return [url.alias("url"), values[0].alias("view_count"), start.alias("window_start"),
+            end.alias("window_end"),
+            url_count_text(url, values[0], start, end).alias("line")]
+
+
+def url_views_by_window_aggregate(spark: SparkSession, base: str) -> DataFrame:
+    """Views per URL and 10-second window sliding by 5 s, through a caller-given
+    incremental aggregate (a count) and a finisher that builds the record."""
+    views = read_table(spark, base, "page_views", "url", "ts_ms")
+    return keyed.window_aggregate(views, "url", "ts_ms", 10_000, 5_000,
+                                  [F.count(F.lit(1))], _url_view_record)
+
+
+def stream_running_word_counts(spark: SparkSession, base: str, out: str | None = None,
+                               max_files_per_trigger: int = 1) -> DataFrame:
+    """For every token of the landed lines, read as a stream that stops at the end
+    of the files, the word's count so far in (line_id, pos) order."""
+    out = out or work_path(spark, "bounded_stream_word_count")
+    lines = _landed(spark, base, "text_lines", max_files_per_trigger)
+    toks = lines.select("line_id", F.posexplode(tokens("line")).alias("pos", "word"))
+    counted = running_stream(toks, ["word"], ["line_id", "pos"], [scan.count("n")])
+    _finish(io.append_to_table(counted.select("line_id", F.col("pos").cast("int").alias("pos"),
+                                              "word", "n"), f"{out}/counts", f"{out}/_checkpoint"))
+    return spark.read.parquet(f"{out}/counts")

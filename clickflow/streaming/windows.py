@@ -38,8 +38,11 @@ def windowed_counts(events: DataFrame, ts_ms: str, item: str, size_ms: int, slid
     timed = with_event_time(events, ts_ms, delay_ms)
     w = F.window("event_time", _interval(size_ms), _interval(slide_ms))
     counts = timed.groupBy(w.alias("w"), item).agg(F.count(F.lit(1)).alias("view_count"))
+    # ``end_time`` keeps the watermark of the event time, so a stateful operator
+    # downstream can keep using it.
     return counts.select(F.unix_millis(F.col("w.start")).alias("window_start"),
-                         F.unix_millis(F.col("w.end")).alias("window_end"), item, "view_count")
+                         F.unix_millis(F.col("w.end")).alias("window_end"), item, "view_count",
+                         F.col("w.end").alias("end_time"))
 
 
 def rank_batches(counts: DataFrame, item: str, n: int, path: str, checkpoint: str,
