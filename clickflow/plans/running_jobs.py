@@ -88,7 +88,7 @@ WITH c AS (
 SELECT ingest_seq, user_name, user_count,
        max(user_count) OVER w AS max_count,
        first(user_name) OVER w AS first_user,
-       arg_min(user_name, (-user_count, ingest_seq)) OVER w AS leader
+       arg_min_null(user_name, (-user_count, ingest_seq)) OVER w AS leader
 FROM c
 WINDOW w AS (ORDER BY ingest_seq, user_count ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """

@@ -140,17 +140,19 @@ def page_view_fan_out(spark: SparkSession, base: str, out: str | None = None) ->
 
 # ---------------------------------------------------------------- keyed timers
 
-def keyed_top_url_reports(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Top-two URL reports per 10-second window sliding by 5 s, from keyed state.
+def keyed_top_url_reports(spark: SparkSession, base: str, out: str | None = None,
+                          size_ms: int = 3_600_000, slide_ms: int = 1_800_000) -> DataFrame:
+    """Top-two URL reports per hour-long window sliding by 30 minutes, from keyed state.
 
     Page views are counted per window and URL as a stream (zero allowed
     disorder); the closed counts are keyed by window end, buffered in list state
     and, when the watermark passes the window end, sorted, reported and cleared.
-    Windows still open when the input ends are not reported.
+    Windows still open when the input ends are not reported. The per-key logic
+    runs in Python once per window end, so long windows keep the key count low.
     """
     out = out or work_path(spark, "keyed_process")
     views = _landed(spark, base, "page_views")
-    counts = sw.windowed_counts(views, "ts_ms", "url", 10_000, 5_000, 0)
+    counts = sw.windowed_counts(views, "ts_ms", "url", size_ms, slide_ms, 0)
     _finish(io.append_to_table(keyed.top_n_reports(counts, 2), f"{out}/reports",
                                f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/reports")
