@@ -38,9 +38,9 @@ def text_line_stream(spark: SparkSession, folder: str,
     """Lines of new text files landing in ``folder``: ``file_name, line``.
 
     The stream form of an endless line feed: files replace the socket, and the
-    checkpoint remembers which files were read.
+    checkpoint remembers which files were read. Lines end at a line feed only.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.text(folder)
@@ -49,8 +49,12 @@ def text_line_stream(spark: SparkSession, folder: str,
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files as a table: ``file_name, line``."""
-    lines = spark.read.text(path)
+    """Lines of text files as a table: ``file_name, line``.
+
+    Lines end at a line feed only, so a carriage return before it stays in the
+    line, as the landed line tables keep it.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
     return lines.select(F.col("_metadata.file_path").alias("file_name"),
                         F.col("value").alias("line"))
 

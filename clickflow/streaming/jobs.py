@@ -16,6 +16,7 @@ from clickflow.functions.text import event_text, tokens, url_count_text
 from clickflow.operators import scan
 from clickflow.session import work_path
 from clickflow.sources.tables import read_table
+from clickflow.streaming import dimension as dim
 from clickflow.streaming import io, keyed
 from clickflow.streaming import windows as sw
 from clickflow.streaming.running import running_stream
@@ -183,3 +184,45 @@ def stream_running_word_counts(spark: SparkSession, base: str, out: str | None =
     _finish(io.append_to_table(counted.select("line_id", F.col("pos").cast("int").alias("pos"),
                                               "word", "n"), f"{out}/counts", f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/counts")
+
+
+# ---------------------------------------------------------------- user table
+
+def upsert_profile_changes(spark: SparkSession, base: str, out: str | None = None,
+                           buckets: int = 16) -> DataFrame:
+    """The user table with the change feed merged in, one micro-batch at a time.
+
+    The table starts as the landed user table; each micro-batch of the change
+    stream is merged by ``user_id`` into the buckets it touches. Returns the
+    table's final state.
+    """
+    out = out or work_path(spark, "profile_change_upsert")
+    table = dim.UpsertTable(spark, f"{out}/table", buckets)
+    if not table.exists():
+        table.initialize(read_table(spark, base, "user_profiles",
+                                    "user_id", "user_name", "user_sex", "user_age"))
+    changes = _landed(spark, base, "profile_changes")
+    _finish(dim.upsert_stream(changes, table, f"{out}/_checkpoint"))
+    return table.read().select("user_id", "user_name", "user_sex", "user_age")
+
+
+def poll_user_table(spark: SparkSession, base: str, out: str | None = None,
+                    interval: str = "1 second", polls: int = 2) -> DataFrame:
+    """Snapshots of the user table re-read every ``interval``; ``poll`` numbers them.
+
+    Each snapshot is the whole table as read at that moment (here its landed
+    copy; ``sources.jdbc.read_user_table`` reads the database itself), with a
+    missing age read as 0.
+    """
+    from clickflow.plans.enrich_jobs import user_snapshot
+
+    out = out or work_path(spark, "user_info_poll")
+
+    def read_snapshot(session: SparkSession) -> DataFrame:
+        return user_snapshot(read_table(session, base, "user_profiles",
+                                        "user_id", "user_name", "user_sex", "user_age"))
+
+    dim.poll_snapshots(spark, read_snapshot, f"{out}/snapshots", f"{out}/_checkpoint",
+                       interval=interval, polls=polls)
+    return spark.read.parquet(f"{out}/snapshots").select(
+        "poll", "user_id", "user_name", "user_sex", "user_age")

@@ -113,8 +113,7 @@ def window_aggregate(df: DataFrame, key: str, ts_ms: str, size_ms: int, slide_ms
     names = [f"__a{i}" for i in range(len(aggregates))]
     values = [a.alias(n) for a, n in zip(aggregates, names)]
     if df.isStreaming:
-        w = F.window(F.timestamp_millis(F.col(ts_ms)), f"{size_ms} milliseconds",
-                     f"{slide_ms} milliseconds")
+        w = F.window(F.col("event_time"), f"{size_ms} milliseconds", f"{slide_ms} milliseconds")
         grouped = (df.groupBy(key, w.alias("__w")).agg(*values)
                    .withColumn("window_start", F.unix_millis(F.col("__w.start")))
                    .withColumn("window_end", F.unix_millis(F.col("__w.end"))))
