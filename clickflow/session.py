@@ -41,12 +41,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises if neither the setting nor ``SparkContext.setCheckpointDir`` names one:
     a machine-local default would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
@@ -58,9 +55,9 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     try:
         return checkpoint_root(spark)
     except RuntimeError:
-        spark.conf.set("spark.checkpoint.dir", fallback)
+        # spark.checkpoint.dir is a static setting; the context still takes one.
         spark.sparkContext.setCheckpointDir(fallback)
-        return fallback.rstrip("/")
+        return checkpoint_root(spark)
 
 
 def work_path(spark: SparkSession, name: str) -> str:

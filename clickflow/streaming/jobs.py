@@ -226,3 +226,48 @@ def poll_user_table(spark: SparkSession, base: str, out: str | None = None,
                        interval=interval, polls=polls)
     return spark.read.parquet(f"{out}/snapshots").select(
         "poll", "user_id", "user_name", "user_sex", "user_age")
+
+
+# ---------------------------------------------------------------- windowed top-N
+
+def stream_sliding_top_urls(spark: SparkSession, base: str, out: str | None = None,
+                            size_ms: int = 10_000, slide_ms: int = 5_000) -> DataFrame:
+    """Top two URLs per sliding event-time window, as a stream with zero allowed disorder.
+
+    Two queries share the page-view stream: one prints the raw events to a second
+    labelled output (``events``); the other counts per window and URL, drops rows
+    for windows its watermark already closed, and ranks and reports each window
+    once when it closes (``top``, ``report``). Windows still open when the input
+    ends are not emitted.
+    """
+    out = out or work_path(spark, "sliding_top_urls_stream")
+    views = _landed(spark, base, "page_views")
+    raw = io.append_to_table(views.select(*PAGE_VIEW_COLUMNS), f"{out}/events",
+                             f"{out}/_checkpoint_events")
+    counts = sw.windowed_counts(views, "ts_ms", "url", size_ms, slide_ms, 0).drop("end_time")
+    ranked = sw.rank_batches(counts, "url", 2, out, f"{out}/_checkpoint_top")
+    _finish(raw)
+    _finish(ranked)
+    return spark.read.parquet(f"{out}/top").select("window_start", "window_end", "rank", "url",
+                                                   "view_count")
+
+
+def stream_topic_top_urls(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Top two URLs per hour-long window sliding by 30 minutes, from the topic as a stream.
+
+    Records that do not parse go to ``quarantine`` with partition, offset, raw
+    bytes and a reason; parsed clicks are counted per window, and each window is
+    ranked once when the watermark closes it.
+    """
+    from clickflow.plans.topic_jobs import split_parsed
+
+    out = out or work_path(spark, "topic_top_urls_stream")
+    msgs = _landed(spark, base, "topic_messages")
+    clicks, bad = split_parsed(msgs)
+    quarantine = io.append_to_table(bad, f"{out}/quarantine", f"{out}/_checkpoint_quarantine")
+    counts = sw.windowed_counts(clicks, "ts_ms", "url", 3_600_000, 1_800_000, 0).drop("end_time")
+    ranked = sw.rank_batches(counts, "url", 2, out, f"{out}/_checkpoint_top")
+    _finish(quarantine)
+    _finish(ranked)
+    return spark.read.parquet(f"{out}/top").select("window_start", "window_end", "rank", "url",
+                                                   "view_count")

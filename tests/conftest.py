@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from clickflow.session import build_session
+from clickflow.session import build_session, ensure_checkpoint_dir
 
 TABLES = ["page_views", "text_lines", "user_profiles", "profile_changes", "visits",
           "key_values", "int_feed", "topic_messages"]
@@ -20,10 +20,7 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session("local[4]", shuffle_partitions=8)
-    folder = str(tmp_path_factory.mktemp("checkpoints"))
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    ensure_checkpoint_dir(session, str(tmp_path_factory.mktemp("checkpoints")))
     yield session
 
 
