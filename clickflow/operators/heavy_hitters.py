@@ -8,8 +8,8 @@ estimate below the true count by at most ``N / (k + 1)`` over the whole input.
 So only ``k`` rows per task and group cross the shuffle, however many distinct
 items there are, and Spark merges them with an ordinary ``groupBy``.
 
-The per-task summary runs in pandas over Arrow batches (``mapInPandas``); the
-merge, the totals and the threshold are Spark expressions.
+The per-task summary runs on Arrow batches (``mapInArrow``) with Arrow's hash
+aggregation; the merge, the totals and the threshold are Spark expressions.
 """
 
 from __future__ import annotations
@@ -17,56 +17,61 @@ from __future__ import annotations
 import math
 from typing import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _prune(acc: pd.DataFrame, k: int) -> pd.DataFrame:
+def _prune(acc: pa.Table, k: int) -> pa.Table:
     """Subtract each group's (k+1)-th largest counter and drop the non-positive ones."""
-    sizes = acc.groupby("g", sort=False)["c"].transform("size")
-    if not (sizes > k).any():
+    sizes = acc.group_by("g").aggregate([([], "count_all")])
+    if pc.max(sizes["count_all"]).as_py() <= k:
         return acc
-    acc = acc.sort_values(["g", "c"], ascending=[True, False], kind="stable")
-    rank = acc.groupby("g", sort=False).cumcount()
-    cut = acc.loc[rank == k, ["g", "c"]].rename(columns={"c": "d"})
-    acc = acc.merge(cut, on="g", how="left")
-    acc["c"] = acc["c"] - acc["d"].fillna(0).astype("int64")
-    return acc.loc[acc["c"] > 0, ["g", "isnull", "item", "c"]]
-
-
-def _merge(acc: pd.DataFrame, pending: list[pd.DataFrame], k: int) -> pd.DataFrame:
-    part = pd.concat(pending, ignore_index=True)
-    keys = pd.DataFrame({"g": part["g"].astype("int64"), "isnull": part["item"].isna(),
-                         "item": part["item"].fillna("")})
-    counts = keys.groupby(["g", "isnull", "item"], sort=False).size().rename("c").reset_index()
-    if len(acc):
-        counts = pd.concat([acc, counts], ignore_index=True)
-        counts = counts.groupby(["g", "isnull", "item"], sort=False, as_index=False)["c"].sum()
+    pdf = acc.to_pandas()
+    pdf = pdf.sort_values(["g", "c"], ascending=[True, False], kind="stable")
+    rank = pdf.groupby("g", sort=False).cumcount()
+    cut = pdf.loc[rank == k, ["g", "c"]].rename(columns={"c": "d"})
+    pdf = pdf.merge(cut, on="g", how="left")
+    pdf["c"] = pdf["c"] - pdf["d"].fillna(0).astype("int64")
+    pdf = pdf.loc[pdf["c"] > 0, ["g", "item", "c"]]
+    return pa.Table.from_pandas(pdf, schema=_ACC, preserve_index=False)
+
+
+_ACC = pa.schema([("g", pa.int64()), ("item", pa.string()), ("c", pa.int64())])
+
+
+def _merge(acc: pa.Table | None, pending: list[pa.RecordBatch], k: int) -> pa.Table:
+    """Fold buffered batches into the summary with Arrow's hash aggregation."""
+    counts = (pa.Table.from_batches(pending).group_by(["g", "item"])
+              .aggregate([([], "count_all")]))
+    counts = pa.table({"g": counts["g"], "item": counts["item"],
+                       "c": counts["count_all"].cast(pa.int64())}, schema=_ACC)
+    if acc is not None and acc.num_rows:
+        both = pa.concat_tables([acc, counts]).group_by(["g", "item"]).aggregate([("c", "sum")])
+        counts = pa.table({"g": both["g"], "item": both["item"], "c": both["c_sum"]},
+                          schema=_ACC)
     return _prune(counts, k)
 
 
 def _summaries(k: int, buffer_rows: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.DataFrame({"g": pd.Series(dtype="int64"), "isnull": pd.Series(dtype="bool"),
-                            "item": pd.Series(dtype="object"), "c": pd.Series(dtype="int64")})
-        pending: list[pd.DataFrame] = []
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        acc: pa.Table | None = None
+        pending: list[pa.RecordBatch] = []
         buffered = 0
         for batch in batches:
-            if batch.empty:
+            if batch.num_rows == 0:
                 continue
             pending.append(batch)
-            buffered += len(batch)
+            buffered += batch.num_rows
             if buffered >= buffer_rows:
                 acc, pending, buffered = _merge(acc, pending, k), [], 0
         if pending:
             acc = _merge(acc, pending, k)
-        yield pd.DataFrame({
-            "g": acc["g"].astype("int64"),
-            "item": acc["item"].where(~acc["isnull"].astype(bool), None),
-            "est": acc["c"].astype("int64"),
-        })
+        if acc is not None:
+            out = acc.rename_columns(["g", "item", "est"])
+            yield from out.to_batches()
     return summarize
 
 
@@ -93,7 +98,7 @@ def heavy_hitters(df: DataFrame, item: str, min_share: float, max_error: float,
     schema = T.StructType([
         T.StructField("g", T.LongType()), T.StructField("item", T.StringType()),
         T.StructField("est", T.LongType())])
-    summaries = rows.mapInPandas(_summaries(k, buffer_rows), schema)
+    summaries = rows.mapInArrow(_summaries(k, buffer_rows), schema)
     merged = summaries.groupBy("g", "item").agg(F.sum("est").alias("est"))
     # Group sizes are counted on the JVM side from the same input.
     totals = rows.groupBy("g").agg(F.count(F.lit(1)).alias("n_total"))

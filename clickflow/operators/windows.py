@@ -32,7 +32,8 @@ def window_starts(ts_ms: str | Column, size_ms: int, slide_ms: int) -> Column:
 def assign_windows(df: DataFrame, ts_ms: str, size_ms: int, slide_ms: int,
                    start: str = "window_start", end: str = "window_end") -> DataFrame:
     """One row per (row, window holding it); rows without a time get none."""
-    return (df.withColumn(start, F.explode(window_starts(ts_ms, size_ms, slide_ms)))
+    timed = df.where(F.col(ts_ms).isNotNull())
+    return (timed.withColumn(start, F.explode(window_starts(ts_ms, size_ms, slide_ms)))
             .withColumn(end, F.col(start) + F.lit(size_ms)))
 
 

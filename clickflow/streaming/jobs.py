@@ -271,3 +271,42 @@ def stream_topic_top_urls(spark: SparkSession, base: str, out: str | None = None
     _finish(ranked)
     return spark.read.parquet(f"{out}/top").select("window_start", "window_end", "rank", "url",
                                                    "view_count")
+
+
+# ---------------------------------------------------------------- arrival windows
+
+def arrival_window_counts(lines: DataFrame, arrival: str = "received_at",
+                          window: str = "5 seconds") -> DataFrame:
+    """Word counts per tumbling window of arrival time, each window emitted once,
+    when the watermark on ``arrival`` (zero delay) passes its end."""
+    toks = lines.select(arrival, F.explode(tokens("line")).alias("word"))
+    timed = toks.withWatermark(arrival, "0 seconds")
+    counts = timed.groupBy(F.window(arrival, window).alias("w"), "word").agg(
+        F.count(F.lit(1)).alias("n"))
+    return counts.select(F.col("w.start").alias("window_start"),
+                         F.col("w.end").alias("window_end"), "word", "n")
+
+
+def stream_arrival_window_word_counts(spark: SparkSession, base: str,
+                                      out: str | None = None) -> DataFrame:
+    """Word counts per 5-second arrival window over the landed lines read as a
+    stream; windows still open when the input ends are not emitted."""
+    out = out or work_path(spark, "processing_time_word_count")
+    lines = _landed(spark, base, "text_lines")
+    _finish(io.append_to_table(arrival_window_counts(lines), f"{out}/counts",
+                               f"{out}/_checkpoint"))
+    return spark.read.parquet(f"{out}/counts")
+
+
+def page_view_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Page views that ingest sets aside, each with the first missing column as reason."""
+    views = read_table(spark, base, "page_views", *PAGE_VIEW_COLUMNS)
+    return split_bad_rows(views)[1]
+
+
+PAGE_VIEW_QUARANTINE_SQL = """
+SELECT ingest_seq, view_id, user_name, url, ts_ms, received_at,
+       CASE WHEN user_name IS NULL THEN 'missing user_name'
+            WHEN url IS NULL THEN 'missing url' ELSE 'missing ts_ms' END AS reason
+FROM page_views WHERE user_name IS NULL OR url IS NULL OR ts_ms IS NULL
+"""

@@ -47,7 +47,7 @@ def _plain(v):
 def _apply(pdf: pd.DataFrame, aggs: Sequence[Agg], acc: dict) -> tuple[pd.DataFrame, dict]:
     """Running values of one key over its rows of one micro-batch, after ``acc``."""
     n = len(pdf)
-    out = pdf.copy()
+    out = pdf
     new_acc: dict = {}
     for agg in aggs:
         prev = acc.get(agg.name)
@@ -104,10 +104,17 @@ def running_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     def update(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         acc = json.loads(state.get[0]) if state.exists else {}
-        pdf = pd.concat(list(frames), ignore_index=True)
+        chunks = list(frames)
+        pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
         if pdf.empty:
             return
-        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
+        if len(order) == 1:
+            ordered = pdf[order[0]].is_monotonic_increasing
+        else:
+            ordered = False
+        if not ordered:
+            pdf = pdf.sort_values(order, kind="stable")
+        pdf = pdf.reset_index(drop=True)
         out, acc = _apply(pdf, aggs, acc)
         state.update((json.dumps(acc),))
         yield out[names]
