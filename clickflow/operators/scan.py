@@ -80,35 +80,48 @@ def max_by(value: str, fields: Sequence[str], name: str) -> Agg:
 
 @dataclass(frozen=True)
 class Buckets:
-    """Equal-width ranges of an integer order column."""
+    """Equal-width ranges of an integer order column; values beyond the first or
+    last range fall into it, so every bucket is a contiguous range of the order."""
 
     low: int
     width: int
     count: int
 
     def of(self, order: Column) -> Column:
-        return F.floor((order - F.lit(self.low)) / F.lit(self.width)).cast("bigint")
+        raw = F.floor((order - F.lit(self.low)) / F.lit(self.width)).cast("bigint")
+        return F.least(F.greatest(raw, F.lit(0).cast("bigint")),
+                       F.lit(self.count - 1).cast("bigint"))
 
 
 @dataclass(frozen=True)
 class OrderStats:
-    """Smallest and largest value of an order column, and the row count."""
+    """The central range of an order column (1st to 99th percentile) and the row count.
+
+    Sizing buckets over the central range keeps a few far outliers (a clock set
+    years ahead) from stretching every bucket until one holds all rows.
+    """
 
     low: int | None
     high: int | None
     rows: int
 
 
-def order_stats(df: DataFrame, order: str) -> OrderStats:
+def order_stats(df: DataFrame, order: str, tail: float = 0.01) -> OrderStats:
     """One single-row aggregate: three numbers whatever the input size."""
-    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
+    row = df.agg(F.percentile_approx(order, [tail, 1.0 - tail], 10_000).alias("q"),
                  F.count(F.lit(1)).alias("n")).first()
-    return OrderStats(row["lo"], row["hi"], row["n"])
+    q = row["q"]
+    if not row["n"] or q is None or q[0] is None:
+        return OrderStats(None, None, row["n"] or 0)
+    return OrderStats(int(q[0]), int(q[1]), row["n"])
 
 
 def plan_buckets(df: DataFrame, order: str, bucket_rows: int = DEFAULT_BUCKET_ROWS,
                  min_buckets: int = 1, stats: OrderStats | None = None) -> Buckets:
-    """Choose buckets of about ``bucket_rows`` rows over ``order``, at least ``min_buckets``."""
+    """Choose buckets of about ``bucket_rows`` rows over ``order``, at least ``min_buckets``.
+
+    Rows outside the central range join the first or last bucket.
+    """
     stats = stats or order_stats(df, order)
     lo, hi, n = stats.low, stats.high, stats.rows
     if not n or lo is None:

@@ -260,3 +260,19 @@ def test_literal_and_null_safe_window_assignment(spark):
     assert got == [(2, -5000), (2, 0), (3, -10000), (3, -5000), (4, -5000), (4, 0),
                    (5, 0), (5, 5000)]
     assert pairs.where(F.col("window_end") - F.col("window_start") != 10_000).count() == 0
+
+
+def test_far_outlier_in_the_order_does_not_collapse_buckets(spark):
+    data = [(i, ["hot", "cold"][i % 2], i % 7, f"t{i}") for i in range(1, 600)]
+    data.append((10**15, "hot", 3, "far"))  # made up: an arrival id far beyond the rest
+    df = _pairs(spark, data)
+    buckets = scan.plan_buckets(df, "seq", bucket_rows=50)
+    assert buckets.count >= 8
+    aggs = [scan.count("n"), scan.total("value", "s"), scan.first("tag", "f")]
+    one = sorted(rows(scan.running(df, ["key"], ["seq"], aggs, bucket_rows=10**9)))
+    many = sorted(rows(scan.running(df, ["key"], ["seq"], aggs, buckets=buckets)))
+    assert one == many
+    ts = spark.createDataFrame([(i, i * 10) for i in range(1, 300)] + [(10**15, 1)],
+                               "seq long, ts long")
+    got = {r.seq: r.m for r in scan.prefix_max_before(ts, "seq", "ts", "m", min_buckets=6).collect()}
+    assert got[1] is None and got[2] == 10 and got[299] == 2980 and got[10**15] == 2990
