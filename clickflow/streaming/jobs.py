@@ -33,8 +33,11 @@ def _finish(query) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def _landed(spark: SparkSession, base: str, table: str, max_files: int = 1) -> DataFrame:
-    return io.landing_stream(spark, base, table, max_files, file_glob=f"{table}.parquet")
+def _landed(spark: SparkSession, base: str, table: str, max_files: int = 1,
+            file_glob: str | None = None) -> DataFrame:
+    """The table's files in ``base`` as a stream; by default the file ``<table>.parquet``."""
+    return io.landing_stream(spark, base, table, max_files,
+                             file_glob=file_glob or f"{table}.parquet")
 
 
 # ---------------------------------------------------------------- ingest
@@ -51,7 +54,8 @@ def split_bad_rows(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def ingest_page_views(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def ingest_page_views(spark: SparkSession, base: str, out: str | None = None,
+                      file_glob: str | None = None) -> DataFrame:
     """Land the raw page-view feed into a clean table, quarantining incomplete rows.
 
     Good rows are appended unchanged (replays included); bad rows go to
@@ -59,7 +63,7 @@ def ingest_page_views(spark: SparkSession, base: str, out: str | None = None) ->
     overwrite mode, so a retried batch neither loses nor repeats rows.
     """
     out = out or work_path(spark, "page_view_ingest")
-    stream = _landed(spark, base, "page_views").select(*PAGE_VIEW_COLUMNS)
+    stream = _landed(spark, base, "page_views", 1, file_glob).select(*PAGE_VIEW_COLUMNS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         good, bad = split_bad_rows(batch)
@@ -102,14 +106,14 @@ FROM page_views
 # ---------------------------------------------------------------- words
 
 def stream_word_counts(spark: SparkSession, base: str, out: str | None = None,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int = 1, file_glob: str | None = None) -> DataFrame:
     """Running word counts over landed lines read as a stream, restartable.
 
     One ``(word, n)`` row per token, ``n`` the word's count so far; the word
     counts live in the state store and survive restarts with the checkpoint.
     """
     out = out or work_path(spark, "stream_word_count")
-    lines = _landed(spark, base, "text_lines", max_files_per_trigger)
+    lines = _landed(spark, base, "text_lines", max_files_per_trigger, file_glob)
     toks = lines.select("line_id", F.posexplode(tokens("line")).alias("pos", "word"))
     counted = running_stream(toks, ["word"], ["line_id", "pos"], [scan.count("n")])
     _finish(io.append_to_table(counted.select("word", "n"), f"{out}/counts",
