@@ -66,3 +66,57 @@ def test_topic_values_and_parse_counts(spark, sf001, scale):
     good = topic_jobs.topic_clicks(spark, sf001).count()
     bad = topic_jobs.topic_quarantine(spark, sf001).count()
     assert good + bad == raw.count()
+
+
+def _parse(value: bytes | None):
+    """Reference parser in plain Python for one payload, or None when it does not parse."""
+    import datetime
+    import re
+    if value is None:
+        return None
+    try:
+        text = value.decode("utf-8")
+    except UnicodeDecodeError:
+        return None
+    if text.endswith("\n"):
+        text = text[:-1]
+    if not (text.startswith("Event{user=") and text.endswith("}")):
+        return None
+    body = text[len("Event{user="):-1]
+    cut = body.rfind(", timestamp=")
+    if cut < 0:
+        return None
+    head, stamp = body[:cut], body[cut + len(", timestamp="):]
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,3}", stamp):
+        return None
+    sep = head.find(", url=")
+    if sep < 0:
+        return None
+    user, url = head[:sep], head[sep + len(", url="):]
+    try:
+        t = datetime.datetime.strptime(stamp[:19], "%Y-%m-%d %H:%M:%S").replace(
+            tzinfo=datetime.timezone.utc)
+    except ValueError:
+        return None
+    ms = int(t.timestamp()) * 1000 + int(stamp[20:].ljust(3, "0"))
+    return (None if user == "null" else user, None if url == "null" else url, ms)
+
+
+def test_parse_and_decode_match_plain_python_on_every_message(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/topic_messages.parquet").select(
+        "topic_partition", "msg_offset", "msg_value").collect()
+    want_parsed = {}
+    want_values = {}
+    for r in raw:
+        v = None if r.msg_value is None else bytes(r.msg_value)
+        want_values[(r.topic_partition, r.msg_offset)] = None if v is None else v.decode(
+            "utf-8", "replace")
+        p = _parse(v)
+        if p is not None:
+            want_parsed[(r.topic_partition, r.msg_offset)] = p
+    got_values = {(r.topic_partition, r.msg_offset): r.value
+                  for r in topic_jobs.topic_values(spark, sf001).collect()}
+    assert got_values == want_values
+    got = {(r.topic_partition, r.msg_offset): (r.user_name, r.url, r.ts_ms)
+           for r in topic_jobs.topic_clicks(spark, sf001).collect()}
+    assert got == want_parsed
