@@ -314,3 +314,25 @@ SELECT ingest_seq, view_id, user_name, url, ts_ms, received_at,
             WHEN url IS NULL THEN 'missing url' ELSE 'missing ts_ms' END AS reason
 FROM page_views WHERE user_name IS NULL OR url IS NULL OR ts_ms IS NULL
 """
+
+
+# ---------------------------------------------------------------- keyed running state
+
+def stream_url_view_counts(spark: SparkSession, base: str, out: str | None = None,
+                           file_glob: str | None = None) -> DataFrame:
+    """For every page view read as a stream, the views of its URL so far.
+
+    The count per URL lives in the state store and never expires; rows of one
+    micro-batch are taken in ``ingest_seq`` order. The raw events also go, per
+    batch, to a second labelled output (``events``).
+    """
+    out = out or work_path(spark, "per_url_state_count_stream")
+    views = _landed(spark, base, "page_views", 1, file_glob)
+    raw = io.append_to_table(views.select(*PAGE_VIEW_COLUMNS), f"{out}/events",
+                             f"{out}/_checkpoint_events")
+    counted = running_stream(views.select("ingest_seq", "url"), ["url"], ["ingest_seq"],
+                             [scan.count("n")])
+    counts = io.append_to_table(counted, f"{out}/counts", f"{out}/_checkpoint_counts")
+    _finish(raw)
+    _finish(counts)
+    return spark.read.parquet(f"{out}/counts").select("ingest_seq", "url", "n")
