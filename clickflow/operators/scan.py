@@ -263,6 +263,61 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Sequ
             .where(~F.col(_CARRY)).drop(_CARRY))
 
 
+def _folded_state(aggs: Sequence[Agg]) -> list[Column]:
+    """Per-key fold of partials over all buckets: the state after the input."""
+    cols = []
+    for i, agg in enumerate(aggs):
+        src = F.col(f"__in{i}")
+        if agg.kind in ("count", "sum"):
+            cols.append(F.sum(src).alias(f"__in{i}"))
+        elif agg.kind == "min":
+            cols.append(F.min(src).alias(f"__in{i}"))
+        elif agg.kind == "max":
+            cols.append(F.max(src).alias(f"__in{i}"))
+        elif agg.kind == "first":
+            cols.append(F.min_by(src, F.col(_BUCKET)).alias(f"__in{i}"))
+        else:
+            cols.append(F.min_by(F.col(f"__p{i}"), F.col(f"__k{i}")).alias(f"__p{i}"))
+            cols.append(F.min(F.col(f"__k{i}")).alias(f"__k{i}"))
+    return cols
+
+
+def running_with_state(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                       aggs: Sequence[Agg], initial: DataFrame | None = None,
+                       bucket_rows: int = DEFAULT_BUCKET_ROWS) -> tuple[DataFrame, DataFrame]:
+    """``running`` seeded per key by ``initial``, and the per-key state after ``df``.
+
+    ``initial`` is a state returned by an earlier call (one row per key), so a
+    stream can run each micro-batch as a table: the rows get the aggregates of
+    everything before them, earlier batches included. The returned state holds
+    every key of ``initial`` and of ``df``.
+    """
+    keys, order = list(keys), list(order)
+    base_cols = df.columns
+    buckets = plan_buckets(df, order[0], bucket_rows, 1)
+    data = (df.select("*", *_data_inputs(aggs, order))
+            .withColumn(_BUCKET, buckets.of(F.col(order[0]))).withColumn(_CARRY, F.lit(False)))
+    parts = data.groupBy(*keys, _BUCKET).agg(*_partials(aggs, order))
+    if initial is not None:
+        seed = initial.select(*keys, F.lit(-1).cast("bigint").alias(_BUCKET),
+                              *[c for c in parts.columns if c not in keys and c != _BUCKET])
+        parts = parts.unionByName(seed)
+    earlier = (Window.partitionBy(*keys).orderBy(_BUCKET)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = (parts.select(*keys, _BUCKET, F.count(F.lit(1)).over(earlier).alias("__prev"),
+                          *_carries(aggs, earlier))
+             .where((F.col("__prev") > 0) & (F.col(_BUCKET) >= 0)).drop("__prev")
+             .withColumn(_CARRY, F.lit(True)))
+    rows = data.unionByName(carry, allowMissingColumns=True)
+    w = (Window.partitionBy(*keys, _BUCKET).orderBy(F.col(_CARRY).desc(), *order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    values = {a.name: _window_value(a, i, w) for i, a in enumerate(aggs)}
+    out = (rows.select(*base_cols, _CARRY, *_outputs(aggs, values))
+           .where(~F.col(_CARRY)).drop(_CARRY))
+    state = parts.groupBy(*keys).agg(*_folded_state(aggs))
+    return out, state
+
+
 def prefix_max_before(df: DataFrame, order: str, value: str, name: str,
                       bucket_rows: int = DEFAULT_BUCKET_ROWS, buckets: Buckets | None = None,
                       min_buckets: int | None = None) -> DataFrame:

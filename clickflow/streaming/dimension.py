@@ -1,11 +1,10 @@
 """Keeping the user table current from its change feed, and polling it.
 
 ``UpsertTable`` stores the table as hash buckets of ``user_id`` with versioned
-folders: micro-batch ``v`` rewrites only the buckets its changes touch, into
-``data/version=v/bucket=b``, then records the bucket-to-version map of the new
-table state in ``versions/batch=v``. A retried batch rewrites exactly its own
-folders, and a restarted query builds on the last recorded state, so merging is
-idempotent and resumes after the last applied change. Each row remembers the
+folders (``streaming.versioned``): micro-batch ``v`` rewrites only the buckets its
+changes touch. A retried batch rewrites exactly its own folders, and a restarted
+query builds on the last recorded state, so merging is idempotent and resumes
+after the last applied change. Each row remembers the
 ``change_id`` that set it; a change applies only when newer, so replayed
 changes have no effect.
 
@@ -21,9 +20,9 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from clickflow.operators.enrich import latest_per_key
+from clickflow.streaming.versioned import VersionedBuckets
 
 VALUES = ["user_sex", "user_age"]
 COLUMNS = ["user_id", "user_name", "user_sex", "user_age", "last_change_id"]
@@ -34,68 +33,32 @@ class UpsertTable:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.buckets = buckets
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64(F.col("user_id")), F.lit(self.buckets)).cast("int")
+        self.store = VersionedBuckets(spark, path, ["user_id"], buckets)
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(f"{self.path}/versions").limit(1).collect()
-            return True
-        except AnalysisException:
-            return False
+        return self.store.exists()
 
     def initialize(self, users: DataFrame) -> None:
         """Store ``users`` (``user_id, user_name, user_sex, user_age``) as version 0."""
         rows = users.select("user_id", "user_name", *VALUES,
                             F.lit(None).cast("bigint").alias("last_change_id"))
-        rows = rows.withColumn("bucket", self._bucket())
-        present = sorted(r.bucket for r in rows.select("bucket").distinct().collect())
-        self._write(rows, 0, present, {})
-
-    def _state(self, before: int) -> dict[int, int]:
-        """Bucket -> version of the last recorded state before version ``before``."""
-        recorded = self.spark.read.parquet(f"{self.path}/versions").where(F.col("batch") < before)
-        last = recorded.agg(F.max("batch")).first()[0]
-        if last is None:
-            return {}
-        rows = recorded.where(F.col("batch") == last).collect()
-        return {r.bucket: r.version for r in rows}
-
-    def _paths(self, state: dict[int, int], buckets) -> list[str]:
-        return [f"{self.path}/data/version={state[b]}/bucket={b}" for b in buckets if b in state]
-
-    def _write(self, rows: DataFrame, version: int, touched: list[int],
-               state: dict[int, int]) -> None:
-        (rows.select(*COLUMNS, "bucket").write.mode("overwrite").partitionBy("bucket")
-         .parquet(f"{self.path}/data/version={version}"))
-        new_state = dict(state)
-        new_state.update({b: version for b in touched})
-        pointer = self.spark.createDataFrame(sorted(new_state.items()), "bucket int, version long")
-        pointer.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/versions/batch={version}")
+        self.store.write(rows, 0, self.store.touched(rows), {})
 
     def merge(self, changes: DataFrame, version: int) -> None:
         """Apply one batch of changes as version ``version`` (> 0)."""
-        state = self._state(version)
-        latest = (latest_per_key(changes.where(F.col("user_id").isNotNull()), "user_id",
-                                 ["change_id"], VALUES)
-                  .withColumn("bucket", self._bucket()))
-        latest = latest.persist()
+        state = self.store.state(version)
+        latest = latest_per_key(changes.where(F.col("user_id").isNotNull()), "user_id",
+                                ["change_id"], VALUES).persist()
         try:
-            touched = sorted(r.bucket for r in latest.select("bucket").distinct().collect())
-            if not touched:
-                self._write(latest.select(*COLUMNS, "bucket").limit(0), version, [], state)
-                return
-            paths = self._paths(state, touched)
-            current = (self.spark.read.parquet(*paths).select(*COLUMNS) if paths
-                       else self.spark.createDataFrame([], ", ".join(
-                           ["user_id string", "user_name string", "user_sex string",
-                            "user_age int", "last_change_id bigint"])))
+            touched = self.store.touched(latest)
+            current = self.store.read(state, touched)
+            if current is None:
+                current = self.spark.createDataFrame([], ", ".join(
+                    ["user_id string", "user_name string", "user_sex string",
+                     "user_age int", "last_change_id bigint"]))
             incoming = latest.select("user_id", *[F.col(v).alias(f"__n_{v}") for v in VALUES],
                                      F.col("change_id").alias("__n_id"))
-            joined = current.join(incoming, "user_id", "full_outer")
+            joined = current.select(*COLUMNS).join(incoming, "user_id", "full_outer")
             newer = F.col("__n_id").isNotNull() & (
                 F.col("last_change_id").isNull() | (F.col("__n_id") > F.col("last_change_id")))
             merged = joined.select(
@@ -103,14 +66,13 @@ class UpsertTable:
                 *[F.when(newer, F.col(f"__n_{v}")).otherwise(F.col(v)).alias(v) for v in VALUES],
                 F.when(newer, F.col("__n_id")).otherwise(F.col("last_change_id"))
                 .alias("last_change_id"))
-            self._write(merged.withColumn("bucket", self._bucket()), version, touched, state)
+            self.store.write(merged, version, touched, state)
         finally:
             latest.unpersist()
 
     def read(self) -> DataFrame:
         """The table as last recorded."""
-        state = self._state(2**62)
-        return self.spark.read.parquet(*self._paths(state, sorted(state))).select(*COLUMNS)
+        return self.store.read(self.store.state(2**62)).select(*COLUMNS)
 
 
 def upsert_stream(changes: DataFrame, table: UpsertTable, checkpoint: str,

@@ -19,7 +19,7 @@ from clickflow.sources.tables import read_table
 from clickflow.streaming import dimension as dim
 from clickflow.streaming import io, keyed
 from clickflow.streaming import windows as sw
-from clickflow.streaming.running import running_stream
+from clickflow.streaming.running import running_in_batches
 
 QUERY_TIMEOUT_S = 3600
 PAGE_VIEW_COLUMNS = ["ingest_seq", "view_id", "user_name", "url", "ts_ms", "received_at"]
@@ -109,16 +109,17 @@ def stream_word_counts(spark: SparkSession, base: str, out: str | None = None,
                        max_files_per_trigger: int = 1, file_glob: str | None = None) -> DataFrame:
     """Running word counts over landed lines read as a stream, restartable.
 
-    One ``(word, n)`` row per token, ``n`` the word's count so far; the word
-    counts live in the state store and survive restarts with the checkpoint.
+    One ``(word, n)`` row per token, ``n`` the word's count so far. Each
+    micro-batch runs as a table seeded with the word counts the batches before
+    left (a bucketed, versioned state table), so restarts neither lose nor
+    repeat lines and a frequent word is split like any other.
     """
     out = out or work_path(spark, "stream_word_count")
     lines = _landed(spark, base, "text_lines", max_files_per_trigger, file_glob)
     toks = lines.select("line_id", F.posexplode(tokens("line")).alias("pos", "word"))
-    counted = running_stream(toks, ["word"], ["line_id", "pos"], [scan.count("n")])
-    _finish(io.append_to_table(counted.select("word", "n"), f"{out}/counts",
-                               f"{out}/_checkpoint"))
-    return spark.read.parquet(f"{out}/counts")
+    _finish(running_in_batches(toks, ["word"], ["line_id", "pos"], [scan.count("n")],
+                               f"{out}/counts", f"{out}/_checkpoint"))
+    return spark.read.parquet(f"{out}/counts/rows").select("word", "n")
 
 
 # ---------------------------------------------------------------- fan-out
@@ -184,10 +185,10 @@ def stream_running_word_counts(spark: SparkSession, base: str, out: str | None =
     out = out or work_path(spark, "bounded_stream_word_count")
     lines = _landed(spark, base, "text_lines", max_files_per_trigger)
     toks = lines.select("line_id", F.posexplode(tokens("line")).alias("pos", "word"))
-    counted = running_stream(toks, ["word"], ["line_id", "pos"], [scan.count("n")])
-    _finish(io.append_to_table(counted.select("line_id", F.col("pos").cast("int").alias("pos"),
-                                              "word", "n"), f"{out}/counts", f"{out}/_checkpoint"))
-    return spark.read.parquet(f"{out}/counts")
+    _finish(running_in_batches(toks, ["word"], ["line_id", "pos"], [scan.count("n")],
+                               f"{out}/counts", f"{out}/_checkpoint"))
+    return spark.read.parquet(f"{out}/counts/rows").select(
+        "line_id", F.col("pos").cast("int").alias("pos"), "word", "n")
 
 
 # ---------------------------------------------------------------- user table
@@ -322,17 +323,16 @@ def stream_url_view_counts(spark: SparkSession, base: str, out: str | None = Non
                            file_glob: str | None = None) -> DataFrame:
     """For every page view read as a stream, the views of its URL so far.
 
-    The count per URL lives in the state store and never expires; rows of one
-    micro-batch are taken in ``ingest_seq`` order. The raw events also go, per
+    The count per URL lives in a bucketed, versioned state table and never
+    expires; rows of one micro-batch are taken in ``ingest_seq`` order. The raw events also go, per
     batch, to a second labelled output (``events``).
     """
     out = out or work_path(spark, "per_url_state_count_stream")
     views = _landed(spark, base, "page_views", 1, file_glob)
     raw = io.append_to_table(views.select(*PAGE_VIEW_COLUMNS), f"{out}/events",
                              f"{out}/_checkpoint_events")
-    counted = running_stream(views.select("ingest_seq", "url"), ["url"], ["ingest_seq"],
-                             [scan.count("n")])
-    counts = io.append_to_table(counted, f"{out}/counts", f"{out}/_checkpoint_counts")
+    counts = running_in_batches(views.select("ingest_seq", "url"), ["url"], ["ingest_seq"],
+                                [scan.count("n")], f"{out}/counts", f"{out}/_checkpoint_counts")
     _finish(raw)
     _finish(counts)
-    return spark.read.parquet(f"{out}/counts").select("ingest_seq", "url", "n")
+    return spark.read.parquet(f"{out}/counts/rows").select("ingest_seq", "url", "n")

@@ -7,6 +7,10 @@ Within a micro-batch a key's rows are taken in ``order``; between micro-batches,
 in arrival order. Each key's rows of one micro-batch are handled as one pandas
 frame with vectorised cumulative operations; state never expires.
 
+``running_in_batches`` is the alternative for large micro-batches: it runs each
+batch through the table operator, seeded with the state of the batches before,
+so hot keys are split within a batch and no Python runs at all.
+
 Callers who want only the latest value per key, not one row per record, should
 use a plain ``groupBy().agg()`` in update mode instead: it is cheaper.
 """
@@ -22,7 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from clickflow.operators import scan
 from clickflow.operators.scan import Agg
+from clickflow.streaming.versioned import VersionedBuckets
 
 
 def _output_schema(df: DataFrame, aggs: Sequence[Agg]) -> T.StructType:
@@ -122,3 +128,38 @@ def running_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return df.groupBy(*keys).applyInPandasWithState(
         update, schema, T.StructType([T.StructField("acc", T.StringType())]), "append",
         GroupStateTimeout.NoTimeout)
+
+
+def running_in_batches(stream: DataFrame, keys: Sequence[str], order: Sequence[str],
+                       aggs: Sequence[Agg], path: str, checkpoint: str, buckets: int = 16,
+                       trigger: dict | None = None, bucket_rows: int = scan.DEFAULT_BUCKET_ROWS):
+    """Per-record running aggregates of a stream, each micro-batch run as a table.
+
+    Every micro-batch goes through ``scan.running_with_state``, seeded with the
+    per-key state its predecessor left, so a hot key is split over ranges within
+    the batch exactly as on a table, and all work stays in the JVM. The state is
+    a bucketed, versioned table under ``path/state``; rows are written to
+    ``path/rows/batch=<id>``. Both are rewritten whole by a retried batch, so the
+    output is exactly once across failures and restarts.
+    """
+    keys, order = list(keys), list(order)
+    spark = stream.sparkSession
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        store = VersionedBuckets(spark, f"{path}/state", keys, buckets)
+        version = batch_id + 1
+        state = store.state(version)
+        batch = batch.persist()
+        try:
+            touched = store.touched(batch)
+            previous = store.read(state, touched)
+            rows, after = scan.running_with_state(batch, keys, order, aggs, initial=previous,
+                                                  bucket_rows=bucket_rows)
+            rows.write.mode("overwrite").parquet(f"{path}/rows/batch={batch_id}")
+            store.write(after, version, touched, state)
+        finally:
+            batch.unpersist()
+
+    return (stream.writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())

@@ -61,3 +61,20 @@ def test_stream_running_user_clicks_equal_table(spark, sf001, tmp_path):
     table = scan.running(spark.read.parquet(f"{sf001}/page_views.parquet").select(
         "ingest_seq", "user_name", "url", "ts_ms"), ["user_name"], ["ingest_seq"], aggs)
     assert multiset(spark.read.parquet(out).toPandas()) == multiset(table.toPandas())
+
+
+def test_batches_as_tables_equal_table_across_restart(spark, sf001, tmp_path):
+    from clickflow.streaming.running import running_in_batches
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _land(spark, sf001, landing, "key_values", "pair_id", 3, which=[0, 1])
+    for which in ([2], None):
+        q = running_in_batches(landing_stream(spark, landing, "key_values", 1), ["pair_key"],
+                               ["pair_id"], PAIR_AGGS, out, ckpt, buckets=4, bucket_rows=500)
+        q.awaitTermination(300)
+        assert q.exception() is None
+        if which:
+            _land(spark, sf001, landing, "key_values", "pair_id", 3, which=which)
+    table = scan.running(spark.read.parquet(f"{sf001}/key_values.parquet"), ["pair_key"],
+                         ["pair_id"], PAIR_AGGS)
+    got = spark.read.parquet(f"{out}/rows").select(*table.columns)
+    assert multiset(got.toPandas()) == multiset(table.toPandas())
