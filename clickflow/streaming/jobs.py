@@ -20,6 +20,7 @@ from clickflow.streaming import dimension as dim
 from clickflow.streaming import io, keyed
 from clickflow.streaming import windows as sw
 from clickflow.streaming.running import running_in_batches
+from clickflow.streaming.versioned import VersionedBuckets, latest_values_stream
 
 QUERY_TIMEOUT_S = 3600
 PAGE_VIEW_COLUMNS = ["ingest_seq", "view_id", "user_name", "url", "ts_ms", "received_at"]
@@ -336,3 +337,33 @@ def stream_url_view_counts(spark: SparkSession, base: str, out: str | None = Non
     _finish(raw)
     _finish(counts)
     return spark.read.parquet(f"{out}/counts/rows").select("ingest_seq", "url", "n")
+
+
+# ---------------------------------------------------------------- latest totals
+
+def stream_totals(spark: SparkSession, base: str, key: str, out: str | None = None,
+                  file_glob: str | None = None) -> DataFrame:
+    """Current page views per ``key``, kept up to date as page views stream in.
+
+    A streaming ``groupBy(key).count()`` in update mode; each micro-batch's
+    changed counts replace the old ones in a bucketed, versioned result table,
+    whose final state is returned.
+    """
+    out = out or work_path(spark, f"{key}_totals_stream")
+    views = _landed(spark, base, "page_views", 1, file_glob)
+    totals = views.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    store = VersionedBuckets(spark, f"{out}/totals", [key])
+    _finish(latest_values_stream(totals, store, f"{out}/_checkpoint"))
+    return store.read(store.state(2**62)).select(key, "n")
+
+
+def stream_user_click_totals(spark: SparkSession, base: str, out: str | None = None,
+                             file_glob: str | None = None) -> DataFrame:
+    """Current clicks per user, kept up to date as page views stream in."""
+    return stream_totals(spark, base, "user_name", out, file_glob)
+
+
+def stream_url_view_totals(spark: SparkSession, base: str, out: str | None = None,
+                           file_glob: str | None = None) -> DataFrame:
+    """Current views per URL, kept up to date as page views stream in."""
+    return stream_totals(spark, base, "url", out, file_glob)

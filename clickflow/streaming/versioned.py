@@ -66,3 +66,39 @@ class VersionedBuckets:
         new_state.update({b: version for b in touched})
         pointer = self.spark.createDataFrame(sorted(new_state.items()), "bucket int, version long")
         pointer.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/versions/batch={version}")
+
+
+def merge_latest(store: VersionedBuckets, updates: DataFrame, version: int) -> None:
+    """Replace the rows of ``updates``' keys (nulls included) by ``updates`` as ``version``."""
+    state = store.state(version)
+    updates = updates.persist()
+    try:
+        touched = store.touched(updates)
+        current = store.read(state, touched)
+        if current is not None:
+            same = None
+            for k in store.keys:
+                cond = current[k].eqNullSafe(updates[k])
+                same = cond if same is None else same & cond
+            kept = current.join(updates, same, "left_anti")
+            updates_all = kept.select(*updates.columns).unionByName(updates)
+        else:
+            updates_all = updates
+        store.write(updates_all, version, touched, state)
+    finally:
+        updates.unpersist()
+
+
+def latest_values_stream(aggregated: DataFrame, store: VersionedBuckets, checkpoint: str,
+                         trigger: dict | None = None):
+    """Keep the latest value per key of a streaming aggregation (update mode) in ``store``.
+
+    Spark's state store holds the running aggregate; each micro-batch brings the
+    keys whose value changed, and only their buckets are rewritten.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        merge_latest(store, batch, batch_id + 1)
+
+    return (aggregated.writeStream.outputMode("update").foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())

@@ -38,3 +38,14 @@ def test_stream_word_count_resumes_with_its_word_state(spark, sf001, tmp_path):
     got = jobs.stream_word_counts(spark, landing, out, file_glob="*.parquet")
     want = word_jobs.word_count_sequence(spark, sf001)
     assert multiset(got.toPandas()) == multiset(want.toPandas())
+
+
+def test_latest_totals_follow_updates_across_restart(spark, sf001, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land_part(spark, sf001, "page_views", "ingest_seq", landing, 0)
+    jobs.stream_user_click_totals(spark, landing, out, file_glob="*.parquet")
+    _land_part(spark, sf001, "page_views", "ingest_seq", landing, 1)
+    _land_part(spark, sf001, "page_views", "ingest_seq", landing, 2)
+    got = jobs.stream_user_click_totals(spark, landing, out, file_glob="*.parquet")
+    want = spark.read.parquet(f"{sf001}/page_views.parquet").groupBy("user_name").count()
+    assert multiset(got.toPandas()) == multiset(want.withColumnRenamed("count", "n").toPandas())
