@@ -87,7 +87,7 @@ def visits_as_of(spark: SparkSession, base: str,
                         F.col("now").isNotNull().alias("matched"))
 
 
-# Reference lookup in SQL: the greatest (changed_ms, change_id) at or before t.
+# The lookup in SQL: the greatest (changed_ms, change_id) at or before t.
 _AS_OF_SQL = """
 WITH c AS (SELECT * FROM profile_changes WHERE user_id IS NOT NULL),
 a AS (

@@ -10,7 +10,7 @@ from clickflow.plans.page_windows import render_top_report
 from clickflow.plans.word_jobs import count_words, tokenize
 from conftest import rows
 
-WORDS = ["hello java", "hello spark", "hello flink", "hello scala", "hello hadoop"]
+WORDS = ["hello java", "hello spark", "hello go", "hello scala", "hello hadoop"]
 
 
 def test_tokens_follow_single_space_split(spark):
@@ -25,7 +25,7 @@ def test_tokens_follow_single_space_split(spark):
 def test_word_count_of_five_lines(spark):
     lines = spark.createDataFrame([(i, w) for i, w in enumerate(WORDS)], "line_id long, line string")
     counts = dict(rows(count_words(tokenize(lines))))
-    assert counts == {"hello": 5, "java": 1, "spark": 1, "flink": 1, "scala": 1, "hadoop": 1}
+    assert counts == {"hello": 5, "java": 1, "spark": 1, "go": 1, "scala": 1, "hadoop": 1}
 
 
 def test_running_word_count_of_five_lines(spark):

@@ -18,8 +18,8 @@ def test_generated_clicks_are_repeatable_and_in_domain(spark):
     assert sorted(a.collect()) == sorted(b.collect())
     assert {r.user for r in a.collect()} == set(generate.CLICK_USERS)
     assert {r.url for r in a.collect()} <= set(generate.CLICK_URLS)
-    small = generate.generate_clicks(spark, 50, generate.SMALL_USERS, generate.SMALL_URLS, seed=7)
-    assert {r.user for r in small.collect()} <= set(generate.SMALL_USERS)
+    small = generate.generate_clicks(spark, 50, ["ann", "lee"], ["./name", "./cart"], seed=7)
+    assert {r.user for r in small.collect()} <= {"ann", "lee"}
 
 
 def test_key_range_predicates_cover_every_key_once():

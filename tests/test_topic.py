@@ -69,7 +69,7 @@ def test_topic_values_and_parse_counts(spark, sf001, scale):
 
 
 def _parse(value: bytes | None):
-    """Reference parser in plain Python for one payload, or None when it does not parse."""
+    """Parser in plain Python for one payload, or None when it does not parse."""
     import datetime
     import re
     if value is None:
