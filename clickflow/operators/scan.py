@@ -284,7 +284,8 @@ def _folded_state(aggs: Sequence[Agg]) -> list[Column]:
 
 def running_with_state(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                        aggs: Sequence[Agg], initial: DataFrame | None = None,
-                       bucket_rows: int = DEFAULT_BUCKET_ROWS) -> tuple[DataFrame, DataFrame]:
+                       bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                       min_buckets: int = 1) -> tuple[DataFrame, DataFrame]:
     """``running`` seeded per key by ``initial``, and the per-key state after ``df``.
 
     ``initial`` is a state returned by an earlier call (one row per key), so a
@@ -294,7 +295,7 @@ def running_with_state(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     keys, order = list(keys), list(order)
     base_cols = df.columns
-    buckets = plan_buckets(df, order[0], bucket_rows, 1)
+    buckets = plan_buckets(df, order[0], bucket_rows, min_buckets)
     data = (df.select("*", *_data_inputs(aggs, order))
             .withColumn(_BUCKET, buckets.of(F.col(order[0]))).withColumn(_CARRY, F.lit(False)))
     parts = data.groupBy(*keys, _BUCKET).agg(*_partials(aggs, order))

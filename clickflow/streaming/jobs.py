@@ -19,7 +19,7 @@ from clickflow.sources.tables import read_table
 from clickflow.streaming import dimension as dim
 from clickflow.streaming import io, keyed
 from clickflow.streaming import windows as sw
-from clickflow.streaming.running import running_in_batches
+from clickflow.streaming.running import global_running_stage, running_in_batches
 from clickflow.streaming.versioned import VersionedBuckets, latest_values_stream
 
 QUERY_TIMEOUT_S = 3600
@@ -367,3 +367,70 @@ def stream_url_view_totals(spark: SparkSession, base: str, out: str | None = Non
                            file_glob: str | None = None) -> DataFrame:
     """Current views per URL, kept up to date as page views stream in."""
     return stream_totals(spark, base, "url", out, file_glob)
+
+
+# ---------------------------------------------------------------- running state streams
+
+PAIR_AGGS = [scan.total("pair_value", "running_sum"), scan.maximum("pair_value", "running_max"),
+             scan.minimum("pair_value", "running_min"), scan.first("tag", "first_tag"),
+             scan.min_by("pair_value", ["pair_id", "pair_value", "tag"], "lo"),
+             scan.max_by("pair_value", ["pair_id", "pair_value", "tag"], "hi")]
+
+
+def stream_pair_running(spark: SparkSession, base: str, out: str | None = None,
+                        file_glob: str | None = None) -> DataFrame:
+    """For every keyed pair read as a stream, its key's running sum, maximum and
+    minimum, first tag, and the pairs holding the smallest and largest value so
+    far; per-key state carries across micro-batches and restarts."""
+    out = out or work_path(spark, "keyed_pairs_stream")
+    pairs = _landed(spark, base, "key_values", 1, file_glob)
+    _finish(running_in_batches(pairs, ["pair_key"], ["pair_id"], PAIR_AGGS, f"{out}/running",
+                               f"{out}/_checkpoint"))
+    rows = spark.read.parquet(f"{out}/running/rows")
+    return rows.select("pair_id", "pair_key", "running_sum", "running_max", "running_min",
+                       "first_tag", F.col("lo_pair_id").alias("min_pair_id"),
+                       F.col("lo_pair_value").alias("min_value"), F.col("lo_tag").alias("min_tag"),
+                       F.col("hi_pair_id").alias("max_pair_id"),
+                       F.col("hi_pair_value").alias("max_value"), F.col("hi_tag").alias("max_tag"))
+
+
+PAIR_RUNNING_SQL = """
+SELECT pair_id, pair_key, CAST(sum(pair_value) OVER w AS BIGINT) AS running_sum,
+       max(pair_value) OVER w AS running_max, min(pair_value) OVER w AS running_min,
+       first(tag) OVER w AS first_tag,
+       lo.pair_id AS min_pair_id, lo.pair_value AS min_value, lo.tag AS min_tag,
+       hi.pair_id AS max_pair_id, hi.pair_value AS max_value, hi.tag AS max_tag
+FROM (SELECT *,
+        arg_min({'pair_id': pair_id, 'pair_value': pair_value, 'tag': tag}, (pair_value, pair_id))
+          FILTER (WHERE pair_value IS NOT NULL) OVER w AS lo,
+        arg_min({'pair_id': pair_id, 'pair_value': pair_value, 'tag': tag},
+                (-CAST(pair_value AS BIGINT), pair_id))
+          FILTER (WHERE pair_value IS NOT NULL) OVER w AS hi
+      FROM key_values
+      WINDOW w AS (PARTITION BY pair_key ORDER BY pair_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+WINDOW w AS (PARTITION BY pair_key ORDER BY pair_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+def stream_top_user_counts(spark: SparkSession, base: str, out: str | None = None,
+                           file_glob: str | None = None) -> DataFrame:
+    """For every page view read as a stream, the highest per-user count so far over
+    all users, with the first user seen and the leader.
+
+    Each micro-batch counts per user (state per user) and then takes the running
+    maximum over all rows (a one-row state), both seeded by the batch before and
+    stored per batch version, so a retried batch gets the same carry.
+    """
+    out = out or work_path(spark, "top_user_counts_stream")
+    views = _landed(spark, base, "page_views", 1, file_glob).select("ingest_seq", "user_name")
+    overall = global_running_stage(
+        f"{out}/overall", ["ingest_seq", "user_count"],
+        [scan.maximum("user_count", "max_count"), scan.first("user_name", "first_user"),
+         scan.max_by("user_count", ["user_name"], "leader")])
+    _finish(running_in_batches(views, ["user_name"], ["ingest_seq"], [scan.count("user_count")],
+                               f"{out}/running", f"{out}/_checkpoint", then=overall))
+    rows = spark.read.parquet(f"{out}/running/rows")
+    return rows.select("ingest_seq", "user_name", "user_count", "max_count", "first_user",
+                       F.col("leader_user_name").alias("leader"))

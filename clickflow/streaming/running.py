@@ -18,11 +18,12 @@ use a plain ``groupBy().agg()`` in update mode instead: it is cheaper.
 from __future__ import annotations
 
 import json
-from typing import Iterator, Sequence
+from typing import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -132,7 +133,8 @@ def running_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def running_in_batches(stream: DataFrame, keys: Sequence[str], order: Sequence[str],
                        aggs: Sequence[Agg], path: str, checkpoint: str, buckets: int = 16,
-                       trigger: dict | None = None, bucket_rows: int = scan.DEFAULT_BUCKET_ROWS):
+                       trigger: dict | None = None, bucket_rows: int = scan.DEFAULT_BUCKET_ROWS,
+                       then: Callable[[DataFrame, int], DataFrame] | None = None):
     """Per-record running aggregates of a stream, each micro-batch run as a table.
 
     Every micro-batch goes through ``scan.running_with_state``, seeded with the
@@ -140,7 +142,9 @@ def running_in_batches(stream: DataFrame, keys: Sequence[str], order: Sequence[s
     the batch exactly as on a table, and all work stays in the JVM. The state is
     a bucketed, versioned table under ``path/state``; rows are written to
     ``path/rows/batch=<id>``. Both are rewritten whole by a retried batch, so the
-    output is exactly once across failures and restarts.
+    output is exactly once across failures and restarts. ``then(rows, version)``,
+    if given, turns the batch's rows into the rows written (a second scan with
+    its own state, for example).
     """
     keys, order = list(keys), list(order)
     spark = stream.sparkSession
@@ -155,6 +159,8 @@ def running_in_batches(stream: DataFrame, keys: Sequence[str], order: Sequence[s
             previous = store.read(state, touched)
             rows, after = scan.running_with_state(batch, keys, order, aggs, initial=previous,
                                                   bucket_rows=bucket_rows)
+            if then is not None:
+                rows = then(rows, version)
             rows.write.mode("overwrite").parquet(f"{path}/rows/batch={batch_id}")
             store.write(after, version, touched, state)
         finally:
@@ -163,3 +169,23 @@ def running_in_batches(stream: DataFrame, keys: Sequence[str], order: Sequence[s
     return (stream.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def global_running_stage(path: str, order: Sequence[str], aggs: Sequence[Agg],
+                         bucket_rows: int = scan.DEFAULT_BUCKET_ROWS):
+    """A ``then`` step for ``running_in_batches``: running aggregates over all rows
+    (one global group) in ``order``, carried between micro-batches in a one-row
+    state stored per batch version under ``path``, so a retried batch finds the
+    same carry."""
+    def stage(rows: DataFrame, version: int) -> DataFrame:
+        spark = rows.sparkSession
+        store = VersionedBuckets(spark, path, ["__all"], 1)
+        state = store.state(version)
+        previous = store.read(state, [0])
+        grouped = rows.withColumn("__all", F.lit(0))
+        out, after = scan.running_with_state(
+            grouped, ["__all"], order, aggs, initial=previous, bucket_rows=bucket_rows,
+            min_buckets=spark.sparkContext.defaultParallelism)
+        store.write(after, version, [0], state)
+        return out.drop("__all")
+    return stage

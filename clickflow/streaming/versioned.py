@@ -13,7 +13,6 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 class VersionedBuckets:
@@ -31,11 +30,11 @@ class VersionedBuckets:
                       F.lit(self.buckets)).cast("int")
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(f"{self.path}/versions").limit(1).collect()
-            return True
-        except AnalysisException:
-            return False
+        """Whether any version has been recorded (checked on the file system)."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/versions")
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(folder))
 
     def state(self, before: int) -> dict[int, int]:
         """Bucket -> version of the last recorded state before version ``before``."""

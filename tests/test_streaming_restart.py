@@ -49,3 +49,15 @@ def test_latest_totals_follow_updates_across_restart(spark, sf001, tmp_path):
     got = jobs.stream_user_click_totals(spark, landing, out, file_glob="*.parquet")
     want = spark.read.parquet(f"{sf001}/page_views.parquet").groupBy("user_name").count()
     assert multiset(got.toPandas()) == multiset(want.withColumnRenamed("count", "n").toPandas())
+
+
+def test_global_leader_stream_carries_across_batches_and_restart(spark, sf001, tmp_path):
+    from clickflow.plans import running_jobs
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land_part(spark, sf001, "page_views", "ingest_seq", landing, 0)
+    jobs.stream_top_user_counts(spark, landing, out, file_glob="*.parquet")
+    _land_part(spark, sf001, "page_views", "ingest_seq", landing, 1)
+    _land_part(spark, sf001, "page_views", "ingest_seq", landing, 2)
+    got = jobs.stream_top_user_counts(spark, landing, out, file_glob="*.parquet")
+    want = running_jobs.top_user_count_so_far(spark, sf001)
+    assert multiset(got.toPandas()) == multiset(want.toPandas())
