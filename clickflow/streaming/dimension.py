@@ -109,3 +109,27 @@ def poll_snapshots(spark: SparkSession, read_snapshot: Callable[[SparkSession],
         time.sleep(0.2)
     query.stop()
     return query
+
+
+def enrich_with_fresh_table(facts: DataFrame, read_table: Callable[[SparkSession], DataFrame],
+                            enrich: Callable[[DataFrame, DataFrame], DataFrame], path: str,
+                            checkpoint: str, interval: str | None = "5 seconds"):
+    """Enrich each micro-batch of ``facts`` from a table re-read for that batch.
+
+    ``read_table(spark)`` returns the table as it is now (for example over JDBC);
+    with a processing-time trigger of ``interval`` it is re-read at most that
+    often, so the lookup never lags the table by more than one interval.
+    ``enrich(batch, table)`` returns the enriched rows, written to
+    ``path/batch=<id>`` in overwrite mode so that a retried batch rewrites only
+    its own output. With ``interval`` None the stream runs once over what is
+    available.
+    """
+    spark = facts.sparkSession
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        enrich(batch, read_table(spark)).write.mode("overwrite").parquet(
+            f"{path}/batch={batch_id}")
+
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (facts.writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())

@@ -434,3 +434,29 @@ def stream_top_user_counts(spark: SparkSession, base: str, out: str | None = Non
     rows = spark.read.parquet(f"{out}/running/rows")
     return rows.select("ingest_seq", "user_name", "user_count", "max_count", "first_user",
                        F.col("leader_user_name").alias("leader"))
+
+
+def stream_visits_with_user_table(spark: SparkSession, base: str, out: str | None = None
+                                  ) -> DataFrame:
+    """Visits read as a stream, each micro-batch enriched from a fresh read of the
+    user table (its landed copy here; ``sources.jdbc.read_user_table`` in a
+    deployment), unknown users getting an empty sex and age 0."""
+    from clickflow.plans.enrich_jobs import DEFAULTS, DIM_VALUES, user_snapshot
+    from clickflow.operators.enrich import lookup_latest
+
+    out = out or work_path(spark, "enrich_from_user_table_stream")
+    visits = _landed(spark, base, "visits").select("visit_id", "user_id", "user_name", "ts_ms")
+
+    def read_users(session: SparkSession) -> DataFrame:
+        return read_table(session, base, "user_profiles",
+                          "user_id", "user_name", "user_sex", "user_age")
+
+    def enrich(batch: DataFrame, users: DataFrame) -> DataFrame:
+        return lookup_latest(batch, user_snapshot(users), "user_id", DIM_VALUES, DEFAULTS,
+                             row_bound=users.count()).select(
+            "visit_id", "user_id", "user_name", *DIM_VALUES)
+
+    _finish(dim.enrich_with_fresh_table(visits, read_users, enrich, f"{out}/enriched",
+                                        f"{out}/_checkpoint", interval=None))
+    return spark.read.parquet(f"{out}/enriched").select(
+        "visit_id", "user_id", "user_name", *DIM_VALUES)

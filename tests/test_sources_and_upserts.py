@@ -88,3 +88,41 @@ def test_upsert_stream_matches_table_form(spark, sf001, tmp_path):
     got = table.read().select("user_id", "user_name", "user_sex", "user_age")
     want = enrich_jobs.upserted_profiles(spark, sf001)
     assert multiset(got.toPandas()) == multiset(want.toPandas())
+
+
+def test_each_batch_reads_the_table_afresh(spark, tmp_path):
+    from clickflow.operators.enrich import lookup_latest
+    visits_dir, users_dir = str(tmp_path / "visits"), str(tmp_path / "users")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    vschema = "visit_id long, user_id string, user_name string, ts_ms long"
+    uschema = "user_id string, user_name string, user_sex string, user_age int"
+
+    def users(rows, version):
+        spark.createDataFrame(rows, uschema).write.parquet(f"{users_dir}/v{version}")
+        return f"{users_dir}/v{version}"
+
+    current = {"path": users([("u1", "A", "F", 30), ("u2", "B", "M", 40)], 1)}
+
+    def read_users(session):
+        return session.read.parquet(current["path"])
+
+    def enrich(batch, table):
+        return lookup_latest(batch, table, "user_id", ["user_sex", "user_age"],
+                             {"user_sex": "", "user_age": 0})
+
+    def run():
+        q = dim.enrich_with_fresh_table(landing_stream(spark, visits_dir, "visits", 1), read_users,
+                                        enrich, out, ckpt, interval=None)
+        q.awaitTermination(300)
+        assert q.exception() is None
+
+    spark.createDataFrame([(1, "u1", "a", 1), (2, "u2", "b", 2)], vschema).write.parquet(
+        f"{visits_dir}/p0")
+    run()
+    # The user table changes: u1 is updated and u2 deleted before the next visits land.
+    current["path"] = users([("u1", "A", "F", 31)], 2)
+    spark.createDataFrame([(3, "u1", "a", 3), (4, "u2", "b", 4)], vschema).write.parquet(
+        f"{visits_dir}/p1")
+    run()
+    got = sorted((r.visit_id, r.user_sex, r.user_age) for r in spark.read.parquet(out).collect())
+    assert got == [(1, "F", 30), (2, "M", 40), (3, "F", 31), (4, "", 0)]
