@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickflow.session import ship_package
+
 
 def _prune(acc: pa.Table, k: int) -> pa.Table:
     """Subtract each group's (k+1)-th largest counter and drop the non-positive ones."""
@@ -93,6 +95,7 @@ def heavy_hitters(df: DataFrame, item: str, min_share: float, max_error: float,
     # threshold min_share - max_error/2 separates the two bands.
     k = math.ceil(2.0 / max_error)
     threshold = min_share - max_error / 2.0
+    ship_package(df.sparkSession)
     g = F.col(group).cast("bigint") if group else F.lit(0).cast("bigint")
     rows = df.select(g.alias("g"), F.col(item).cast("string").alias("item"))
     schema = T.StructType([

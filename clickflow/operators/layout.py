@@ -9,6 +9,8 @@ from pyspark import AccumulatorParam, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.session import ship_package
+
 
 def partition_custom(df: DataFrame, partition: Column, num_partitions: int,
                      name: str = "partition") -> DataFrame:
@@ -69,6 +71,8 @@ def map_with_lifecycle(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame]
 
     ``log``, an accumulator from ``lifecycle_log``, records each hook call.
     """
+    ship_package(df.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = TaskContext.get().partitionId()
         if setup:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.operators import scan
+from clickflow.session import ship_package
 
 
 def _fold(values, fn, seed=None):
@@ -38,6 +39,7 @@ def running_reduce(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
                    fn: Callable[[Any, Any], Any], name: str,
                    bucket_rows: int = scan.DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Add ``name``: ``fn`` folded over the key's non-null ``value`` so far (null before any)."""
+    ship_package(df.sparkSession)
     keys, order = list(keys), list(order)
     vtype = df.schema[value].dataType
     buckets = scan.plan_buckets(df, order[0], bucket_rows)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +66,41 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/clickflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``'s application.
+
+    Operators that run Python on executors (sketches, keyed state, hooks) call
+    this; the package's source is zipped once per application and handed to
+    ``SparkContext.addPyFile``, which distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package)
+    archive = os.path.join(tempfile.mkdtemp(prefix="clickflow-code-"), "clickflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialize the code of ``module_name`` with the functions and processors that
+    use it, for Python runners that do not see files added with ``addPyFile``
+    (the stateful stream processors)."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from clickflow.session import ship_by_value, ship_package
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 OUTPUT = T.StructType([
@@ -146,6 +148,8 @@ def enrich_stream(facts: DataFrame, changes: DataFrame, grace_ms: int = 5000,
     Requires the RocksDB state store provider.
     """
     spark = facts.sparkSession
+    ship_package(spark)
+    ship_by_value(__name__)
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     rows = tagged_union(facts, changes)

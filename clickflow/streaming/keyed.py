@@ -23,6 +23,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from clickflow.operators import windows as win
 from clickflow.plans.page_windows import REPORT_END_LABEL, REPORT_RULE, REPORT_VIEWS_LABEL
+from clickflow.session import ship_by_value, ship_package
 from clickflow.streaming.enrich import ROCKSDB_PROVIDER
 
 REPORT = T.StructType([T.StructField("window_end", T.LongType()),
@@ -84,6 +85,8 @@ def keyed_process(df: DataFrame, key: str, processor: StatefulProcessor,
     the one a windowed aggregation passes on.
     """
     spark = df.sparkSession
+    ship_package(spark)
+    ship_by_value(type(processor).__module__)
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     if time_col:
