@@ -19,12 +19,34 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Keyed stream state can outgrow memory; RocksDB keeps it on local disk and
-    # checkpoints it incrementally. Event-time timers require it.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Keyed stream state can outgrow memory; RocksDB keeps it on local disk and
+# checkpoints it incrementally (event-time timers require it). Changelog
+# checkpointing uploads only what changed, and not tracking the total row count
+# saves a read for every write.
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+RECOMMENDED_CONF.update(STATE_STORE_CONF)
+
+
+def use_rocksdb(spark: SparkSession, required: bool = False) -> None:
+    """Run stream state on RocksDB, with the settings above where none are set.
+
+    ``required`` (stateful processors with timers) replaces another provider;
+    otherwise a provider the caller chose is kept. These are session settings
+    read when a query starts; a query restarted from a checkpoint must keep the
+    provider it was started with.
+    """
+    for key, value in STATE_STORE_CONF.items():
+        current = spark.conf.get(key, None)
+        if current is None or (required and key.endswith("providerClass") and current != value):
+            spark.conf.set(key, value)
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "clickflow", extra: dict | None = None) -> SparkSession:

@@ -27,9 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from clickflow.session import ship_by_value, ship_package
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from clickflow.session import ship_by_value, ship_package, use_rocksdb
 
 OUTPUT = T.StructType([
     T.StructField("visit_id", T.LongType()), T.StructField("user_id", T.StringType()),
@@ -150,8 +148,7 @@ def enrich_stream(facts: DataFrame, changes: DataFrame, grace_ms: int = 5000,
     spark = facts.sparkSession
     ship_package(spark)
     ship_by_value(__name__)
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    use_rocksdb(spark, required=True)
     rows = tagged_union(facts, changes)
     timed = rows.withColumn("event_time", F.timestamp_millis("t")).withWatermark("event_time", delay)
     return timed.groupBy("user_id").transformWithStateInPandas(

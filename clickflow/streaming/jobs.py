@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.text import event_text, tokens, url_count_text
 from clickflow.operators import scan
-from clickflow.session import work_path
+from clickflow.session import use_rocksdb, work_path
 from clickflow.sources.tables import read_table
 from clickflow.streaming import dimension as dim
 from clickflow.streaming import io, keyed
@@ -285,6 +285,7 @@ def arrival_window_counts(lines: DataFrame, arrival: str = "received_at",
                           window: str = "5 seconds") -> DataFrame:
     """Word counts per tumbling window of arrival time, each window emitted once,
     when the watermark on ``arrival`` (zero delay) passes its end."""
+    use_rocksdb(lines.sparkSession)
     toks = lines.select(arrival, F.explode(tokens("line")).alias("word"))
     timed = toks.withWatermark(arrival, "0 seconds")
     counts = timed.groupBy(F.window(arrival, window).alias("w"), "word").agg(

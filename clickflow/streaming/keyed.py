@@ -23,8 +23,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from clickflow.operators import windows as win
 from clickflow.plans.page_windows import REPORT_END_LABEL, REPORT_RULE, REPORT_VIEWS_LABEL
-from clickflow.session import ship_by_value, ship_package
-from clickflow.streaming.enrich import ROCKSDB_PROVIDER
+from clickflow.session import ship_by_value, ship_package, use_rocksdb
 
 REPORT = T.StructType([T.StructField("window_end", T.LongType()),
                        T.StructField("report", T.StringType())])
@@ -87,8 +86,7 @@ def keyed_process(df: DataFrame, key: str, processor: StatefulProcessor,
     spark = df.sparkSession
     ship_package(spark)
     ship_by_value(type(processor).__module__)
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    use_rocksdb(spark, required=True)
     if time_col:
         df = df.withWatermark(time_col, delay)
     return df.groupBy(key).transformWithStateInPandas(processor, output, "Append", "EventTime")

@@ -29,7 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickflow.operators import scan
 from clickflow.operators.scan import Agg
-from clickflow.session import ship_package
+from clickflow.session import ship_package, use_rocksdb
 from clickflow.streaming.versioned import VersionedBuckets
 
 
@@ -107,6 +107,7 @@ def running_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    aggs: Sequence[Agg]) -> DataFrame:
     """Append-mode stream of ``df`` rows with their running aggregates added."""
     ship_package(df.sparkSession)
+    use_rocksdb(df.sparkSession)
     keys, order = list(keys), list(order)
     schema = _output_schema(df, aggs)
     names = [f.name for f in schema.fields]

@@ -14,6 +14,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.session import use_rocksdb
+
 
 class VersionedBuckets:
     """Bucketed, versioned storage for a table keyed by ``keys``."""
@@ -95,6 +97,7 @@ def latest_values_stream(aggregated: DataFrame, store: VersionedBuckets, checkpo
     Spark's state store holds the running aggregate; each micro-batch brings the
     keys whose value changed, and only their buckets are rewritten.
     """
+    use_rocksdb(aggregated.sparkSession)
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         merge_latest(store, batch, batch_id + 1)
 

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.operators import windows as win
 from clickflow.plans.page_windows import render_top_report
+from clickflow.session import use_rocksdb
 
 
 def _interval(ms: int) -> str:
@@ -35,6 +36,7 @@ def with_event_time(events: DataFrame, ts_ms: str, delay_ms: int = 0) -> DataFra
 def windowed_counts(events: DataFrame, ts_ms: str, item: str, size_ms: int, slide_ms: int,
                     delay_ms: int = 0) -> DataFrame:
     """Count per (window, item), emitted once per window when it closes (append mode)."""
+    use_rocksdb(events.sparkSession)
     timed = with_event_time(events, ts_ms, delay_ms)
     w = F.window("event_time", _interval(size_ms), _interval(slide_ms))
     counts = timed.groupBy(w.alias("w"), item).agg(F.count(F.lit(1)).alias("view_count"))
