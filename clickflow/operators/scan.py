@@ -106,10 +106,22 @@ class OrderStats:
     rows: int
 
 
+def order_stats_columns(order: str, tail: float = 0.01) -> list[Column]:
+    """The aggregate columns behind ``OrderStats``, to fold into another aggregate."""
+    return [F.percentile_approx(order, [tail, 1.0 - tail], 10_000).alias("q"),
+            F.count(F.lit(1)).alias("n")]
+
+
+def stats_from_row(row) -> OrderStats:
+    q = row["q"]
+    if not row["n"] or q is None or q[0] is None:
+        return OrderStats(None, None, row["n"] or 0)
+    return OrderStats(int(q[0]), int(q[1]), row["n"])
+
+
 def order_stats(df: DataFrame, order: str, tail: float = 0.01) -> OrderStats:
     """One single-row aggregate: three numbers whatever the input size."""
-    row = df.agg(F.percentile_approx(order, [tail, 1.0 - tail], 10_000).alias("q"),
-                 F.count(F.lit(1)).alias("n")).first()
+    row = df.agg(*order_stats_columns(order, tail)).first()
     q = row["q"]
     if not row["n"] or q is None or q[0] is None:
         return OrderStats(None, None, row["n"] or 0)
@@ -284,8 +296,8 @@ def _folded_state(aggs: Sequence[Agg]) -> list[Column]:
 
 def running_with_state(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                        aggs: Sequence[Agg], initial: DataFrame | None = None,
-                       bucket_rows: int = DEFAULT_BUCKET_ROWS,
-                       min_buckets: int = 1) -> tuple[DataFrame, DataFrame]:
+                       bucket_rows: int = DEFAULT_BUCKET_ROWS, min_buckets: int = 1,
+                       stats: OrderStats | None = None) -> tuple[DataFrame, DataFrame]:
     """``running`` seeded per key by ``initial``, and the per-key state after ``df``.
 
     ``initial`` is a state returned by an earlier call (one row per key), so a
@@ -295,7 +307,7 @@ def running_with_state(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     keys, order = list(keys), list(order)
     base_cols = df.columns
-    buckets = plan_buckets(df, order[0], bucket_rows, min_buckets)
+    buckets = plan_buckets(df, order[0], bucket_rows, min_buckets, stats)
     data = (df.select("*", *_data_inputs(aggs, order))
             .withColumn(_BUCKET, buckets.of(F.col(order[0]))).withColumn(_CARRY, F.lit(False)))
     parts = data.groupBy(*keys, _BUCKET).agg(*_partials(aggs, order))

@@ -158,10 +158,14 @@ def running_in_batches(stream: DataFrame, keys: Sequence[str], order: Sequence[s
         state = store.state(version)
         batch = batch.persist()
         try:
-            touched = store.touched(batch)
+            # One pass gives both the bucket sizing and the state buckets touched.
+            row = batch.agg(*scan.order_stats_columns(order[0]),
+                            F.collect_set(store.bucket()).alias("touched")).first()
+            touched = sorted(row["touched"])
             previous = store.read(state, touched)
             rows, after = scan.running_with_state(batch, keys, order, aggs, initial=previous,
-                                                  bucket_rows=bucket_rows)
+                                                  bucket_rows=bucket_rows,
+                                                  stats=scan.stats_from_row(row))
             if then is not None:
                 rows = then(rows, version)
             rows.write.mode("overwrite").parquet(f"{path}/rows/batch={batch_id}")
