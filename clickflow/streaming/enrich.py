@@ -7,10 +7,11 @@ and never has to fit in one task's memory. Per key, the processor keeps:
 * ``versions``: the key's dimension versions still needed (list state), and
 * ``pending``: facts waiting for their answer (list state),
 
-and uses event-time timers. A fact is answered when the watermark passes its
-time: with the version current at ``ts`` if there is one, otherwise it waits
-until the watermark passes ``ts + grace`` and takes the version current then, or
-the defaults. Each fact is emitted exactly once and then removed from state.
+and one event-time timer at a time, set to the next moment a waiting fact can be
+answered. A fact is answered when the watermark passes its time: with the
+version current at ``ts`` if there is one, otherwise it waits until the
+watermark passes ``ts + grace`` and takes the version current then, or the
+defaults. Each fact is emitted exactly once and then removed from state.
 
 The watermark is set on the union, so a quiet dimension cannot stall it; its
 delay must cover how late either input can arrive, because the answer is only
@@ -39,6 +40,7 @@ _VERSION = T.StructType([
     T.StructField("changed_ms", T.LongType()), T.StructField("change_id", T.LongType()),
     T.StructField("user_sex", T.StringType()), T.StructField("user_age", T.IntegerType()),
 ])
+_SETTLED = T.StructType([T.StructField("watermark", T.LongType())])
 _FACT = T.StructType([
     T.StructField("visit_id", T.LongType()), T.StructField("user_name", T.StringType()),
     T.StructField("ts_ms", T.LongType()),
@@ -65,31 +67,40 @@ class DeferredLookup(StatefulProcessor):
         self.handle = handle
         self.versions = handle.getListState("versions", _VERSION)
         self.pending = handle.getListState("pending", _FACT)
+        # The watermark this key was last settled at: every timer of a key that
+        # expires in one micro-batch sees the same watermark, and the first one
+        # settles all of them.
+        self.settled = handle.getValueState("settled", _SETTLED)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         new_versions, new_facts = [], []
         for pdf in rows:
             # Columns the other kind of row leaves null arrive as floats; restore integers.
-            for _, r in pdf[pdf["kind"] == 0].iterrows():
-                age = None if pd.isna(r["user_age"]) else int(r["user_age"])
-                sex = None if pd.isna(r["user_sex"]) else r["user_sex"]
-                new_versions.append((int(r["changed_ms"]), int(r["change_id"]), sex, age))
-            for _, r in pdf[pdf["kind"] == 1].iterrows():
-                name = None if pd.isna(r["user_name"]) else r["user_name"]
-                new_facts.append((int(r["visit_id"]), name, int(r["ts_ms"])))
+            dims = pdf[pdf["kind"] == 0]
+            for t, c, sex, age in dims[["changed_ms", "change_id", "user_sex", "user_age"]
+                                       ].itertuples(index=False, name=None):
+                new_versions.append((int(t), int(c), None if pd.isna(sex) else sex,
+                                     None if pd.isna(age) else int(age)))
+            facts = pdf[pdf["kind"] == 1]
+            for v, name, ts in facts[["visit_id", "user_name", "ts_ms"]].itertuples(
+                    index=False, name=None):
+                new_facts.append((int(v), None if pd.isna(name) else name, int(ts)))
         if new_versions:
             self.versions.appendList(new_versions)
         if new_facts:
             self.pending.appendList(new_facts)
-            for _, _, ts in new_facts:
-                self.handle.registerTimer(int(ts))
-                self.handle.registerTimer(int(ts) + self.grace_ms)
+            # One timer, at the earliest new fact; settling schedules the next.
+            self.handle.registerTimer(min(ts for _, _, ts in new_facts))
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         watermark = timerValues.getCurrentWatermarkInMs()
+        done = self.settled.get()
+        if done is not None and done[0] == watermark:
+            return
+        self.settled.update((watermark,))
         user_id = key[0]
-        versions = [tuple(v) for v in self.versions.get()] if self.versions.exists() else []
+        versions = [tuple(v) for v in self.versions.get()]
         waiting, out = [], []
         for visit_id, user_name, ts in (tuple(f) for f in self.pending.get()):
             now = _current(versions, ts) if user_id is not None else None
@@ -104,9 +115,15 @@ class DeferredLookup(StatefulProcessor):
                                 True, False))
             else:
                 waiting.append((visit_id, user_name, ts))
-        self.pending.clear()
+        if out:
+            self.pending.clear()
+            if waiting:
+                self.pending.put(waiting)
         if waiting:
-            self.pending.put(waiting)
+            # The next moment a waiting fact can be answered: its time, or its
+            # time plus the grace once the first lookup has failed.
+            self.handle.registerTimer(min(ts if ts > watermark else ts + self.grace_ms
+                                          for _, _, ts in waiting))
         self._prune(versions, waiting, watermark)
         if out:
             yield pd.DataFrame(out, columns=OUTPUT.names)
@@ -118,6 +135,8 @@ class DeferredLookup(StatefulProcessor):
         base = _current(versions, floor)
         if base is not None:
             keep.append(base)
+        if len(keep) == len(versions):
+            return
         self.versions.clear()
         if keep:
             self.versions.put(keep)
