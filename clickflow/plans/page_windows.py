@@ -190,6 +190,17 @@ FROM c QUALIFY rank <= {TOP_N}
 """
 
 
+def _report_sql(top_sql: str) -> str:
+    """The printed reports of a top-N query, in SQL."""
+    rule = "repeat('=', 38) || chr(10)"
+    line = ("'No.' || rank || ' url:' || coalesce(url, 'null') || '" + REPORT_VIEWS_LABEL
+            + "' || view_count || chr(10)")
+    return (f"SELECT window_end, {rule} || '{REPORT_END_LABEL}' || "
+            f"{_duck_ms_text('window_end')} || chr(10) || "
+            f"string_agg({line}, '' ORDER BY rank) || {rule} AS report "
+            f"FROM ({top_sql}) GROUP BY window_end")
+
+
 def render_top_report(top: DataFrame) -> DataFrame:
     """One text block per window: rule, window end, one line per rank, rule.
 
@@ -212,6 +223,9 @@ def top_url_reports(spark: SparkSession, base: str) -> DataFrame:
     return render_top_report(on_time_top_urls(spark, base))
 
 
+TOP_URL_REPORTS_SQL = _report_sql(ON_TIME_TOP_URLS_SQL)
+
+
 # ---------------------------------------------------------------- approximate
 
 def hourly_heavy_urls(spark: SparkSession, base: str) -> DataFrame:

@@ -119,3 +119,14 @@ def page_view_records(spark: SparkSession, base: str) -> DataFrame:
     """Every page view as the record published to the topic."""
     views = read_table(spark, base, "page_views", "user_name", "url", "ts_ms")
     return topic_records(views)
+
+
+PAGE_VIEW_RECORDS_SQL = """
+SELECT CAST(NULL AS BLOB) AS msg_key,
+       encode('Event{user=' || coalesce(user_name, 'null') || ', url=' || coalesce(url, 'null')
+       || ', timestamp=' || coalesce(strftime(make_timestamp(ts_ms * 1000), '%Y-%m-%d %H:%M:%S.')
+       || CASE WHEN ts_ms % 1000 = 0 THEN '0'
+               ELSE rtrim(lpad(CAST(ts_ms % 1000 AS VARCHAR), 3, '0'), '0') END, 'null')
+       || '}') AS msg_value
+FROM page_views
+"""

@@ -6,6 +6,7 @@ from clickflow.plans import enrich_jobs as ej
 from clickflow.plans import event_jobs as evj
 from clickflow.plans import page_windows as pw
 from clickflow.plans import running_jobs as rj
+from clickflow.plans import topic_jobs as tj
 from clickflow.plans import word_jobs as wj
 from conftest import multiset
 
@@ -16,6 +17,9 @@ CASES = [
     (pw.event_times, pw.EVENT_TIMES_SQL),
     (pw.dropped_late_pairs, pw.DROPPED_LATE_PAIRS_SQL),
     (pw.on_time_top_urls, pw.ON_TIME_TOP_URLS_SQL),
+    (pw.top_url_reports, pw.TOP_URL_REPORTS_SQL),
+    (pw.url_count_lines, pw.URL_COUNT_LINES_SQL),
+    (tj.page_view_records, tj.PAGE_VIEW_RECORDS_SQL),
     (rj.user_click_counts, rj.USER_CLICK_COUNTS_SQL),
     (rj.url_view_counts, rj.URL_VIEW_COUNTS_SQL),
     (rj.top_user_count_so_far, rj.TOP_USER_COUNT_SO_FAR_SQL),
