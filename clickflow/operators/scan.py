@@ -113,6 +113,7 @@ def order_stats_columns(order: str, tail: float = 0.01) -> list[Column]:
 
 
 def stats_from_row(row) -> OrderStats:
+    """``OrderStats`` from a row holding the ``order_stats_columns``."""
     q = row["q"]
     if not row["n"] or q is None or q[0] is None:
         return OrderStats(None, None, row["n"] or 0)
@@ -121,11 +122,7 @@ def stats_from_row(row) -> OrderStats:
 
 def order_stats(df: DataFrame, order: str, tail: float = 0.01) -> OrderStats:
     """One single-row aggregate: three numbers whatever the input size."""
-    row = df.agg(*order_stats_columns(order, tail)).first()
-    q = row["q"]
-    if not row["n"] or q is None or q[0] is None:
-        return OrderStats(None, None, row["n"] or 0)
-    return OrderStats(int(q[0]), int(q[1]), row["n"])
+    return stats_from_row(df.agg(*order_stats_columns(order, tail)).first())
 
 
 def plan_buckets(df: DataFrame, order: str, bucket_rows: int = DEFAULT_BUCKET_ROWS,
