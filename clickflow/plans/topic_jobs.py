@@ -57,8 +57,10 @@ def parse_clicks(msgs: DataFrame) -> DataFrame:
     head = F.expr(f"substring(__body, 1, length(__body) - length(__stamp) - {len(_TS_SEP)})")
     user = F.substring_index(F.col("__head"), _URL_SEP, 1)
     url = F.expr(f"substring(__head, length(__user) + {len(_URL_SEP) + 1})")
-    seconds = F.unix_timestamp(F.try_to_timestamp(F.substring(F.col("__stamp"), 1, 19),
-                                                  F.lit("yyyy-MM-dd HH:mm:ss")))
+    # Read as UTC whatever the session time zone; impossible dates give null.
+    seconds = F.unix_timestamp(F.try_to_timestamp(
+        F.concat(F.substring(F.col("__stamp"), 1, 19), F.lit(" UTC")),
+        F.lit("yyyy-MM-dd HH:mm:ss VV")))
     fraction = F.rpad(F.substring_index(F.col("__stamp"), ".", -1), 3, "0").cast("bigint")
     shaped = (F.col("msg_value").isNotNull() & F.is_valid_utf8(raw)
               & F.startswith(F.col("__text"), F.lit(_PREFIX))
@@ -66,7 +68,6 @@ def parse_clicks(msgs: DataFrame) -> DataFrame:
               & (F.instr(F.col("__body"), _TS_SEP) > 0)
               & (F.instr(F.col("__head"), _URL_SEP) > 0)
               & F.col("__stamp").rlike(_TS_PATTERN))
-    # to_timestamp reads the seconds in the session time zone; UTC is required.
     return (msgs.withColumn("__text", text).withColumn("__body", body)
             .withColumn("__stamp", stamp).withColumn("__head", head)
             .withColumn("__user", user)

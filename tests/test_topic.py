@@ -120,3 +120,16 @@ def test_parse_and_decode_match_plain_python_on_every_message(spark, sf001):
     got = {(r.topic_partition, r.msg_offset): (r.user_name, r.url, r.ts_ms)
            for r in topic_jobs.topic_clicks(spark, sf001).collect()}
     assert got == want_parsed
+
+
+def test_parsing_does_not_depend_on_the_session_time_zone(spark):
+    values = [b"Event{user=a, url=b, timestamp=2025-03-10 00:00:02.05}",
+              b"Event{user=a, url=b, timestamp=2025-02-30 00:00:02.05}"]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        good, bad = topic_jobs.split_parsed(_msgs(spark, values))
+        assert [r.ts_ms for r in good.collect()] == [1741564802050]
+        assert [r.msg_offset for r in bad.collect()] == [1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
