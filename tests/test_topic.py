@@ -133,3 +133,27 @@ def test_parsing_does_not_depend_on_the_session_time_zone(spark):
         assert [r.msg_offset for r in bad.collect()] == [1]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_topic_hourly_top_urls_match_a_python_count(spark, sf001):
+    import collections
+    raw = spark.read.parquet(f"{sf001}/topic_messages.parquet").select("msg_value").collect()
+    counts = collections.Counter()
+    for r in raw:
+        p = _parse(None if r.msg_value is None else bytes(r.msg_value))
+        if p is None:
+            continue
+        ts = p[2]
+        last = ts - ts % 1_800_000
+        for start in (last, last - 1_800_000):
+            counts[(start, p[1])] += 1
+    per_window = collections.defaultdict(list)
+    for (start, url), n in counts.items():
+        per_window[start].append((url, n))
+    want = set()
+    for start, items in per_window.items():
+        items.sort(key=lambda x: (-x[1], x[0] is None, (x[0] or "").encode("utf-8")))
+        for rank, (url, n) in enumerate(items[:2], start=1):
+            want.add((start, start + 3_600_000, rank, url, n))
+    got = {tuple(r) for r in topic_jobs.topic_hourly_top_urls(spark, sf001).collect()}
+    assert got == want
