@@ -79,6 +79,53 @@ def parse_clicks(msgs: DataFrame) -> DataFrame:
             .drop("__text", "__body", "__stamp", "__head", "__user", "__secs"))
 
 
+# Parsing in SQL: the greedy head runs to the last ", timestamp=" that a valid
+# stamp and the closing brace follow; the lazy user runs to the first ", url=".
+_PARSED_SQL = r"""
+WITH d AS (
+  SELECT topic_partition, msg_offset, try(decode(msg_value)) AS t FROM topic_messages
+), s AS (
+  SELECT topic_partition, msg_offset,
+         CASE WHEN ends_with(t, chr(10)) THEN t[1:length(t) - 1] ELSE t END AS t
+  FROM d WHERE t IS NOT NULL
+), h AS (
+  SELECT topic_partition, msg_offset,
+         regexp_extract(t, '(?s)^Event\{user=(.*), timestamp=([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,3})\}$', 1) AS head,
+         regexp_extract(t, '(?s)^Event\{user=(.*), timestamp=([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,3})\}$', 2) AS stamp
+  FROM s
+  WHERE regexp_matches(t, '(?s)^Event\{user=(.*), timestamp=([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,3})\}$')
+), p AS (
+  SELECT topic_partition, msg_offset,
+         regexp_extract(head, '(?s)^(.*?), url=(.*)$', 1) AS u,
+         regexp_extract(head, '(?s)^(.*?), url=(.*)$', 2) AS l,
+         epoch_ms(try(strptime(stamp[1:19], '%Y-%m-%d %H:%M:%S')))
+           + CAST(rpad(stamp[21:], 3, '0') AS BIGINT) AS ts_ms
+  FROM h WHERE regexp_matches(head, '(?s), url=')
+), parsed AS (
+  SELECT topic_partition, msg_offset, CASE WHEN u = 'null' THEN NULL ELSE u END AS user_name,
+         CASE WHEN l = 'null' THEN NULL ELSE l END AS url, ts_ms
+  FROM p WHERE ts_ms IS NOT NULL
+)
+"""
+
+TOPIC_CLICKS_SQL = _PARSED_SQL + "SELECT topic_partition, msg_offset, user_name, url, ts_ms FROM parsed"
+
+TOPIC_HOURLY_TOP_URLS_SQL = _PARSED_SQL + """
+, w AS (
+  SELECT url, (ts_ms - (ts_ms % 1800000 + 1800000) % 1800000) - i * 1800000 AS window_start
+  FROM parsed, range(0, 2) AS r(i)
+), c AS (
+  SELECT window_start, window_start + 3600000 AS window_end, url, count(*) AS view_count
+  FROM w GROUP BY ALL
+)
+SELECT window_start, window_end,
+       CAST(row_number() OVER (PARTITION BY window_start
+            ORDER BY view_count DESC, url ASC NULLS LAST) AS INTEGER) AS rank,
+       url, view_count
+FROM c QUALIFY rank <= 2
+"""
+
+
 def split_parsed(msgs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clicks, quarantine): parsed clicks, and the rest with partition, offset and raw bytes."""
     parsed = parse_clicks(msgs)

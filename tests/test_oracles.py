@@ -20,6 +20,8 @@ CASES = [
     (pw.top_url_reports, pw.TOP_URL_REPORTS_SQL),
     (pw.url_count_lines, pw.URL_COUNT_LINES_SQL),
     (tj.page_view_records, tj.PAGE_VIEW_RECORDS_SQL),
+    (tj.topic_clicks, tj.TOPIC_CLICKS_SQL),
+    (tj.topic_hourly_top_urls, tj.TOPIC_HOURLY_TOP_URLS_SQL),
     (rj.user_click_counts, rj.USER_CLICK_COUNTS_SQL),
     (rj.url_view_counts, rj.URL_VIEW_COUNTS_SQL),
     (rj.top_user_count_so_far, rj.TOP_USER_COUNT_SO_FAR_SQL),
