@@ -126,3 +126,23 @@ def test_each_batch_reads_the_table_afresh(spark, tmp_path):
     run()
     got = sorted((r.visit_id, r.user_sex, r.user_age) for r in spark.read.parquet(out).collect())
     assert got == [(1, "F", 30), (2, "M", 40), (3, "F", 31), (4, "", 0)]
+
+
+def test_click_stream_emits_clicks_from_the_given_lists(spark, tmp_path):
+    import time
+    stream = generate.click_stream(spark, rows_per_second=20)
+    q = (stream.writeStream.format("memory").queryName("generated_clicks")
+         .option("checkpointLocation", str(tmp_path / "ckpt"))
+         .trigger(processingTime="1 second").start())
+    deadline = time.time() + 120
+    try:
+        while time.time() < deadline and spark.table("generated_clicks").count() < 20:
+            time.sleep(0.5)
+    finally:
+        q.stop()
+    rows = spark.table("generated_clicks").collect()
+    assert len(rows) >= 20
+    assert {r.user for r in rows} <= set(generate.CLICK_USERS)
+    assert {r.url for r in rows} <= set(generate.CLICK_URLS)
+    again = generate.generate_clicks(spark, 1).collect()[0]
+    assert (again.user, again.url) == next((r.user, r.url) for r in rows if r.seq == 0)
