@@ -85,10 +85,11 @@ WHERE user_name IS NOT NULL AND url IS NOT NULL AND ts_ms IS NOT NULL
 
 # ---------------------------------------------------------------- files
 
-def page_views_to_rolling_files(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def page_views_to_rolling_files(spark: SparkSession, base: str, out: str | None = None,
+                                file_glob: str | None = None) -> DataFrame:
     """Write every page view as one text line to rolling files, then read them back."""
     out = out or work_path(spark, "events_to_rolling_files")
-    stream = _landed(spark, base, "page_views").select("user_name", "url", "ts_ms")
+    stream = _landed(spark, base, "page_views", 1, file_glob).select("user_name", "url", "ts_ms")
     _finish(io.rolling_text_files(stream, f"{out}/files", f"{out}/_checkpoint",
                                   trigger={"availableNow": True}))
     return io.read_rolled_lines(spark, f"{out}/files")

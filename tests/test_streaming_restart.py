@@ -61,3 +61,16 @@ def test_global_leader_stream_carries_across_batches_and_restart(spark, sf001, t
     got = jobs.stream_top_user_counts(spark, landing, out, file_glob="*.parquet")
     want = running_jobs.top_user_count_so_far(spark, sf001)
     assert multiset(got.toPandas()) == multiset(want.toPandas())
+
+
+def test_rolling_files_resume_without_loss_or_repeat(spark, sf001, tmp_path):
+    from clickflow.plans import event_jobs
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land_part(spark, sf001, "page_views", "ingest_seq", landing, 0)
+    first = jobs.page_views_to_rolling_files(spark, landing, out, file_glob="*.parquet").count()
+    _land_part(spark, sf001, "page_views", "ingest_seq", landing, 1)
+    _land_part(spark, sf001, "page_views", "ingest_seq", landing, 2)
+    got = jobs.page_views_to_rolling_files(spark, landing, out, file_glob="*.parquet")
+    want = event_jobs.event_lines(spark, sf001).select(F.col("text").alias("line"))
+    assert 0 < first < got.count()
+    assert multiset(got.toPandas()) == multiset(want.toPandas())
