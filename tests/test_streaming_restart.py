@@ -74,3 +74,13 @@ def test_rolling_files_resume_without_loss_or_repeat(spark, sf001, tmp_path):
     want = event_jobs.event_lines(spark, sf001).select(F.col("text").alias("line"))
     assert 0 < first < got.count()
     assert multiset(got.toPandas()) == multiset(want.toPandas())
+
+
+def test_ingest_quarantines_incomplete_rows_with_reasons(spark, sf001, tmp_path):
+    out = str(tmp_path / "out")
+    jobs.ingest_page_views(spark, sf001, out)
+    got = spark.read.parquet(f"{out}/quarantine").drop("batch")
+    want = jobs.page_view_quarantine(spark, sf001)
+    assert multiset(got.select(*want.columns).toPandas()) == multiset(want.toPandas())
+    assert {r.reason for r in got.select("reason").distinct().collect()} <= {
+        "missing user_name", "missing url", "missing ts_ms"}
