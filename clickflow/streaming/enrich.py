@@ -89,6 +89,8 @@ class DeferredLookup(StatefulProcessor):
             self.versions.appendList(new_versions)
         if new_facts:
             self.pending.appendList(new_facts)
+            # New facts must be looked at even if the watermark has not moved.
+            self.settled.clear()
             # One timer, at the earliest new fact; settling schedules the next.
             self.handle.registerTimer(min(ts for _, _, ts in new_facts))
         return iter([])
