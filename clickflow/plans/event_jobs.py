@@ -96,8 +96,9 @@ FROM int_feed
 """
 
 
-def views_by_url(spark: SparkSession, base: str, num_partitions: int = 8) -> DataFrame:
-    """Page views with equal URL brought into one partition."""
+def views_by_url(spark: SparkSession, base: str, num_partitions: int | None = None) -> DataFrame:
+    """Page views with equal URL brought into one partition (by default as many
+    partitions as the session's shuffle width)."""
     views = read_table(spark, base, "page_views", "ingest_seq", "url")
     return layout.key_by(views, "url", num_partitions)
 
