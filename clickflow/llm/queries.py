@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import decontamination, mixing, personal_data
+from clickflow.llm import decontamination, mixing, personal_data, token_counts, token_files
+from clickflow.session import work_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +37,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mix = mixing.Mix(_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, max_repeats=2)
     return mix.taken().select(F.col("id").alias("doc_id"), "size", "source_size", "target",
                               (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def token_totals(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of every document under a public 32,000-piece vocabulary."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(_table(spark, folder, "documents"), token_counts.read_vocabulary(path))
+
+
+def token_table(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents as a token table in the shared work folder, and list what
+    it holds: place, length and checksum of every document's ids."""
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    path = work_path(spark, "token-table")
+    token_files.write_token_files(_table(spark, folder, "documents"), path, tokenizer, end_id=2)
+    return (token_files.read_token_files(spark, path)
+            .select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32")))
