@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import decontamination, mixing, personal_data, token_counts, token_files
+from clickflow.llm import decontamination, mixing, near_duplicates, personal_data, token_counts, token_files
 from clickflow.session import work_path
 
 
@@ -54,3 +54,8 @@ def token_table(spark: SparkSession, folder: str, tokenizers: str | None = None)
     token_files.write_token_files(_table(spark, folder, "documents"), path, tokenizer, end_id=2)
     return (token_files.read_token_files(spark, path)
             .select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32")))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all documents at a shingle similarity of 0.85."""
+    return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"), percent=85)

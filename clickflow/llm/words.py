@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 from clickflow.session import ship_package
 
 
-def by_batch(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``function`` to every Arrow batch of ``df`` on the executors."""
+def by_batch(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
+             rows: int = 1024) -> DataFrame:
+    """Apply ``function`` on the executors to Arrow batches of up to ``rows`` rows."""
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield function(batch)
+            for at in range(0, batch.num_rows, rows):
+                yield function(batch.slice(at, rows))
 
     return df.mapInArrow(run, schema)
 
