@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import decontamination, mixing, near_duplicates, personal_data, token_counts, token_files
+from clickflow.llm import decontamination, language_model, mixing, near_duplicates, personal_data, token_counts, token_files
 from clickflow.session import work_path
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether a document is in a fold, by its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -59,3 +64,13 @@ def token_table(spark: SparkSession, folder: str, tokenizers: str | None = None)
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents at a shingle similarity of 0.85."""
     return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"), percent=85)
+
+
+def text_likelihoods(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Log probabilities of all documents under a subword model of four fifths of them."""
+    docs = _table(spark, folder, "documents")
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = language_model.SubwordModel(docs.where(~_in_fold(5, 1)), token_counts.read_vocabulary(path))
+    return (model.score(docs).withColumn("held_out", _in_fold(5, 1))
+            .withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+            .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
