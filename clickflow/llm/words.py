@@ -7,11 +7,12 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from clickflow.session import ship_package
 
 
-def by_batch(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
+def by_batch(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType,
              rows: int = 1024) -> DataFrame:
     """Apply ``function`` on the executors to Arrow batches of up to ``rows`` rows."""
     ship_package(df.sparkSession)
