@@ -100,6 +100,8 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_i
                      text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage, unchanged."""
     found = (find_passages(docs, benchmark, id_col, text_col, **options)
-             .select(F.col(id_col).alias("found_id"), F.col("text_key").alias("found_key")).distinct())
+             .select(F.col(id_col).alias("found_id"), F.col("text_key").alias("found_key")).distinct().checkpoint())
+    if found.count() <= BROADCAST_SEEDS:
+        found = F.broadcast(found)
     same = docs[id_col].eqNullSafe(F.col("found_id")) & (F.xxhash64(docs[text_col]) == F.col("found_key"))
     return docs.join(found, same, "left_anti")

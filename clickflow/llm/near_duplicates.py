@@ -42,8 +42,9 @@ def _sign(batch: pa.RecordBatch) -> pa.RecordBatch:
     sums = [(s.sum(dtype=np.uint64), np.bitwise_xor.reduce(s * (s >> np.uint64(7)), initial=np.uint64(0))) for s in sets]
     keys = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
     return pa.RecordBatch.from_arrays(
-        [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]),
-         _long_array(np.concatenate(rows), list(map(len, rows)))], ["id", "n_shingles", "key1", "key2", "buckets"])
+        [batch.column(0), batch.column(2), pa.array(map(len, sets), pa.int64()), pa.array(keys[:, 0]),
+         pa.array(keys[:, 1]), _long_array(np.concatenate(rows), list(map(len, rows)))],
+        ["id", "text_key", "n_shingles", "key1", "key2", "buckets"])
 
 
 def _full_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -77,16 +78,18 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 def group_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
-    """One row per input row: its id, ``n_shingles``, ``component_id`` and ``kept``.
+    """One row per input row: its id, ``text_key`` (the text's hash), ``n_shingles``,
+    ``component_id`` and ``kept``.
 
     Documents are linked when their shingle sets share at least ``percent`` of their
     union (80 or more). ``component_id`` is the smallest id reachable over links,
     ``kept`` marks that document. Texts without words, null or empty, link with
     nothing. Rows that share an id are grouped by their own texts. A row without an id
     stands alone and is kept, without a component."""
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
     kind = docs.schema[id_col].dataType.simpleString()
-    signed = by_batch(texts, _sign, f"id {kind}, n_shingles long, key1 long, key2 long, buckets array<long>").checkpoint()
+    signed = by_batch(texts, _sign, f"id {kind}, text_key long, n_shingles long, key1 long, key2 long, "
+                                    "buckets array<long>").checkpoint()
     # Equal sets are one class, compared once, however many copies it has.
     classes = (signed.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
                .groupBy("n_shingles", "key1", "key2").agg(F.min("id").alias("class"), F.first("buckets").alias("buckets")))
@@ -111,5 +114,19 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc
         "n_shingles", "key1", "key2", F.coalesce("component", "class").alias("component"))
     own = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return (signed.join(named, ["n_shingles", "key1", "key2"], "left")
-            .select(F.col("id").alias(id_col), "n_shingles", own.alias("component_id"))
+            .select(F.col("id").alias(id_col), "text_key", "n_shingles", own.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
+                            text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with one document left of each group, the one with the
+    smallest id. Columns are unchanged. Of rows that repeat both id and text one stays."""
+    groups = group_near_duplicates(docs, percent, id_col, text_col).checkpoint()
+    dropped = groups.where(~F.col("kept")).select(F.col(id_col).alias("dropped_id"), "text_key").distinct()
+    if dropped.count() <= BROADCAST_IDS:
+        dropped = F.broadcast(dropped)
+    same = (docs[id_col] == F.col("dropped_id")) & F.xxhash64(docs[text_col]).eqNullSafe(F.col("text_key"))
+    left = docs.join(dropped, same, "left_anti")
+    repeated = groups.where(F.col(id_col).isNotNull()).groupBy(id_col, "text_key").count().where("count > 1").limit(1).count()
+    return left.dropDuplicates([id_col, text_col]) if repeated else left

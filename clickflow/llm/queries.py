@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import decontamination, language_model, mixing, near_duplicates, personal_data, token_counts, token_files
+from clickflow.llm import (decontamination, language_id, language_model, mixing, near_duplicates, personal_data,
+                           quality, token_counts, token_files, toxicity)
 from clickflow.session import work_path
 
 
@@ -63,7 +64,7 @@ def token_table(spark: SparkSession, folder: str, tokenizers: str | None = None)
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents at a shingle similarity of 0.85."""
-    return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"), percent=85)
+    return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"), percent=85).drop("text_key")
 
 
 def text_likelihoods(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -74,3 +75,25 @@ def text_likelihoods(spark: SparkSession, folder: str, tokenizers: str | None =
     return (model.score(docs).withColumn("held_out", _in_fold(5, 1))
             .withColumn("train_tokens", F.lit(model.tokens).cast("long"))
             .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them."""
+    docs = _table(spark, folder, "documents")
+    model = language_id.LanguageModel(docs.where(~_in_fold(4, 2)))
+    return model.predict(docs).select("doc_id", _in_fold(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether it is kept."""
+    return quality.judge_documents(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from two thirds of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where(~_in_fold(3, 1)).select("doc_id", "toxic")
+    model = toxicity.ToxicityModel(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return (model.score(docs).withColumn("held_out", _in_fold(3, 1))
+            .select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
