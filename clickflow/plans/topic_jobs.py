@@ -20,7 +20,7 @@ ONE_HOUR, HALF_HOUR = 3_600_000, 1_800_000
 _PREFIX = "Event{user="
 _URL_SEP = ", url="
 _TS_SEP = ", timestamp="
-_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,3}$"
+_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,3}\z"
 
 
 def decode_utf8(value: str | Column) -> Column:

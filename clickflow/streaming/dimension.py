@@ -90,7 +90,8 @@ def poll_snapshots(spark: SparkSession, read_snapshot: Callable[[SparkSession],
                    path: str, checkpoint: str, interval: str = "5 seconds",
                    polls: int | None = None, timeout_s: int = 600):
     """Re-read a table every ``interval``, writing each complete snapshot to
-    ``path/poll=<n>``. With ``polls``, stop after that many snapshots."""
+    ``path/poll=<n>``. With ``polls``, stop after that many snapshots; fewer within
+    ``timeout_s``, or a failed read, raise an error."""
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
 
     def take_snapshot(batch: DataFrame, batch_id: int) -> None:
@@ -102,12 +103,16 @@ def poll_snapshots(spark: SparkSession, read_snapshot: Callable[[SparkSession],
     if polls is None:
         return query
     deadline = time.time() + timeout_s
-    while time.time() < deadline:
-        done = [p for p in query.recentProgress if p.get("batchId") is not None]
-        if len(done) >= polls:
-            break
+    done = 0
+    while done < polls and query.isActive and time.time() < deadline:
         time.sleep(0.2)
+        done = len([p for p in query.recentProgress if p.get("batchId") is not None])
+    error = query.exception()
     query.stop()
+    if error is not None:
+        raise RuntimeError(f"polling failed: {error}")
+    if done < polls:
+        raise TimeoutError(f"{done} of {polls} snapshots after {timeout_s} s")
     return query
 
 

@@ -33,6 +33,17 @@ def landing_stream(spark: SparkSession, folder: str, table: str,
     return reader.parquet(folder)
 
 
+def finish(query: StreamingQuery, timeout_s: int = 3600) -> None:
+    """Wait until a query has read everything available. A query that fails, or that
+    is still running after ``timeout_s``, raises, so no partial output is taken for
+    the whole."""
+    if not query.awaitTermination(timeout_s):
+        query.stop()
+        raise TimeoutError(f"streaming query still running after {timeout_s} s; its output is partial")
+    if query.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {query.exception()}")
+
+
 def text_line_stream(spark: SparkSession, folder: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of new text files landing in ``folder``: ``file_name, line``.

@@ -22,23 +22,18 @@ from clickflow.streaming import windows as sw
 from clickflow.streaming.running import global_running_stage, running_in_batches
 from clickflow.streaming.versioned import VersionedBuckets, latest_values_stream
 
-QUERY_TIMEOUT_S = 3600
 PAGE_VIEW_COLUMNS = ["ingest_seq", "view_id", "user_name", "url", "ts_ms", "received_at"]
 # Columns a page view must have, in the order a missing one is reported.
 REQUIRED = ["user_name", "url", "ts_ms"]
 
 
-def _finish(query) -> None:
-    query.awaitTermination(QUERY_TIMEOUT_S)
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
-
-
 def _landed(spark: SparkSession, base: str, table: str, max_files: int = 1,
             file_glob: str | None = None) -> DataFrame:
-    """The table's files in ``base`` as a stream; by default the file ``<table>.parquet``."""
-    return io.landing_stream(spark, base, table, max_files,
-                             file_glob=file_glob or f"{table}.parquet")
+    """The table ``<table>.parquet`` in ``base``, one file or a folder of part files, as
+    a stream; with ``file_glob``, the files in ``base`` whose names match it."""
+    if file_glob:
+        return io.landing_stream(spark, base, table, max_files, file_glob=file_glob)
+    return io.landing_stream(spark, f"{base}/{table}.parquet", table, max_files)
 
 
 # ---------------------------------------------------------------- ingest
@@ -71,7 +66,7 @@ def ingest_page_views(spark: SparkSession, base: str, out: str | None = None,
         good.write.mode("overwrite").parquet(f"{out}/clean/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
 
-    _finish(stream.writeStream.foreachBatch(write_batch)
+    io.finish(stream.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", f"{out}/_checkpoint")
             .trigger(availableNow=True).start())
     return spark.read.parquet(f"{out}/clean").select(*PAGE_VIEW_COLUMNS)
@@ -90,7 +85,7 @@ def page_views_to_rolling_files(spark: SparkSession, base: str, out: str | None
     """Write every page view as one text line to rolling files, then read them back."""
     out = out or work_path(spark, "events_to_rolling_files")
     stream = _landed(spark, base, "page_views", 1, file_glob).select("user_name", "url", "ts_ms")
-    _finish(io.rolling_text_files(stream, f"{out}/files", f"{out}/_checkpoint",
+    io.finish(io.rolling_text_files(stream, f"{out}/files", f"{out}/_checkpoint",
                                   trigger={"availableNow": True}))
     return io.read_rolled_lines(spark, f"{out}/files")
 
@@ -119,7 +114,7 @@ def stream_word_counts(spark: SparkSession, base: str, out: str | None = None,
     out = out or work_path(spark, "stream_word_count")
     lines = _landed(spark, base, "text_lines", max_files_per_trigger, file_glob)
     toks = lines.select("line_id", F.posexplode(tokens("line")).alias("pos", "word"))
-    _finish(running_in_batches(toks, ["word"], ["line_id", "pos"], [scan.count("n")],
+    io.finish(running_in_batches(toks, ["word"], ["line_id", "pos"], [scan.count("n")],
                                f"{out}/counts", f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/counts/rows").select("word", "n")
 
@@ -137,7 +132,7 @@ def page_view_fan_out(spark: SparkSession, base: str, out: str | None = None) ->
         "text": lambda b: b.select(event_text("user_name", "url", "ts_ms").alias("line")),
         "url_views": lambda b: b.groupBy("url").agg(F.count(F.lit(1)).alias("views")),
     }
-    _finish(io.fan_out(stream, outputs, f"{out}/outputs", f"{out}/_checkpoint"))
+    io.finish(io.fan_out(stream, outputs, f"{out}/outputs", f"{out}/_checkpoint"))
     counts = [io.read_fan_out(spark, f"{out}/outputs", label)
               .select(F.lit(label).alias("label")) for label in outputs]
     merged = counts[0]
@@ -161,7 +156,7 @@ def keyed_top_url_reports(spark: SparkSession, base: str, out: str | None = None
     out = out or work_path(spark, "keyed_process")
     views = _landed(spark, base, "page_views")
     counts = sw.windowed_counts(views, "ts_ms", "url", size_ms, slide_ms, 0)
-    _finish(io.append_to_table(keyed.top_n_reports(counts, 2), f"{out}/reports",
+    io.finish(io.append_to_table(keyed.top_n_reports(counts, 2), f"{out}/reports",
                                f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/reports")
 
@@ -187,7 +182,7 @@ def stream_running_word_counts(spark: SparkSession, base: str, out: str | None =
     out = out or work_path(spark, "bounded_stream_word_count")
     lines = _landed(spark, base, "text_lines", max_files_per_trigger)
     toks = lines.select("line_id", F.posexplode(tokens("line")).alias("pos", "word"))
-    _finish(running_in_batches(toks, ["word"], ["line_id", "pos"], [scan.count("n")],
+    io.finish(running_in_batches(toks, ["word"], ["line_id", "pos"], [scan.count("n")],
                                f"{out}/counts", f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/counts/rows").select(
         "line_id", F.col("pos").cast("int").alias("pos"), "word", "n")
@@ -209,12 +204,12 @@ def upsert_profile_changes(spark: SparkSession, base: str, out: str | None = Non
         table.initialize(read_table(spark, base, "user_profiles",
                                     "user_id", "user_name", "user_sex", "user_age"))
     changes = _landed(spark, base, "profile_changes")
-    _finish(dim.upsert_stream(changes, table, f"{out}/_checkpoint"))
+    io.finish(dim.upsert_stream(changes, table, f"{out}/_checkpoint"))
     return table.read().select("user_id", "user_name", "user_sex", "user_age")
 
 
 def poll_user_table(spark: SparkSession, base: str, out: str | None = None,
-                    interval: str = "1 second", polls: int = 2) -> DataFrame:
+                    interval: str = "5 seconds", polls: int = 2) -> DataFrame:
     """Snapshots of the user table re-read every ``interval``; ``poll`` numbers them.
 
     Each snapshot is the whole table as read at that moment (here its landed
@@ -253,8 +248,8 @@ def stream_sliding_top_urls(spark: SparkSession, base: str, out: str | None = No
                              f"{out}/_checkpoint_events")
     counts = sw.windowed_counts(views, "ts_ms", "url", size_ms, slide_ms, 0).drop("end_time")
     ranked = sw.rank_batches(counts, "url", 2, out, f"{out}/_checkpoint_top")
-    _finish(raw)
-    _finish(ranked)
+    io.finish(raw)
+    io.finish(ranked)
     return spark.read.parquet(f"{out}/top").select("window_start", "window_end", "rank", "url",
                                                    "view_count")
 
@@ -274,8 +269,8 @@ def stream_topic_top_urls(spark: SparkSession, base: str, out: str | None = None
     quarantine = io.append_to_table(bad, f"{out}/quarantine", f"{out}/_checkpoint_quarantine")
     counts = sw.windowed_counts(clicks, "ts_ms", "url", 3_600_000, 1_800_000, 0).drop("end_time")
     ranked = sw.rank_batches(counts, "url", 2, out, f"{out}/_checkpoint_top")
-    _finish(quarantine)
-    _finish(ranked)
+    io.finish(quarantine)
+    io.finish(ranked)
     return spark.read.parquet(f"{out}/top").select("window_start", "window_end", "rank", "url",
                                                    "view_count")
 
@@ -301,7 +296,7 @@ def stream_arrival_window_word_counts(spark: SparkSession, base: str,
     stream; windows still open when the input ends are not emitted."""
     out = out or work_path(spark, "processing_time_word_count")
     lines = _landed(spark, base, "text_lines")
-    _finish(io.append_to_table(arrival_window_counts(lines), f"{out}/counts",
+    io.finish(io.append_to_table(arrival_window_counts(lines), f"{out}/counts",
                                f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/counts")
 
@@ -336,8 +331,8 @@ def stream_url_view_counts(spark: SparkSession, base: str, out: str | None = Non
                              f"{out}/_checkpoint_events")
     counts = running_in_batches(views.select("ingest_seq", "url"), ["url"], ["ingest_seq"],
                                 [scan.count("n")], f"{out}/counts", f"{out}/_checkpoint_counts")
-    _finish(raw)
-    _finish(counts)
+    io.finish(raw)
+    io.finish(counts)
     return spark.read.parquet(f"{out}/counts/rows").select("ingest_seq", "url", "n")
 
 
@@ -355,7 +350,7 @@ def stream_totals(spark: SparkSession, base: str, key: str, out: str | None = No
     views = _landed(spark, base, "page_views", 1, file_glob)
     totals = views.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     store = VersionedBuckets(spark, f"{out}/totals", [key])
-    _finish(latest_values_stream(totals, store, f"{out}/_checkpoint"))
+    io.finish(latest_values_stream(totals, store, f"{out}/_checkpoint"))
     return store.read(store.state(2**62)).select(key, "n")
 
 
@@ -386,7 +381,7 @@ def stream_pair_running(spark: SparkSession, base: str, out: str | None = None,
     far; per-key state carries across micro-batches and restarts."""
     out = out or work_path(spark, "keyed_pairs_stream")
     pairs = _landed(spark, base, "key_values", 1, file_glob)
-    _finish(running_in_batches(pairs, ["pair_key"], ["pair_id"], PAIR_AGGS, f"{out}/running",
+    io.finish(running_in_batches(pairs, ["pair_key"], ["pair_id"], PAIR_AGGS, f"{out}/running",
                                f"{out}/_checkpoint"))
     rows = spark.read.parquet(f"{out}/running/rows")
     return rows.select("pair_id", "pair_key", "running_sum", "running_max", "running_min",
@@ -431,7 +426,7 @@ def stream_top_user_counts(spark: SparkSession, base: str, out: str | None = Non
         f"{out}/overall", ["ingest_seq", "user_count"],
         [scan.maximum("user_count", "max_count"), scan.first("user_name", "first_user"),
          scan.max_by("user_count", ["user_name"], "leader")])
-    _finish(running_in_batches(views, ["user_name"], ["ingest_seq"], [scan.count("user_count")],
+    io.finish(running_in_batches(views, ["user_name"], ["ingest_seq"], [scan.count("user_count")],
                                f"{out}/running", f"{out}/_checkpoint", then=overall))
     rows = spark.read.parquet(f"{out}/running/rows")
     return rows.select("ingest_seq", "user_name", "user_count", "max_count", "first_user",
@@ -458,7 +453,7 @@ def stream_visits_with_user_table(spark: SparkSession, base: str, out: str | Non
                              row_bound=users.count()).select(
             "visit_id", "user_id", "user_name", *DIM_VALUES)
 
-    _finish(dim.enrich_with_fresh_table(visits, read_users, enrich, f"{out}/enriched",
+    io.finish(dim.enrich_with_fresh_table(visits, read_users, enrich, f"{out}/enriched",
                                         f"{out}/_checkpoint", interval=None))
     return spark.read.parquet(f"{out}/enriched").select(
         "visit_id", "user_id", "user_name", *DIM_VALUES)
