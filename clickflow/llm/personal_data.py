@@ -59,7 +59,7 @@ def mod97_valid(account: Column) -> Column:
     def value(c: Column) -> Column:
         return F.when(c.between("0", "9"), F.ascii(c) - 48).otherwise(F.ascii(c) - 55)
 
-    rest = F.aggregate(F.split(turned, "(?!^)"), F.lit(0),
+    rest = F.aggregate(F.split(turned, ""), F.lit(0),
                        lambda r, c: (r * F.when(c.between("0", "9"), 10).otherwise(100) + value(c)) % 97)
     return rest == 1
 
