@@ -8,8 +8,6 @@ Pairs are confirmed on the full sets, and linked texts form components.
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,16 +15,15 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.components import components
 from clickflow.llm.signatures import Shingles, Signer
-from clickflow.llm.words import by_batch
+from clickflow.llm.words import by_batch, worker_tool
 
 # Sets at a similarity of 0.85 miss each other in all buckets once in a million.
 BANDS, ROWS = 36, 7
 BROADCAST_IDS = 1_000_000
 
 
-@functools.lru_cache(maxsize=1)
 def _tools() -> tuple[Shingles, Signer]:
-    return Shingles(), Signer(BANDS, ROWS)
+    return worker_tool("shingles", lambda: (Shingles(), Signer(BANDS, ROWS)))
 
 
 def _long_array(values: np.ndarray, sizes: list[int]) -> pa.ListArray:

@@ -7,7 +7,6 @@ pieces. Ties go to the longer piece, as in the tokenizers library.
 
 from __future__ import annotations
 
-import functools
 import re
 
 import ahocorasick
@@ -15,7 +14,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from clickflow.llm.words import Memo, by_batch
+from clickflow.llm.words import Memo, by_batch, worker_tool
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -43,7 +42,7 @@ class PieceCounter:
             self.pieces.add_word(piece, (len(piece), score))
         self.pieces.make_automaton()
         self.unknown = min(vocabulary.values()) - UNKNOWN_PENALTY
-        self.chunks = Memo(self._count_chunk)
+        self.chunks = Memo(self._count_chunk, 500_000)
 
     def count(self, text: str | None) -> int:
         """Tokens of a whole text; no piece spans a gap, so words are counted apart."""
@@ -68,19 +67,14 @@ class PieceCounter:
         return counts[-1]
 
 
-@functools.lru_cache(maxsize=1)
-def _counter(vocabulary: tuple[tuple[str, float], ...]) -> PieceCounter:
-    return PieceCounter(dict(vocabulary))
-
-
 def count_tokens(docs: DataFrame, vocabulary: dict[str, float], id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """One row per input row: its id and ``n_tokens``. Null and empty texts have 0
     tokens; repeated rows give repeated results; other columns are ignored."""
-    pieces = tuple(vocabulary.items())
+    key = hash(frozenset(vocabulary.items()))
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        counter = _counter(pieces)
+        counter = worker_tool(("pieces", key), lambda: PieceCounter(vocabulary))
         counts = pa.array(map(counter.count, batch.column(1).to_pylist()), pa.int64())
         return pa.RecordBatch.from_arrays([batch.column(0), counts], [id_col, "n_tokens"])
 

@@ -10,7 +10,6 @@ Spark's own writer commits the files, so lost executors leave no partial table.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import json
 from collections.abc import Iterator
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from clickflow.llm.words import worker_tool
 from clickflow.session import ship_package
 
 BLOCK_BYTES = 1 << 20
@@ -35,6 +35,17 @@ OTHER_SPACE = "\t\v\f\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3
     map(chr, range(0x2000, 0x200B)))
 
 
+class _Words(dict):
+    """Ids of known words; those of words that are not kept come from ``passing``."""
+
+    def __init__(self, known: dict[str, bytes]):
+        super().__init__(known)
+        self.passing: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        return self.passing[word]
+
+
 class Encoder:
     """Turns texts into serialized token ids.
 
@@ -46,7 +57,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.feed = self._ids("\n")
-        self.known, self.limit = {"\n": self.feed.tobytes()}, limit
+        self.known, self.limit = _Words({"\n": self.feed.tobytes()}), limit
         spec = json.loads(tokenizer)
         split = spec.get("pre_tokenizer") or {}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
@@ -67,7 +78,9 @@ class Encoder:
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Ids of many words at once: they are encoded as lines and cut at the line feeds."""
-        ids = self._ids("\n".join(words))
+        # Without character offsets, which nobody asks for, this takes half the time.
+        [found] = self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)
+        ids = np.array(found.ids, self.dtype)
         size, all_ids = self.dtype.itemsize, ids.tobytes()
         ends = [*(np.flatnonzero(ids == self.feed[0]) * size).tolist(), len(all_ids)]
         starts = [0, *(end + size for end in ends)]
@@ -79,18 +92,16 @@ class Encoder:
         known = self.known
         new = list({w for words in split if words for w in words if w not in known})
         fresh = self._encode_words(new) if new else {}
-        find = known.__getitem__
         if len(known) + len(fresh) <= self.limit:
             known.update(fresh)
-        elif fresh:
-            find = lambda w: known[w] if w in known else fresh[w]
-        return [b"".join(map(find, words)) if words else self._ids(text).tobytes()
+        else:
+            known.passing = fresh
+        return [b"".join(map(known.__getitem__, words)) if words else self._ids(text).tobytes()
                 for text, words in zip(texts, split, strict=True)]
 
 
-@functools.lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> Encoder:
-    return Encoder(tokenizer)
+    return worker_tool(("encoder", hash(tokenizer)), lambda: Encoder(tokenizer))
 
 
 def _train_dictionary(docs: DataFrame, encoder: Encoder, id_col: str, text_col: str) -> bytes:

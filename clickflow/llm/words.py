@@ -30,13 +30,27 @@ def lower_words(text: str | None) -> list[bytes]:
     return text.encode().lower().split() if text else []
 
 
+_TOOL: dict = {}
+
+
+def worker_tool(key, make: Callable):
+    """What ``make`` gives, kept by the Python worker for its next task with this key.
+
+    A worker keeps one tool at a time: where operators follow each other, the words
+    that the last one remembered go before the next one starts to gather its own."""
+    if _TOOL.get("key") != key:
+        _TOOL.clear()
+        _TOOL.update(key=key, tool=make())
+    return _TOOL["tool"]
+
+
 class Memo(dict):
     """Remembers what ``function`` gives for a word, for up to ``limit`` words.
 
     Frequent words come early and stay; once full, rare words are worked out anew,
     so memory is bounded whatever the vocabulary."""
 
-    def __init__(self, function: Callable, limit: int = 500_000):
+    def __init__(self, function: Callable, limit: int = 200_000):
         super().__init__()
         self.function, self.limit = function, limit
 

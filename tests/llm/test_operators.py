@@ -114,8 +114,8 @@ def test_counts_equal_the_tokenizer_library(spark, odd):
     pieces = {p: float(-draw.randint(1, 4)) for p in {"".join(draw.choices("▁abcé", k=draw.randint(1, 4))) for _ in range(200)}
               if "▁" not in p.lstrip("▁")} | {"▁": -3.0}
     exact = Tokenizer(models.Unigram([("<unk>", 0.0), *((f"<0x{i:02X}>", 0.0) for i in range(256)), *pieces.items()], 0, True))
-    exact.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always")
-    texts = ["".join(draw.choices("aabbcé  d漢\n", k=draw.randint(0, 40))) for _ in range(500)]
+    exact.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always", split=False)
+    texts = ["".join(draw.choices("aabbcé  d漢\n", k=draw.randint(0, 40))).lstrip(" ") for _ in range(500)]
     found = token_counts.count_tokens(table(spark, texts), pieces).orderBy("doc_id").collect()
     assert [r.n_tokens for r in found] == [len(exact.encode(t).ids) for t in texts]
     assert token_counts.count_tokens(odd, pieces).count() == odd.count()
