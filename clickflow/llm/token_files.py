@@ -1,7 +1,7 @@
 """Write texts as token ids in compressed files, and read them back.
 
 A token table is a folder with two Parquet tables. ``blocks`` holds about a
-megabyte of documents a row, in order of their ids: each document is a
+quarter of a megabyte of documents a row, in order of their ids: each document is a
 zstandard frame of its own, and an index of offsets lets a reader take one out
 without touching the others. ``dictionary`` holds the dictionary that all frames
 share, which is what makes short documents small; every block names its hash.
@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from clickflow.llm.words import worker_tool
 from clickflow.session import ship_package
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 SAMPLE_DOCS, SAMPLE_CHARS, DICTIONARY_BYTES = 512, 20_000, 64 << 10
 LEVEL = 3
 
@@ -187,7 +187,8 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-        unpack = zstandard.ZstdDecompressor(dict_data=shared)
+        # As the worker's tool, it takes the place of an encoder and the words that it knows.
+        unpack = worker_tool(("decoder", name), lambda: zstandard.ZstdDecompressor(dict_data=shared))
         for batch in batches:
             for row in range(batch.num_rows):
                 block = {k: batch.column(k)[row].as_py() for k in batch.schema.names if k != "ids"}
