@@ -18,7 +18,6 @@ its retries can see them. The dimension never has to fit in memory.
 
 from __future__ import annotations
 
-import math
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -92,18 +91,13 @@ def as_of_lookup(facts: DataFrame, dims: DataFrame, key: str, fact_time: str, di
     f = facts.select("*", F.col(fact_time).cast("bigint").alias("__t"), F.lit(1).alias("__kind"))
     rows = f.unionByName(d, allowMissingColumns=True)
 
-    stats = scan.order_stats(rows, "__t")
-    buckets = scan.plan_buckets(rows, "__t", bucket_rows, 1, stats)
+    # Ranges wider than the grace, so that it reaches no further than the next range.
     lookahead = grace_ms or 0
-    if buckets.count > 1 and buckets.width <= lookahead:
-        span = int(stats.high) - int(stats.low) + 1
-        width = lookahead + 1
-        buckets = scan.Buckets(buckets.low, width, math.ceil(span / width))
-
+    buckets = scan.plan_buckets(rows, "__t", bucket_rows, min_width=lookahead + 1)
     if buckets.count <= 1:
         parts: list[str] = [key]
     else:
-        start = F.lit(buckets.low) + F.col("__b") * F.lit(buckets.width)
+        start = buckets.start(F.col("__b"))
         rows = rows.withColumn("__b", buckets.of(F.col("__t")))
         partial = rows.groupBy(key, "__b").agg(
             F.max_by("__val", "__ver").alias("__val"), F.max("__ver").alias("__ver"),

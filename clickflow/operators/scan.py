@@ -80,66 +80,93 @@ def max_by(value: str, fields: Sequence[str], name: str) -> Agg:
 
 @dataclass(frozen=True)
 class Buckets:
-    """Equal-width ranges of an integer order column; values beyond the first or
-    last range fall into it, so every bucket is a contiguous range of the order."""
+    """Contiguous ranges of an integer order column.
 
-    low: int
-    width: int
-    count: int
+    ``pieces`` are stretches of the order, each with its first value, the width of
+    its ranges and the numbers of its first and last range. The last one also takes
+    what the width leaves over. Nulls belong to the first range.
+    """
+
+    pieces: tuple[tuple[int, int, int, int], ...]
+
+    @property
+    def count(self) -> int:
+        return self.pieces[-1][3] + 1
+
+    def _by_piece(self, value: Column, bound: int, result) -> Column:
+        """``result`` of the last piece whose field ``bound`` is at most ``value``."""
+        out = result(*self.pieces[0])
+        for piece in self.pieces[1:]:
+            out = F.when(value >= F.lit(piece[bound]), result(*piece)).otherwise(out)
+        return out
 
     def of(self, order: Column) -> Column:
-        raw = F.floor((order - F.lit(self.low)) / F.lit(self.width)).cast("bigint")
-        return F.least(F.greatest(raw, F.lit(0).cast("bigint")),
-                       F.lit(self.count - 1).cast("bigint"))
+        """The number of the range that holds ``order``."""
+        known = F.greatest(order.cast("bigint"), F.lit(self.pieces[0][0]).cast("bigint"))
+        return self._by_piece(known, 0, lambda low, width, first, last: F.least(
+            F.lit(first).cast("bigint") + F.call_function("div", known - F.lit(low), F.lit(width)),
+            F.lit(last).cast("bigint")))
+
+    def start(self, number: Column) -> Column:
+        """The smallest order value of a range."""
+        return self._by_piece(number, 2, lambda low, width, first, last: F.lit(low).cast("bigint")
+                              + (number - F.lit(first)) * F.lit(width))
+
+
+# Shares of the rows at which an order column is measured: close together at both
+# ends, so that a few far outliers (a clock set years ahead) stretch no other range.
+SHARES = (0.0, 0.0001, 0.001, 0.01, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5,
+          0.6, 0.7, 0.8, 0.9, 0.95, 0.99, 0.999, 0.9999, 1.0)
 
 
 @dataclass(frozen=True)
 class OrderStats:
-    """The central range of an order column (1st to 99th percentile) and the row count.
-
-    Sizing buckets over the central range keeps a few far outliers (a clock set
-    years ahead) from stretching every bucket until one holds all rows.
-    """
+    """The order column's values at SHARES (none if it has no values) and the row count."""
 
-    low: int | None
-    high: int | None
+    points: tuple[int, ...]
     rows: int
 
 
-def order_stats_columns(order: str, tail: float = 0.01) -> list[Column]:
+def order_stats_columns(order: str) -> list[Column]:
     """The aggregate columns behind ``OrderStats``, to fold into another aggregate."""
-    return [F.percentile_approx(order, [tail, 1.0 - tail], 10_000).alias("q"),
+    return [F.percentile_approx(order, list(SHARES), 100_000).alias("q"),
             F.count(F.lit(1)).alias("n")]
 
 
 def stats_from_row(row) -> OrderStats:
     """``OrderStats`` from a row holding the ``order_stats_columns``."""
-    q = row["q"]
-    if not row["n"] or q is None or q[0] is None:
-        return OrderStats(None, None, row["n"] or 0)
-    return OrderStats(int(q[0]), int(q[1]), row["n"])
+    return OrderStats(tuple(int(q) for q in row["q"] or ()), row["n"] or 0)
 
 
-def order_stats(df: DataFrame, order: str, tail: float = 0.01) -> OrderStats:
-    """One single-row aggregate: three numbers whatever the input size."""
-    return stats_from_row(df.agg(*order_stats_columns(order, tail)).first())
+def order_stats(df: DataFrame, order: str) -> OrderStats:
+    """One single-row aggregate: a few numbers whatever the input size."""
+    return stats_from_row(df.agg(*order_stats_columns(order)).first())
 
 
 def plan_buckets(df: DataFrame, order: str, bucket_rows: int = DEFAULT_BUCKET_ROWS,
-                 min_buckets: int = 1, stats: OrderStats | None = None) -> Buckets:
-    """Choose buckets of about ``bucket_rows`` rows over ``order``, at least ``min_buckets``.
+                 min_buckets: int = 1, stats: OrderStats | None = None,
+                 min_width: int = 1) -> Buckets:
+    """Choose buckets of about ``bucket_rows`` rows over ``order``, about ``min_buckets`` or more.
 
-    Rows outside the central range join the first or last bucket.
+    Every stretch between two measured shares is cut evenly into as many ranges as
+    its rows need; stretches with fewer rows than a range join the next one. No
+    range but the last is narrower than ``min_width``.
     """
     stats = stats or order_stats(df, order)
-    lo, hi, n = stats.low, stats.high, stats.rows
-    if not n or lo is None:
-        return Buckets(0, 1, 1)
-    wanted = max(min_buckets, math.ceil(n / max(1, bucket_rows)))
-    span = int(hi) - int(lo) + 1
-    wanted = max(1, min(wanted, span))
-    width = max(1, math.ceil(span / wanted))
-    return Buckets(int(lo), width, math.ceil(span / width))
+    wanted = max(min_buckets, math.ceil(stats.rows / max(1, bucket_rows)))
+    if not stats.points or wanted <= 1:
+        return Buckets(((0, 1, 0, 0),))
+    pieces, count, low, share = [], 0, stats.points[0], 0.0
+    for i, end in enumerate(stats.points[1:], 1):
+        last = i == len(SHARES) - 1
+        end += last
+        share += SHARES[i] - SHARES[i - 1]
+        # The small allowance is for rounding in the sums of shares.
+        if last or (end - low >= min_width and share * wanted > 0.999):
+            ranges = max(1, min(math.ceil(share * wanted - 0.001), (end - low) // min_width))
+            pieces.append((low, max(1, (end - low) // ranges), count, count + ranges - 1))
+            count, low, share = count + ranges, end, 0.0
+    return Buckets(tuple(pieces))
 
 
 def _order_key(agg: Agg, order: Sequence[str]) -> Column:
@@ -350,8 +377,7 @@ def prefix_max_before(df: DataFrame, order: str, value: str, name: str,
     # the range frame of every row of the bucket includes it.
     carry = (parts.select(_BUCKET, F.max("__v").over(earlier).alias("__v"))
              .where(F.col("__v").isNotNull())
-             .withColumn(order, (F.lit(buckets.low) + F.col(_BUCKET) * F.lit(buckets.width)
-                                 - F.lit(1)).cast("bigint"))
+             .withColumn(order, buckets.start(F.col(_BUCKET)) - F.lit(1))
              .withColumn(_CARRY, F.lit(True)))
     rows = data.unionByName(carry, allowMissingColumns=True)
     w = (Window.partitionBy(_BUCKET).orderBy(F.col(order))

@@ -1,9 +1,9 @@
 """Caller logic per key with state and event-time timers, and windowed aggregates.
 
 ``keyed_process`` runs a ``StatefulProcessor`` of the caller's per key, in event
-time; ``BufferedTopN`` is the classic example: it buffers the windowed counts
-arriving for one window end, and when the watermark passes that end it sorts
-them, emits the top n as a printed report and clears its state.
+time; ``BufferedTopN`` is the classic example: it keeps the n best windowed
+counts arriving for one window end, and when the watermark passes that end it
+emits them as a printed report and clears its state.
 
 ``window_aggregate`` runs a caller's incremental aggregate per key and window
 (any Spark aggregate columns, merged partially on each side of the shuffle), then
@@ -13,6 +13,8 @@ tables and on streams alike.
 
 from __future__ import annotations
 
+import heapq
+from itertools import chain
 from typing import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -37,10 +39,15 @@ def _ms_text(ms: int) -> str:
     return stamp.strftime("%Y-%m-%d %H:%M:%S.") + frac
 
 
+def _report_order(row: tuple) -> tuple:
+    url, count = row
+    return -count, url is None, (url or "").encode("utf-8")
+
+
 class BufferedTopN(StatefulProcessor):
-    """Per window end: buffer (url, count) rows, then on the timer at the window end
-    sort by count descending and URL ascending (null last), report the top n,
-    and clear the buffer."""
+    """Per window end: keep the n best (url, count) rows, by count descending and URL
+    ascending (null last), and on the timer at the window end report and clear them.
+    A URL's count arrives once per window, so rows beyond the best n never matter."""
 
     def __init__(self, n: int = 2):
         self.n = n
@@ -50,21 +57,24 @@ class BufferedTopN(StatefulProcessor):
         self.buffer = handle.getListState("buffer", _COUNT)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        got = []
+        best = self._kept()
         for pdf in rows:
-            for url, n in pdf[["url", "view_count"]].itertuples(index=False, name=None):
-                got.append((None if pd.isna(url) else url, int(n)))
-        if got:
-            self.buffer.appendList(got)
+            counts = ((None if pd.isna(url) else url, int(n))
+                      for url, n in pdf[["url", "view_count"]].itertuples(index=False, name=None))
+            best = heapq.nsmallest(self.n, chain(best, counts), key=_report_order)
+        if best:
+            self.buffer.put(best)
             self.handle.registerTimer(int(key[0]))
         return iter([])
 
+    def _kept(self) -> list[tuple]:
+        return [tuple(r) for r in self.buffer.get()] if self.buffer.exists() else []
+
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        counts = [tuple(r) for r in self.buffer.get()] if self.buffer.exists() else []
+        counts = sorted(self._kept(), key=_report_order)
         self.buffer.clear()
-        counts.sort(key=lambda r: (-r[1], r[0] is None, (r[0] or "").encode("utf-8")))
         lines = [f"{REPORT_RULE}\n", f"{REPORT_END_LABEL}{_ms_text(int(key[0]))}\n"]
-        for i, (url, n) in enumerate(counts[: self.n]):
+        for i, (url, n) in enumerate(counts):
             lines.append(f"No.{i + 1} url:{'null' if url is None else url}{REPORT_VIEWS_LABEL}{n}\n")
         lines.append(f"{REPORT_RULE}\n")
         if counts:

@@ -276,3 +276,14 @@ def test_far_outlier_in_the_order_does_not_collapse_buckets(spark):
                                "seq long, ts long")
     got = {r.seq: r.m for r in scan.prefix_max_before(ts, "seq", "ts", "m", min_buckets=6).collect()}
     assert got[1] is None and got[2] == 10 and got[299] == 2980 and got[10**15] == 2990
+
+
+def test_no_range_holds_much_more_than_its_share(spark):
+    near = spark.range(1_000_000).select(F.col("id").alias("seq"))
+    far = near.union(spark.createDataFrame([(10**15,)], "seq long"))  # made up: a far outlier
+    for df in (near, far):
+        buckets = scan.plan_buckets(df, "seq", bucket_rows=1_000)
+        held = df.groupBy(buckets.of(F.col("seq")).alias("b")).agg(
+            F.count("*").alias("n"), F.min("seq").alias("low"))
+        assert held.agg(F.max("n")).first()[0] <= 2_000
+        assert held.where(F.col("low") < buckets.start(F.col("b"))).count() == 0
