@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickflow.llm.words import worker_tool
+from clickflow.llm.words import Memo, worker_tool
 from clickflow.session import ship_package
 
 BLOCK_BYTES = 1 << 18
@@ -34,16 +36,13 @@ LEVEL = 3
 OTHER_SPACE = "\t\v\f\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(
     map(chr, range(0x2000, 0x200B)))
 
-
-class _Words(dict):
-    """Ids of known words; those of words that are not kept come from ``passing``."""
-
-    def __init__(self, known: dict[str, bytes]):
-        super().__init__(known)
-        self.passing: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes:
-        return self.passing[word]
+# The character that stands for each byte in the pieces of a byte-level tokenizer:
+# printable ones for themselves, the others for those from U+0100 on, in order.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARACTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(0x100) if b not in PRINTABLE)}
+SPACE_CHARACTER = chr(BYTE_CHARACTERS[0x20])
+# Latin, Greek and Cyrillic letters lie below; newer scripts may be no letters to the tokenizer.
+LETTERS_END = "\u0530"
 
 
 class Encoder:
@@ -53,20 +52,25 @@ class Encoder:
     as long as single spaces and line feeds divide them, so each distinct word is
     encoded once; other texts and tokenizers go through whole."""
 
-    def __init__(self, tokenizer: str, limit: int = 500_000):
+    def __init__(self, tokenizer: str, limit: int = 300_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.feed = self._ids("\n")
-        self.known, self.limit = _Words({"\n": self.feed.tobytes()}), limit
+        self.known = Memo(self._word_ids, limit)
         spec = json.loads(tokenizer)
         split = spec.get("pre_tokenizer") or {}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                         and not split.get("add_prefix_space") and not spec.get("normalizer")
-                        and spec["model"]["type"] == "BPE" and not spec["model"].get("dropout")
-                        and len(self.feed) == 1)
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
+                        and spec["model"]["type"] == "BPE" and not spec["model"].get("dropout"))
+        # A special token made of letters or of marks could hide in a plain word.
+        special = [t["content"].strip() for t in spec.get("added_tokens") or ()]
+        self.plain_letters = all(t.strip(punctuation) and not t.isalpha() for t in special)
+        self.merge = self.tokenizer.model.tokenize
+        self.marks = Memo(self._merged, 10_000)
+
+    def _ids(self, text: str) -> bytes:
+        # Without character offsets, which nobody asks for, this takes half the time.
+        [found] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array(self.dtype.char, found.ids).tobytes()
 
     def _split(self, text: str) -> list[str] | None:
         """Words with the space before them, and line feeds; None if white space
@@ -76,27 +80,23 @@ class Encoder:
         words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
         return None if "" in words or " " in words else words
 
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of many words at once: they are encoded as lines and cut at the line feeds."""
-        # Without character offsets, which nobody asks for, this takes half the time.
-        [found] = self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)
-        ids = np.array(found.ids, self.dtype)
-        size, all_ids = self.dtype.itemsize, ids.tobytes()
-        ends = [*(np.flatnonzero(ids == self.feed[0]) * size).tolist(), len(all_ids)]
-        starts = [0, *(end + size for end in ends)]
-        return {w: all_ids[a:b] for w, a, b in zip(words, starts, ends)}
+    def _merged(self, part: str) -> bytes:
+        """Ids of letters alone or marks alone: such a run is never cut before its bytes are merged."""
+        characters = (part.replace(" ", SPACE_CHARACTER) if part.isascii()
+                      else part.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+        return array(self.dtype.char, [piece.id for piece in self.merge(characters)]).tobytes()
+
+    def _word_ids(self, word: str) -> bytes:
+        """Ids of a word: letters with marks after them go straight to the model."""
+        letters = word.rstrip(punctuation)
+        if not (self.plain_letters and letters.removeprefix(" ").isalpha() and max(letters) < LETTERS_END):
+            return self._ids(word)
+        return self._merged(letters) + (self.marks[word[len(letters):]] if len(letters) < len(word) else b"")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Serialized ids of each text."""
-        split = [self._split(text) for text in texts]
-        known = self.known
-        new = list({w for words in split if words for w in words if w not in known})
-        fresh = self._encode_words(new) if new else {}
-        if len(known) + len(fresh) <= self.limit:
-            known.update(fresh)
-        else:
-            known.passing = fresh
-        return [b"".join(map(known.__getitem__, words)) if words else self._ids(text).tobytes()
+        split = map(self._split, texts)
+        return [b"".join(map(self.known.__getitem__, words)) if words else self._ids(text)
                 for text, words in zip(texts, split, strict=True)]
 
 
