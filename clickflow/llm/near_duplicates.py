@@ -3,7 +3,9 @@
 Texts become sets of five-word shingles. One-permutation MinHash signatures put
 similar sets in common buckets; in each bucket only pairs with its most central
 member are compared, so a bucket of n texts gives n - 1 pairs, not n squared.
-Pairs are confirmed on the full sets, and linked texts form components.
+Where that leaves a bucket in several groups, pairs between them are found by their
+rarest shingles, which misses none. All pairs are confirmed on the full sets, and
+linked texts form components.
 """
 
 from __future__ import annotations
@@ -60,12 +62,46 @@ def _star_pairs(members: DataFrame) -> DataFrame:
             .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+def _sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and ``shingles``, the full sets of the texts in ``ids``."""
     wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    sets = by_batch(texts.join(wanted, "id", "left_semi").select("id", "text"), _full_sets,
+    return by_batch(texts.join(wanted, "id", "left_semi").select("id", "text"), _full_sets,
                     f"id {texts.schema['id'].dataType.simpleString()}, shingles array<long>")
+
+
+def _pairs_between_groups(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """All pairs of members (``id``, ``group``) of different groups that can be similar enough.
+
+    With shingles ordered from rare to frequent, two similar sets share one among the
+    first of each: in the larger set among the share that may differ from the union, in
+    the smaller among about half as many. Texts that have much of their own share none."""
+    sets = _sets(texts, members.select("id")).select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = sets.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    ordered = (sets.join(common, "shingle").groupBy("id", "n")
+               .agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+               .withColumn("own", F.col("n") - F.size("common")))
+    reach, core = (F.floor(F.col("n") * (100 - percent) / F.lit(whole)) + 1 for whole in (100, 100 + percent))
+    first = (ordered.select("id", "n", "own", core.alias("core"), F.posexplode(
+                F.slice("common", 1, F.greatest(reach - F.col("own"), F.lit(0)).cast("int"))))
+             .select("id", "n", "col.shingle", (F.col("own") + F.col("pos") < F.col("core")).alias("core"))
+             .join(members, "id").checkpoint())
+    # One of a pair is outside the shingle's largest group, so that group isn't paired with itself.
+    largest = (first.groupBy("shingle", "group").agg(F.count("*").alias("rows")).groupBy("shingle")
+               .agg(F.max(F.struct("rows", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
+               .where("groups > 1").drop("groups"))
+    b = first.join(largest, "shingle")
+    a = b.where(F.col("group") != F.col("largest"))
+    a, b = (side.select("shingle", *[F.col(c).alias(f"{name}_{c}") for c in ("id", "n", "core", "group")])
+            for name, side in (("a", a), ("b", b)))
+    possible = ((F.col("a_group") != F.col("b_group")) & F.when(F.col("a_n") <= F.col("b_n"), F.col("a_core")).otherwise(F.col("b_core"))
+                & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")))
+    return (a.join(b, "shingle").where(possible)
+            .select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct())
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
+    sets = _sets(texts, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
     first, second = (sets.select(F.col("id").alias(n), F.col("shingles").alias(f"of_{n}")) for n in "ab")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     both = pairs.join(first, "a").join(second, "b").select(
@@ -97,14 +133,14 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc
     members = shared.join(crowds, "id").select("bucket", "id", "crowd", F.col("id").alias("group")).checkpoint()
 
     links = _confirmed(_star_pairs(members).checkpoint(), texts, percent).checkpoint()
-    # Members whom the first centre left outside its group get a centre of their own.
     groups = components(links)
-    regrouped = (members.drop("group").join(groups, F.col("id") == F.col("node"), "left")
-                 .select("bucket", "id", "crowd", F.coalesce("component", "id").alias("group")))
-    first = regrouped.groupBy("bucket").agg(F.max(F.struct("crowd", "id", "group"))["group"].alias("first"),
-                                            F.countDistinct("group").alias("groups")).where("groups > 1")
-    outside = regrouped.join(first, "bucket").where(F.col("group") != F.col("first")).select(*members.columns)
-    more = _confirmed(_star_pairs(outside).checkpoint(), texts, percent)
+    grouped = (members.drop("group").join(groups, F.col("id") == F.col("node"), "left")
+               .select("bucket", "id", F.coalesce("component", "id").alias("group")))
+    # In a bucket of two, the centre has met the other.
+    divided = (grouped.groupBy("bucket").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
+               .where("size > 2 AND low != high").select("bucket"))
+    unsettled = grouped.join(divided, "bucket", "left_semi").select("id", "group").distinct().checkpoint()
+    more = _confirmed(_pairs_between_groups(unsettled, texts, percent).checkpoint(), texts, percent)
 
     found = components(links.union(more))
     named = classes.drop("buckets").join(found, F.col("class") == F.col("node"), "left").select(

@@ -192,6 +192,31 @@ def test_groups_equal_all_pairs(spark, odd):
     assert left.columns == odd.columns and left.where("doc_id = 1").count() == 1
 
 
+def test_links_between_groups_of_one_template_are_found(spark):
+    draw, template = random.Random(8), invented(9, 1, 300)[0].split()
+    texts = []
+    for family in range(30):
+        words = list(template)
+        for place in draw.sample(range(300), 6):
+            words[place] = f"own{family}"
+        for _ in range(4):
+            copy = list(words)
+            for place in draw.sample(range(300), draw.randint(1, 5)):
+                copy[place] = f"new{len(texts)}"
+            texts.append(" ".join(copy))
+    draw.shuffle(texts)
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 10 < len(set(group)) < 110
+    found = near_duplicates.group_near_duplicates(table(spark, texts), 85).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == group
+
+
 # ------------------------------------------------------------ models
 
 def test_subword_probabilities_sum_over_all_segmentations():
