@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.words import Memo, by_batch, lower_words
+from clickflow.llm.words import by_batch, lower_words
 
 BUCKETS = 1 << 17
 LENGTHS = range(3, 7)
@@ -27,11 +27,25 @@ LEAST_TEXTS = 8
 EDGES = b".,;:!?\"'()[]{}*#$%&|<>-_"
 
 
-def word_grams(word: bytes) -> np.ndarray:
-    """Buckets of the word's character n-grams, its ends marked, and of the whole word."""
-    text = f"<{word.strip(EDGES).decode()[:64]}>"
-    grams = {text[i:i + n] for n in LENGTHS for i in range(len(text) - n + 1)} | {text}
-    return np.array([xxhash.xxh32_intdigest(g) % BUCKETS for g in sorted(grams)], np.int32)
+def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all words' character n-grams, their ends marked, and of the whole
+    words; and beside each bucket the index of its word."""
+    marked = [f"<{word.strip(EDGES).decode()}>" for word in words]
+    letters = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32)
+    sizes = np.array(list(map(len, marked)))
+    owner = np.repeat(np.arange(len(words)), sizes)
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(letters))
+    whole = np.array([xxhash.xxh32_intdigest(text) % BUCKETS for text in marked], np.int64)
+    buckets, owners = [whole], [np.arange(len(words))]
+    value = np.zeros(len(letters), np.uint32)
+    for n in range(1, max(LENGTHS) + 1):
+        value = (value[:len(letters) - n + 1] ^ letters[n - 1:]) * np.uint32(0x9E3779B1)
+        value ^= value >> np.uint32(15)
+        if n in LENGTHS:
+            inside = np.flatnonzero(left[:len(value)] >= n)
+            buckets.append((value[inside] % BUCKETS).astype(np.int64))
+            owners.append(owner[inside])
+    return np.concatenate(buckets), np.concatenate(owners)
 
 
 def _sizes_to_starts(sizes: np.ndarray) -> np.ndarray:
@@ -39,15 +53,14 @@ def _sizes_to_starts(sizes: np.ndarray) -> np.ndarray:
 
 
 class _Bags:
-    """Training texts as flat arrays: texts hold stretches, stretches words, words n-grams."""
+    """Texts as flat arrays: texts hold stretches, stretches words, words n-grams.
+    Every text has a word."""
 
     def __init__(self, texts: list[list[bytes]]):
         ids: dict[bytes, int] = {}
         self.words = np.array([ids.setdefault(w, len(ids)) for words in texts for w in words], np.int64)
-        grams = [word_grams(w) for w in ids]
-        self.gram_sizes = np.array(list(map(len, grams)))
-        self.grams = np.concatenate(grams)
-        self.word_of_gram = np.repeat(np.arange(len(grams)), self.gram_sizes)
+        self.grams, self.word_of_gram = word_grams(list(ids))
+        self.gram_sizes = np.bincount(self.word_of_gram, minlength=len(ids))
         per_text = np.array([-(-len(words) // STRETCH) for words in texts])
         self.text_starts = _sizes_to_starts(per_text)
         self.text_of = np.repeat(np.arange(len(texts)), per_text)
@@ -61,6 +74,12 @@ class _Bags:
         per_word = np.bincount(pairs, minlength=len(self.gram_sizes))
         return np.bincount(self.grams, per_word[self.word_of_gram], BUCKETS)
 
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        """For each text, how toxic its most toxic stretch is."""
+        words = np.bincount(self.word_of_gram, weights[self.grams], len(self.gram_sizes)) / self.gram_sizes
+        stretches = np.bincount(self.stretch_of_word, words[self.words], len(self.sizes)) / self.sizes
+        return np.maximum.reduceat(stretches, self.text_starts) + weights[-1]
+
 
 def train(texts: list[list[bytes]], labels: np.ndarray, steps: int = 60, seed: int = 3) -> np.ndarray:
     """The score that each n-gram bucket adds to a word, last the softmax's constant.
@@ -122,8 +141,8 @@ class ToxicityModel:
 
     def _calibrate(self, rows: list[tuple[list[bytes], int]]) -> None:
         """Fit the scores of texts kept aside to their labels, by Newton's method."""
-        margin, scores = self.scorer(), []
-        scores = np.array([[margin(words), 1.0] for words, _ in rows])
+        margins = _Bags([words for words, _ in rows]).margins(self.weights)
+        scores = np.stack([margins, np.ones(len(rows))], axis=1)
         labels, fit = np.array([label for _, label in rows]), np.zeros(2)
         for _ in range(25):
             chance = 1 / (1 + np.exp(-np.clip(scores @ fit, -30, 30)))
@@ -131,33 +150,24 @@ class ToxicityModel:
             fit += np.linalg.solve(bend, scores.T @ (labels - chance) - 0.01 * fit)
         self.slope, self.shift = float(max(fit[0], 0.0)), float(fit[1])
 
-    def scorer(self):
-        """A function from a text's words to the margin of its most toxic stretch."""
-        weights = self.weights
-        words_known = Memo(lambda word: float(weights[word_grams(word)].mean()))
-
-        def margin(words: list[bytes]) -> float:
-            values = np.fromiter(map(words_known.__getitem__, words), np.float64, len(words))
-            starts = np.arange(0, len(words), STRETCH)
-            sizes = np.minimum(STRETCH, len(words) - starts)
-            return float((np.add.reduceat(values, starts) / sizes).max() + weights[-1])
-
-        return margin
+    def scores(self, texts: list[str | None]) -> np.ndarray:
+        """The chance of each text to be toxic; 0 for a text without words."""
+        words, scores = list(map(lower_words, texts)), np.zeros(len(texts))
+        spoken = [i for i, text in enumerate(words) if text]
+        if spoken and self.weights is not None:
+            odds = _Bags([words[i] for i in spoken]).margins(self.weights) * self.slope + self.shift
+            scores[spoken] = 1 / (1 + np.exp(-np.clip(odds, -700, 700)))
+        return scores
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """One row per input row: its id and ``score`` (0 to 1, higher: likelier toxic).
 
         Only the text counts, the whole of it. A text without words, null or empty,
         scores 0; repeated rows give repeated results; other columns are ignored."""
-        model, state = self, {}
-        kind = docs.schema[id_col].dataType.simpleString()
-        slope, shift, trained = self.slope, self.shift, self.weights is not None
+        model, kind = self, docs.schema[id_col].dataType.simpleString()
 
         def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-            margin = state.setdefault("margin", None) or state.update(margin=model.scorer()) or state["margin"]
-            texts = map(lower_words, batch.column(1).to_pylist())
-            odds = [margin(words) * slope + shift if words and trained else -np.inf for words in texts]
-            scores = 1 / (1 + np.exp(-np.clip(odds, -700, 700)))
-            return pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.where(np.isinf(odds), 0.0, scores))], [id_col, "score"])
+            return pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(model.scores(batch.column(1).to_pylist()))], [id_col, "score"])
 
-        return by_batch(docs.select(id_col, text_col), score, f"`{id_col}` {kind}, score double")
+        return by_batch(docs.select(id_col, text_col), score, f"`{id_col}` {kind}, score double", rows=256)
