@@ -17,10 +17,9 @@ from clickflow.sources.tables import read_table
 TOPIC = "clicks"
 ONE_HOUR, HALF_HOUR = 3_600_000, 1_800_000
 
-_PREFIX = "Event{user="
-_URL_SEP = ", url="
-_TS_SEP = ", timestamp="
-_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,3}\z"
+# User, URL and time of a click record; one trailing line feed is allowed.
+_CLICK = (r"(?s)^Event\{user=(.*?), url=(.*), timestamp="
+          r"([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,3})\}\n?\z")
 
 
 def decode_utf8(value: str | Column) -> Column:
@@ -35,10 +34,6 @@ def topic_values(spark: SparkSession, base: str) -> DataFrame:
     return msgs.select("topic_partition", "msg_offset", decode_utf8("msg_value").alias("value"))
 
 
-def _null_if_literal(c: Column) -> Column:
-    return F.when(c == F.lit("null"), F.lit(None)).otherwise(c)
-
-
 def parse_clicks(msgs: DataFrame) -> DataFrame:
     """Parse ``Event{user=U, url=L, timestamp=T}`` payloads into typed clicks.
 
@@ -49,34 +44,17 @@ def parse_clicks(msgs: DataFrame) -> DataFrame:
     null. Adds ``user_name, url, ts_ms`` (UTC milliseconds) and ``parsed``.
     """
     raw = F.col("msg_value").cast("string")
-    text = F.when(F.endswith(raw, F.lit("\n")), F.expr("substring(CAST(msg_value AS STRING), 1, "
-                                                       "length(CAST(msg_value AS STRING)) - 1)")
-                  ).otherwise(raw)
-    body = F.expr(f"substring(__text, {len(_PREFIX) + 1}, length(__text) - {len(_PREFIX) + 1})")
-    stamp = F.substring_index(F.col("__body"), _TS_SEP, -1)
-    head = F.expr(f"substring(__body, 1, length(__body) - length(__stamp) - {len(_TS_SEP)})")
-    user = F.substring_index(F.col("__head"), _URL_SEP, 1)
-    url = F.expr(f"substring(__head, length(__user) + {len(_URL_SEP) + 1})")
+    user, url, stamp = (F.regexp_extract(raw, _CLICK, i) for i in (1, 2, 3))
     # Read as UTC whatever the session time zone; impossible dates give null.
     seconds = F.unix_timestamp(F.try_to_timestamp(
-        F.concat(F.substring(F.col("__stamp"), 1, 19), F.lit(" UTC")),
-        F.lit("yyyy-MM-dd HH:mm:ss VV")))
-    fraction = F.rpad(F.substring_index(F.col("__stamp"), ".", -1), 3, "0").cast("bigint")
-    shaped = (F.col("msg_value").isNotNull() & F.is_valid_utf8(raw)
-              & F.startswith(F.col("__text"), F.lit(_PREFIX))
-              & F.endswith(F.col("__text"), F.lit("}"))
-              & (F.instr(F.col("__body"), _TS_SEP) > 0)
-              & (F.instr(F.col("__head"), _URL_SEP) > 0)
-              & F.col("__stamp").rlike(_TS_PATTERN))
-    return (msgs.withColumn("__text", text).withColumn("__body", body)
-            .withColumn("__stamp", stamp).withColumn("__head", head)
-            .withColumn("__user", user)
-            .withColumn("__secs", F.when(shaped, seconds))
-            .withColumn("parsed", F.coalesce(shaped & F.col("__secs").isNotNull(), F.lit(False)))
-            .withColumn("user_name", F.when(F.col("parsed"), _null_if_literal(F.col("__user"))))
-            .withColumn("url", F.when(F.col("parsed"), _null_if_literal(url)))
-            .withColumn("ts_ms", F.when(F.col("parsed"), F.col("__secs") * 1000 + fraction))
-            .drop("__text", "__body", "__stamp", "__head", "__user", "__secs"))
+        F.concat(F.substring("__stamp", 1, 19), F.lit(" UTC")), F.lit("yyyy-MM-dd HH:mm:ss VV")))
+    fraction = F.rpad(F.substring_index("__stamp", ".", -1), 3, "0").cast("bigint")
+    return (msgs.withColumn("__stamp", F.when(F.is_valid_utf8(raw), stamp))
+            .withColumn("ts_ms", F.when(F.col("__stamp") != "", seconds * 1000 + fraction))
+            .withColumn("parsed", F.col("ts_ms").isNotNull())
+            .withColumn("user_name", F.when(F.col("parsed"), F.nullif(user, F.lit("null"))))
+            .withColumn("url", F.when(F.col("parsed"), F.nullif(url, F.lit("null"))))
+            .drop("__stamp"))
 
 
 # Parsing in SQL: the greedy head runs to the last ", timestamp=" that a valid
