@@ -12,10 +12,6 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Default users and URLs of generated clicks.
-CLICK_USERS = ["Mary", "Alice", "Bob", "Cary"]
-CLICK_URLS = ["./home", "./cart", "./fav", "./prod?id=1", "./prod?id=2"]
-
 
 def _pick(values: Sequence[str], row_id: Column, seed: int) -> Column:
     options = F.array(*[F.lit(v) for v in values])
@@ -23,8 +19,8 @@ def _pick(values: Sequence[str], row_id: Column, seed: int) -> Column:
     return F.element_at(options, index.cast("int"))
 
 
-def generate_clicks(spark: SparkSession, rows: int, users: Sequence[str] = CLICK_USERS,
-                    urls: Sequence[str] = CLICK_URLS, seed: int = 42, partitions: int = 8,
+def generate_clicks(spark: SparkSession, rows: int, users: Sequence[str],
+                    urls: Sequence[str], seed: int = 42, partitions: int = 8,
                     start_ms: int = 0, step_ms: int = 1000) -> DataFrame:
     """``rows`` clicks ``seq, user, url, ts_ms``, one every ``step_ms`` from ``start_ms``."""
     ids = spark.range(0, rows, 1, partitions)
@@ -33,9 +29,8 @@ def generate_clicks(spark: SparkSession, rows: int, users: Sequence[str] = CLICK
                       (F.lit(start_ms) + F.col("id") * F.lit(step_ms)).alias("ts_ms"))
 
 
-def click_stream(spark: SparkSession, rows_per_second: int = 1,
-                 users: Sequence[str] = CLICK_USERS, urls: Sequence[str] = CLICK_URLS,
-                 seed: int = 42) -> DataFrame:
+def click_stream(spark: SparkSession, users: Sequence[str], urls: Sequence[str],
+                 rows_per_second: int = 1, seed: int = 42) -> DataFrame:
     """An endless stream of clicks at ``rows_per_second``, stamped with the current time."""
     ticks = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
     return ticks.select(F.col("value").alias("seq"),

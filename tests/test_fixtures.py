@@ -10,7 +10,7 @@ from clickflow.plans.page_windows import render_top_report
 from clickflow.plans.word_jobs import count_words, tokenize
 from conftest import rows
 
-WORDS = ["hello java", "hello spark", "hello go", "hello scala", "hello hadoop"]
+WORDS = ["red kite", "red barn", "old red", "red", "barn owl red"]
 
 
 def test_tokens_follow_single_space_split(spark):
@@ -25,7 +25,7 @@ def test_tokens_follow_single_space_split(spark):
 def test_word_count_of_five_lines(spark):
     lines = spark.createDataFrame([(i, w) for i, w in enumerate(WORDS)], "line_id long, line string")
     counts = dict(rows(count_words(tokenize(lines))))
-    assert counts == {"hello": 5, "java": 1, "spark": 1, "go": 1, "scala": 1, "hadoop": 1}
+    assert counts == {"red": 5, "kite": 1, "barn": 2, "old": 1, "owl": 1}
 
 
 def test_running_word_count_of_five_lines(spark):
@@ -33,7 +33,7 @@ def test_running_word_count_of_five_lines(spark):
     toks = tokenize(lines)
     out = scan.running(toks, ["word"], ["line_id", "pos"], [scan.count("n")])
     got = sorted((r.word, r.n) for r in out.collect())
-    assert [n for w, n in got if w == "hello"] == [1, 2, 3, 4, 5]
+    assert [n for w, n in got if w == "red"] == [1, 2, 3, 4, 5]
     assert len(got) == 10
 
 

@@ -11,13 +11,15 @@ from clickflow.streaming.io import landing_stream, read_lines
 from clickflow.plans.word_jobs import count_words, tokenize
 from conftest import multiset
 
+USERS, URLS = ["ida", "otto", "uma"], ["./start", "./help"]
+
 
 def test_generated_clicks_are_repeatable_and_in_domain(spark):
-    a = generate.generate_clicks(spark, 500, partitions=3)
-    b = generate.generate_clicks(spark, 500, partitions=7)
+    a = generate.generate_clicks(spark, 500, USERS, URLS, partitions=3)
+    b = generate.generate_clicks(spark, 500, USERS, URLS, partitions=7)
     assert sorted(a.collect()) == sorted(b.collect())
-    assert {r.user for r in a.collect()} == set(generate.CLICK_USERS)
-    assert {r.url for r in a.collect()} <= set(generate.CLICK_URLS)
+    assert {r.user for r in a.collect()} == set(USERS)
+    assert {r.url for r in a.collect()} <= set(URLS)
     small = generate.generate_clicks(spark, 50, ["ann", "lee"], ["./name", "./cart"], seed=7)
     assert {r.user for r in small.collect()} <= {"ann", "lee"}
 
@@ -130,7 +132,7 @@ def test_each_batch_reads_the_table_afresh(spark, tmp_path):
 
 def test_click_stream_emits_clicks_from_the_given_lists(spark, tmp_path):
     import time
-    stream = generate.click_stream(spark, rows_per_second=20)
+    stream = generate.click_stream(spark, USERS, URLS, rows_per_second=20)
     q = (stream.writeStream.format("memory").queryName("generated_clicks")
          .option("checkpointLocation", str(tmp_path / "ckpt"))
          .trigger(processingTime="1 second").start())
@@ -142,7 +144,7 @@ def test_click_stream_emits_clicks_from_the_given_lists(spark, tmp_path):
         q.stop()
     rows = spark.table("generated_clicks").collect()
     assert len(rows) >= 20
-    assert {r.user for r in rows} <= set(generate.CLICK_USERS)
-    assert {r.url for r in rows} <= set(generate.CLICK_URLS)
-    again = generate.generate_clicks(spark, 1).collect()[0]
+    assert {r.user for r in rows} <= set(USERS)
+    assert {r.url for r in rows} <= set(URLS)
+    again = generate.generate_clicks(spark, 1, USERS, URLS).collect()[0]
     assert (again.user, again.url) == next((r.user, r.url) for r in rows if r.seq == 0)
