@@ -104,7 +104,7 @@ def rolling_text_files(events: DataFrame, path: str, checkpoint: str,
 
 def read_rolled_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines written by ``rolling_text_files``, through the sink's commit log."""
-    return spark.read.schema(T.StructType([T.StructField("value", T.StringType()),
+    return spark.read.option("lineSep", "\n").schema(T.StructType([T.StructField("value", T.StringType()),
                                            T.StructField("bucket", T.StringType())])
                              ).text(path).select(F.col("value").alias("line"))
 

@@ -9,11 +9,14 @@ fresh folder under the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.text import event_text, tokens, url_count_text
 from clickflow.operators import scan
+from clickflow.plans.topic_jobs import decode_utf8
 from clickflow.session import use_rocksdb, work_path
 from clickflow.sources.tables import read_table
 from clickflow.streaming import dimension as dim
@@ -27,7 +30,7 @@ PAGE_VIEW_COLUMNS = ["ingest_seq", "view_id", "user_name", "url", "ts_ms", "rece
 REQUIRED = ["user_name", "url", "ts_ms"]
 
 
-def _landed(spark: SparkSession, base: str, table: str, max_files: int = 1,
+def _landed(spark: SparkSession, base: str, table: str, max_files: int | None = 1,
             file_glob: str | None = None) -> DataFrame:
     """The table ``<table>.parquet`` in ``base``, one file or a folder of part files, as
     a stream; with ``file_glob``, the files in ``base`` whose names match it."""
@@ -122,9 +125,10 @@ def stream_word_counts(spark: SparkSession, base: str, out: str | None = None,
 # ---------------------------------------------------------------- fan-out
 
 def page_view_fan_out(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """One page-view stream sent to three labelled outputs per batch: the raw
-    events, their text form, and the batch's views per URL. Returns
-    ``label, rows`` for what each output received."""
+    """The page-view stream sent to three labelled outputs per batch (the raw events,
+    their text form and views per URL), and the topic's messages as text to a fourth.
+    Returns ``label, rows``: what each output holds, views of a URL added up over
+    all batches."""
     out = out or work_path(spark, "fan_out")
     stream = _landed(spark, base, "page_views").select(*PAGE_VIEW_COLUMNS)
     outputs = {
@@ -132,13 +136,15 @@ def page_view_fan_out(spark: SparkSession, base: str, out: str | None = None) ->
         "text": lambda b: b.select(event_text("user_name", "url", "ts_ms").alias("line")),
         "url_views": lambda b: b.groupBy("url").agg(F.count(F.lit(1)).alias("views")),
     }
+    messages = _landed(spark, base, "topic_messages")
+    as_text = {"topic": lambda b: b.select("topic_partition", "msg_offset", decode_utf8("msg_value").alias("value"))}
     io.finish(io.fan_out(stream, outputs, f"{out}/outputs", f"{out}/_checkpoint"))
-    counts = [io.read_fan_out(spark, f"{out}/outputs", label)
-              .select(F.lit(label).alias("label")) for label in outputs]
-    merged = counts[0]
-    for c in counts[1:]:
-        merged = merged.unionByName(c)
-    return merged.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
+    io.finish(io.fan_out(messages, as_text, f"{out}/outputs", f"{out}/_checkpoint_topic"))
+    received = {label: io.read_fan_out(spark, f"{out}/outputs", label) for label in outputs | as_text}
+    received["url_views"] = received["url_views"].groupBy("url").agg(F.sum("views").alias("views"))
+    counts = [rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(label).alias("label"), "rows")
+              for label, rows in received.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # ---------------------------------------------------------------- keyed timers
@@ -176,9 +182,13 @@ def url_views_by_window_aggregate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_running_word_counts(spark: SparkSession, base: str, out: str | None = None,
-                               max_files_per_trigger: int = 1) -> DataFrame:
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """For every token of the landed lines, read as a stream that stops at the end
-    of the files, the word's count so far in (line_id, pos) order."""
+    of the files, the word's count so far in (line_id, pos) order.
+
+    All files landed by the start form one batch, so the order holds across files
+    whatever order they landed in. ``max_files_per_trigger`` splits them into
+    batches, for files that land in line order."""
     out = out or work_path(spark, "bounded_stream_word_count")
     lines = _landed(spark, base, "text_lines", max_files_per_trigger)
     toks = lines.select("line_id", F.posexplode(tokens("line")).alias("pos", "word"))

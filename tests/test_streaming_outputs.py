@@ -11,6 +11,7 @@ def test_fan_out_labels_receive_every_event(spark, sf001):
     assert got["events"] == views.count()
     assert got["text"] == views.count()
     assert got["url_views"] == views.select("url").distinct().count()
+    assert got["topic"] == spark.read.parquet(f"{sf001}/topic_messages.parquet").count()
 
 
 def test_each_poll_is_a_complete_snapshot(spark, sf001):

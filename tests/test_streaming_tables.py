@@ -28,6 +28,14 @@ def test_stream_word_totals_over_parts(spark, parts):
     assert multiset(got.toPandas()) == multiset(want.toPandas())
 
 
+def test_running_word_counts_follow_line_order_across_files(spark, tmp_path):
+    for first in (30, 20, 10, 0):
+        lines = spark.range(first, first + 10, 1, 1).select(F.col("id").alias("line_id"), F.lit("a b a").alias("line"))
+        lines.write.mode("append").parquet(str(tmp_path / "text_lines.parquet"))
+    got = jobs.stream_running_word_counts(spark, str(tmp_path)).where("word = 'a'").orderBy("line_id", "pos")
+    assert [r.n for r in got.collect()] == list(range(1, 81))
+
+
 def test_a_query_still_running_at_the_timeout_raises(spark, tmp_path):
     endless = spark.readStream.format("rate").load().writeStream.format("noop")
     query = endless.option("checkpointLocation", str(tmp_path / "c")).start()
