@@ -124,11 +124,13 @@ def test_counts_equal_the_tokenizer_library(spark, odd):
 @pytest.mark.parametrize("limit", [500_000, 3])
 def test_word_by_word_ids_equal_whole_texts(limit):
     with open(f"{TOKENIZERS}/byte_bpe_50k.json", encoding="utf-8") as f:
-        encoder = token_files.Encoder(f.read(), limit)
+        content = f.read()
+    encoder, plain = token_files.Encoder(content, limit), Tokenizer.from_str(content)
     draw = random.Random(4)
     texts = ["".join(draw.choices(["the", " ", " ", "cat's", "\n", "1234", "é", "\t", " ", "!?", "<|endoftext|>", "\0"],
                                   [9, 9, 9, 5, 2, 2, 2, .1, .1, 2, .1, .1], k=30)) for _ in range(600)] + [""]
-    assert encoder.encode(texts) == [encoder._ids(t).tobytes() for t in texts]
+    want = [np.array(plain.encode(t, add_special_tokens=False).ids, encoder.dtype).tobytes() for t in texts]
+    assert encoder.encode(texts) == want
 
 
 def test_token_table_round_trip(spark, odd, tmp_path):
