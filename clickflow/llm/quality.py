@@ -113,6 +113,22 @@ def _nearest(measured: DataFrame, share: float) -> DataFrame:
     return measured.groupBy("group").agg(F.percentile_approx("distance", share, 1000).alias("limit"))
 
 
+def _groups(passed: DataFrame) -> DataFrame:
+    """For each language and source, the ``group`` whose estimate judges its texts and
+    the groups that its texts may teach."""
+    name = lambda level, key: F.concat(F.lit(level), key)
+    cells = (passed.groupBy("cell", F.to_json(F.struct("lang")).alias("language")).agg(F.count("*").alias("n"))
+             .withColumn("small", F.col("n") < LEAST_ROWS))
+    languages = cells.groupBy("language").agg(
+        F.sum("n").alias("n_language"), F.sum(F.when(F.col("small"), F.col("n"))).alias("n_small"))
+    source, rest, language, every = (name("source ", F.col("cell")), name("small sources ", F.col("language")),
+                                     name("language ", F.col("language")), F.lit("all"))
+    return cells.join(languages, "language").select(
+        "cell", F.when(~F.col("small"), source).when(F.col("n_small") >= LEAST_ROWS, rest)
+        .when(F.col("n_language") >= LEAST_ROWS, language).otherwise(every).alias("group"),
+        F.array(F.when(F.col("small"), rest).otherwise(source), language, every).alias("teaches"))
+
+
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                     source_col: str = "source") -> DataFrame:
     """One row per input row: its id, STATISTICS, ``base_failed``, ``distance`` and ``kept``.
@@ -120,8 +136,9 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``base_failed``: fewer than 20 words, or over 30% of them in repeated runs. Such
     texts, null and empty ones among them, go without a distance and teach nothing.
     A language's sources with fewer than LEAST_ROWS texts are judged together; where
-    that isn't enough either, texts have no distance and are kept. Null languages and
-    sources are values of their own, and repeated rows count each."""
+    that isn't enough either, by the estimate of the whole language, and in a language
+    with fewer than LEAST_ROWS texts by that of all documents. Null languages and sources
+    are values of their own, and repeated rows count each."""
     kinds = [docs.schema[c].dataType.simpleString() for c in (id_col, lang_col, source_col)]
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -137,14 +154,14 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .withColumn("base_failed", failed)
             .withColumn("cell", F.to_json(F.struct("lang", "source"))).checkpoint())
 
-    sizes = (rows.where(~F.col("base_failed")).groupBy("cell", "lang").agg(F.count("*").alias("n"))
-             .select("cell", F.when(F.col("n") >= LEAST_ROWS, F.col("cell"))
-                     .otherwise(F.to_json(F.struct("lang"))).alias("group")))
-    points = (rows.where(~F.col("base_failed")).join(sizes, "cell")
+    cells = _groups(rows.where(~F.col("base_failed"))).checkpoint()
+    used = cells.select("group").distinct()
+    taught = cells.select("cell", F.explode("teaches").alias("group")).join(used, "group", "left_semi")
+    points = (rows.where(~F.col("base_failed")).join(taught, "cell")
               .select("group", F.array(*_axes()).alias("x")).checkpoint())
     # Start from each axis's median and the spread around it.
-    middle = points.groupBy("group").agg(F.count("*").alias("n"), F.array(*[
-        F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(AXES)]).alias("mean")).where(F.col("n") >= LEAST_ROWS)
+    middle = points.groupBy("group").agg(F.array(*[
+        F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(AXES)]).alias("mean"))
     unit = F.array(*[F.lit(float(i == j)) for i in range(AXES) for j in range(AXES)])
     estimates = middle.select("group", "mean", unit.alias("inverse")).checkpoint()
     for _ in range(STEPS):
@@ -155,8 +172,8 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     scale = _nearest(_distances(points, estimates), 0.5).select(
         "group", (MEDIAN / F.greatest("limit", F.lit(MEDIAN))).alias("scale"))
     estimates = estimates.join(scale, "group").checkpoint()
-    grouped = rows.join(sizes, "cell", "left").withColumn("x", F.array(*_axes()))
+    grouped = rows.join(cells.select("cell", "group"), "cell", "left").withColumn("x", F.array(*_axes()))
     distance = F.when(~F.col("base_failed"), _distance() * F.col("scale"))
     return (grouped.join(estimates, "group", "left")
             .select(F.col("id").alias(id_col), "lang", "source", *STATISTICS, "base_failed", distance.alias("distance"))
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= LIMIT, F.lit(True))))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= LIMIT)))

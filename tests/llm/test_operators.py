@@ -260,6 +260,16 @@ def test_outlying_texts_are_rejected(spark, odd):
     assert quality.judge_documents(odd.limit(0)).count() == 0
 
 
+def test_texts_of_small_groups_are_judged_too(spark):
+    """A small source beside a large one, and a small language; the junk is made up."""
+    texts = invented(13, 170)
+    junk = [" ".join(f"{word}#$%" for word in text.split()) for text in invented(14, 2)]
+    langs, sources = ["en"] * 150 + ["de"] * 20 + ["en", "de"], ["a"] * 130 + ["b"] * 42
+    found = quality.judge_documents(table(spark, texts + junk, lang=langs, source=sources)).orderBy("doc_id").collect()
+    assert all(r.distance is not None for r in found)
+    assert [r.kept for r in found] == [True] * 170 + [False] * 2
+
+
 def test_toxic_words_and_misspellings_are_found(spark, odd):
     clean = invented(10, 400, 40)
     bad = [f"{t[:90]} {random.Random(i).choice(['stupidly', 'stupid', 'stupids', 'horrible'])} {t[90:]}" for i, t in enumerate(invented(11, 400, 40))]
