@@ -178,8 +178,9 @@ class LanguageModel:
 
     def keep_known(self, docs: DataFrame, text_col: str = "text", least: float = 0.5) -> DataFrame:
         """The rows of ``docs``, unchanged, whose language is known with a probability
-        of at least ``least``."""
-        classify = self.classifier()
+        of at least ``least``. A model that has learnt no language can't tell texts
+        apart and keeps all that have a letter."""
+        classify = self.classifier() if self.languages else lambda text: ("", 1.0) if has_letter(text) else (UNKNOWN, 0.0)
         column = docs.columns.index(text_col)
 
         def keep(batch: pa.RecordBatch) -> pa.RecordBatch:

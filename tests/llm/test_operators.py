@@ -251,6 +251,12 @@ def test_languages_are_told_apart(spark, odd):
     assert language_id.LanguageModel(odd.limit(0)).predict(odd).where("lang_pred <> 'und'").count() == 0
 
 
+def test_texts_stay_where_no_language_can_be_learnt(spark, odd):
+    unnamed = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept = language_id.LanguageModel(unnamed).keep_known(unnamed)
+    assert multiset(kept.toPandas()) == multiset(unnamed.where("text is not null and doc_id is null or doc_id in (1, 4, 5, 6, 8)").toPandas())
+
+
 def test_outlying_texts_are_rejected(spark, odd):
     texts = invented(8, 200, 60) + [" ".join(w + "###" for w in t.split()) for t in invented(9, 5, 60)]
     found = quality.judge_documents(table(spark, texts, lang=["en"] * 205, source=["a"] * 205)).orderBy("doc_id").collect()
