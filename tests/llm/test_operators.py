@@ -90,6 +90,17 @@ def test_added_kinds_need_their_checksum_or_context(spark):
     assert [[s.kind for s in r.findings] for r in found] == [["iban"], [], ["national_id"], []]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    """Published sample numbers, with made-up words after them."""
+    ibans = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947", "GB82WEST12345698765432"]
+    after = [" 100 EUR", " PAID", " BE68 5390 0754 7034", ""]
+    texts = [f"IBAN {iban}{more}" for iban in ibans for more in after]
+    found = personal_data.find_personal_data(table(spark, texts)).orderBy("doc_id").collect()
+    for text, row in zip(texts, found, strict=True):
+        assert [text[s.start:s.end] for s in row.findings if s.kind == "iban"] == [i for i in re.split(
+            "(" + "|".join(ibans) + ")", text) if i in ibans], text
+
+
 # ------------------------------------------------------------ benchmark passages
 
 def test_passages_with_changed_words_are_found_and_others_left(spark):
