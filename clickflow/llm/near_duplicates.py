@@ -10,6 +10,9 @@ linked texts form components.
 
 from __future__ import annotations
 
+import functools
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,22 +22,34 @@ from clickflow.llm.components import components
 from clickflow.llm.signatures import Shingles, Signer
 from clickflow.llm.words import by_batch, worker_tool
 
-# Sets at a similarity of 0.85 miss each other in all buckets once in a million.
-BANDS, ROWS = 36, 7
+ROWS = 7
+# How often sets that are just similar enough may miss each other in all buckets.
+MISSES = 1e-6
 BROADCAST_IDS = 1_000_000
 
 
-def _tools() -> tuple[Shingles, Signer]:
-    return worker_tool("shingles", lambda: (Shingles(), Signer(BANDS, ROWS)))
+def bands_for(percent: int) -> int:
+    """How many buckets a set needs for MISSES at this similarity."""
+    missed = 1 - (percent / 100) ** ROWS
+    return math.ceil(math.log(MISSES) / math.log(missed)) if missed > 0 else 1
+
+
+def _shingles() -> Shingles:
+    return worker_tool("shingles", Shingles)
+
+
+@functools.cache
+def _signer(bands: int) -> Signer:
+    return Signer(bands, ROWS)
 
 
 def _long_array(values: np.ndarray, sizes: list[int]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(values.view(np.int64)))
 
 
-def _sign(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _sign(batch: pa.RecordBatch, bands: int) -> pa.RecordBatch:
     """Id, set size, two sums that identify the set, and its buckets."""
-    shingles, signer = _tools()
+    shingles, signer = _shingles(), _signer(bands)
     sets = [shingles(text) for text in batch.column(1).to_pylist()]
     buckets = iter(signer([s for s in sets if len(s)]))
     rows = [next(buckets) if len(s) else np.zeros(0, np.int64) for s in sets]
@@ -47,7 +62,7 @@ def _sign(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _full_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-    sets = [_tools()[0](text) for text in batch.column(1).to_pylist()]
+    sets = [_shingles()(text) for text in batch.column(1).to_pylist()]
     return pa.RecordBatch.from_arrays(
         [batch.column(0), _long_array(np.concatenate(sets), list(map(len, sets)))], ["id", "shingles"])
 
@@ -121,8 +136,9 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc
     stands alone and is kept, without a component."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
     kind = docs.schema[id_col].dataType.simpleString()
-    signed = by_batch(texts, _sign, f"id {kind}, text_key long, n_shingles long, key1 long, key2 long, "
-                                    "buckets array<long>").checkpoint()
+    sign = functools.partial(_sign, bands=bands_for(percent))
+    signed = by_batch(texts, sign, f"id {kind}, text_key long, n_shingles long, key1 long, key2 long, "
+                                   "buckets array<long>").checkpoint()
     # Equal sets are one class, compared once, however many copies it has.
     classes = (signed.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
                .groupBy("n_shingles", "key1", "key2").agg(F.min("id").alias("class"), F.first("buckets").alias("buckets")))

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from clickflow.llm import (decontamination, language_id, language_model, mixing, near_duplicates, personal_data,
-                           quality, token_counts, token_files, toxicity)
+                           quality, signatures, token_counts, token_files, toxicity)
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 ODD = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType()),
@@ -205,6 +205,15 @@ def test_groups_equal_all_pairs(spark, odd):
     assert left.columns == odd.columns and left.where("doc_id = 1").count() == 1
 
 
+def test_sets_just_similar_enough_share_a_bucket():
+    signer, draw = signatures.Signer(near_duplicates.bands_for(80), near_duplicates.ROWS), np.random.default_rng(15)
+    for _ in range(16):
+        # Of 20 shingles, both sets hold 16 and each 2 more.
+        values = draw.integers(1 << 63, size=(500, 20), dtype=np.uint64) * np.uint64(2)
+        first, second = (signer([np.sort(v) for v in side]) for side in (values[:, 2:], values[:, :-2]))
+        assert (first == second).any(axis=1).all()
+
+
 def test_links_between_groups_of_one_template_are_found(spark):
     draw, template = random.Random(8), invented(9, 1, 300)[0].split()
     texts = []
