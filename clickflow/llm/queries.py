@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import (decontamination, language_id, language_model, mixing, near_duplicates, personal_data,
-                           quality, token_counts, token_files, toxicity)
+from clickflow.llm import (conversation_trie, decontamination, language_id, language_model, mixing, near_duplicates,
+                           packing, personal_data, quality, token_counts, token_files, toxicity, whitening)
 from clickflow.session import work_path
 
 
@@ -97,3 +97,28 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.ToxicityModel(docs.select("doc_id", "text").join(labels, "doc_id"))
     return (model.score(docs).withColumn("held_out", _in_fold(3, 1))
             .select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix trie of conversations that each start like the first of their five."""
+    return conversation_trie.prefix_trie(
+        _table(spark, folder, "conversations"), base=lambda c: c - c % 5,
+        head=lambda c: F.crc32(c.cast("string")) % 9, longest_head=8)
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents as pieces of training sequences of 2048 tokens."""
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer, end_id=0, length=2048)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All usable embeddings on the eight strongest components, one row per component."""
+    vectors = _table(spark, folder, "embeddings")
+    model = whitening.Whitening(vectors, components=8)
+    explained = F.array(*[F.lit(float(v / model.trace)) for v in model.values]).cast("array<double>")
+    return (model.apply(vectors).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"),
+                    "deviation", "whitened", explained[F.col("place")].alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))

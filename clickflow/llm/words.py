@@ -44,11 +44,15 @@ def worker_tool(key, make: Callable):
     return _TOOL["tool"]
 
 
+LONGEST_WORD = 64
+
+
 class Memo(dict):
     """Remembers what ``function`` gives for a word, for up to ``limit`` words.
 
-    Frequent words come early and stay; once full, rare words are worked out anew,
-    so memory is bounded whatever the vocabulary."""
+    Frequent words come early and stay; once full, rare words are worked out anew. So are
+    words of more than LONGEST_WORD characters or bytes: where nothing divides a text, a
+    word is a whole paragraph. Memory is bounded whatever the texts."""
 
     def __init__(self, function: Callable, limit: int = 200_000):
         super().__init__()
@@ -56,7 +60,7 @@ class Memo(dict):
 
     def __missing__(self, word):
         value = self.function(word)
-        if len(self) < self.limit:
+        if len(self) < self.limit and len(word) <= LONGEST_WORD:
             self[word] = value
         return value
 
