@@ -15,9 +15,10 @@ range of one key.
 
 from __future__ import annotations
 
-from typing import Any, Callable, Sequence
+from typing import Any, Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,3 +92,34 @@ def running_reduce(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
                   .unionByName(seeds.where(F.col("__v").isNotNull())
                                .withColumn("__carry", F.lit(True)), allowMissingColumns=True))
     return seeded.groupBy(*keys, "__b").applyInPandas(replay, out_schema)
+
+
+def fold_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+                  fn: Callable[[tuple, tuple], tuple]) -> DataFrame:
+    """For every row, its key's rows so far folded one by one with any function.
+
+    ``fn(folded, next)`` takes and returns a tuple of ``values``; it need be neither
+    associative nor commutative. A key's first row is its first folded value, without a
+    call. The folded values take the place of ``values``. Null keys are one key.
+
+    Such a fold has no parts that could be worked out apart, so a key's rows pass through
+    one task, in order and as a stream: the task keeps the folded value and one batch,
+    however many rows the key has. ``running_reduce`` splits busy keys, for associative functions."""
+    keys, order, values = list(keys), list(order), list(values)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, folded = None, None
+        for batch in batches:
+            names = batch.schema.names
+            of = lambda columns: zip(*(batch.column(names.index(c)).to_pylist() for c in columns))
+            found = []
+            for key, item in zip(of(keys), of(values)):
+                folded = fn(folded, item) if key == current else item
+                current = key
+                found.append(folded)
+            columns = {n: batch.column(i) for i, n in enumerate(names)}
+            for i, name in enumerate(values):
+                columns[name] = pa.array([f[i] for f in found], batch.schema.field(name).type)
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(fold, df.schema)

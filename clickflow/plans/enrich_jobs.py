@@ -8,10 +8,10 @@ sex and age 0; a matched null stays null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.operators import enrich, scan
+from clickflow.operators import enrich, scan, sequence
 from clickflow.sources.tables import read_table
 
 GRACE_MS = 5_000
@@ -223,3 +223,69 @@ SELECT coalesce(u.user_id, l.user_id) AS user_id, u.user_name,
        CASE WHEN l.user_id IS NULL THEN u.user_age ELSE l.r.a END AS user_age
 FROM user_profiles u FULL OUTER JOIN l ON u.user_id = l.user_id
 """
+
+
+def profile_history(spark: SparkSession, base: str, bucket_rows: int = scan.DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """The sex and age each user had at any time: one row per version, which holds from
+    ``valid_from`` up to but not including ``valid_to`` (null for the last).
+
+    Of the changes of one user and millisecond, the one with the greatest ``change_id`` is
+    the version. Users who change often are split over ranges of time."""
+    changes = _changes(spark, base).where(F.col("user_id").isNotNull())
+    versions = changes.groupBy("user_id", F.col("changed_ms").alias("valid_from")).agg(
+        F.max_by(F.struct(*DIM_VALUES), "change_id").alias("values")).withColumn("backwards", -F.col("valid_from"))
+    # Read backwards, the version before is the next one.
+    ended = sequence.with_previous(versions, ["user_id"], ["backwards"], ["valid_from"], "next", bucket_rows)
+    return ended.select("user_id", "valid_from", F.col("next.valid_from").alias("valid_to"),
+                        *[F.col("values")[c].alias(c) for c in DIM_VALUES])
+
+
+PROFILE_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT ON (user_id, changed_ms) * FROM profile_changes WHERE user_id IS NOT NULL
+           ORDER BY user_id, changed_ms, change_id DESC)
+SELECT user_id, changed_ms AS valid_from,
+       lead(changed_ms) OVER (PARTITION BY user_id ORDER BY changed_ms) AS valid_to, user_sex, user_age FROM v
+"""
+
+
+def user_table_changes(spark: SparkSession, base: str) -> DataFrame:
+    """The users added, changed and deleted between each read of the polled user table and
+    the one before it.
+
+    A user's rows are put in order of the reads, one row per read at most; a user missing
+    from the next read was deleted, one missing from the read before was added."""
+    polls = read_table(spark, base, "user_polls", "read_id", "polled_at", "user_id", "user_name", "user_sex", "user_age")
+    # One row per read of the table.
+    in_time = Window.orderBy("polled_at")
+    times = polls.select("polled_at").distinct().select(
+        "polled_at", F.lag("polled_at").over(in_time).alias("read_before"), F.lead("polled_at").over(in_time).alias("read_after"))
+    fields = F.struct("user_name", "user_sex", F.coalesce("user_age", F.lit(0)).alias("user_age"))
+    rows = (polls.groupBy("user_id", "polled_at").agg(F.max_by(fields, "read_id").alias("user"))
+            .join(enrich.broadcast_if_bounded(times, times.count()), "polled_at"))
+    by_read = Window.partitionBy("user_id").orderBy("polled_at")
+    rows = rows.select("*", F.lag(F.struct("polled_at", "user")).over(by_read).alias("before"),
+                       F.lead("polled_at").over(by_read).alias("seen_next"))
+    known_before = F.coalesce(F.col("before.polled_at") == F.col("read_before"), F.lit(False))
+    here = F.when(F.col("read_before").isNull(), None).when(~known_before, "added").when(
+        ~F.col("before.user").eqNullSafe(F.col("user")), "changed")
+    gone = F.col("read_after").isNotNull() & ~F.coalesce(F.col("seen_next") == F.col("read_after"), F.lit(False))
+    nobody = F.lit(None).cast(rows.schema["user"].dataType)
+    events = F.array(F.struct("polled_at", here.alias("change"), "user"),
+                     F.struct(F.col("read_after").alias("polled_at"), F.when(gone, "deleted").alias("change"), nobody.alias("user")))
+    return (rows.select("user_id", F.explode(events).alias("e")).where(F.col("e.change").isNotNull())
+            .select("e.polled_at", "user_id", "e.change", "e.user.user_name", "e.user.user_sex", "e.user.user_age"))
+
+
+USER_TABLE_CHANGES_SQL = """
+WITH u AS (SELECT DISTINCT ON (polled_at, user_id) polled_at, user_id, user_name, user_sex, coalesce(user_age, 0) AS user_age
+           FROM user_polls ORDER BY polled_at, user_id, read_id DESC),
+     t AS (SELECT polled_at, lag(polled_at) OVER (ORDER BY polled_at) AS earlier FROM (SELECT DISTINCT polled_at FROM u)),
+     b AS (SELECT t.polled_at, user_id, user_name, user_sex, user_age FROM u JOIN t ON u.polled_at = t.earlier),
+     a AS (SELECT u.* FROM u JOIN t USING (polled_at) WHERE earlier IS NOT NULL)
+SELECT coalesce(a.polled_at, b.polled_at) AS polled_at, coalesce(a.user_id, b.user_id) AS user_id,
+       CASE WHEN b.user_id IS NULL THEN 'added' WHEN a.user_id IS NULL THEN 'deleted' ELSE 'changed' END AS change,
+       a.user_name, a.user_sex, a.user_age
+FROM a FULL JOIN b ON a.polled_at = b.polled_at AND a.user_id = b.user_id
+WHERE a.user_id IS NULL OR b.user_id IS NULL
+   OR (a.user_name, a.user_sex, a.user_age) IS DISTINCT FROM (b.user_name, b.user_sex, b.user_age)
+"""

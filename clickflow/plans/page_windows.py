@@ -149,17 +149,22 @@ def dropped_late_pairs(spark: SparkSession, base: str) -> DataFrame:
                     "watermark_ms"))
 
 
-_PAIRS_SQL = """
+def _pairs_sql(slide: int) -> str:
+    """Every (view, window) pair of windows twice as long as ``slide``, with the greatest earlier time."""
+    return f"""
 WITH m AS (
   SELECT *, max(ts_ms) OVER (ORDER BY ingest_seq
                              RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark_ms
   FROM page_views WHERE ts_ms IS NOT NULL
 ), p AS (
-  SELECT *, (ts_ms - (ts_ms % 5000 + 5000) % 5000) - i * 5000 AS window_start
+  SELECT *, (ts_ms - (ts_ms % {slide} + {slide}) % {slide}) - i * {slide} AS window_start
   FROM m, range(0, 2) AS r(i)
 )
 """
 
+
+_PAIRS_SQL = _pairs_sql(FIVE_SECONDS)
+
 DROPPED_LATE_PAIRS_SQL = _PAIRS_SQL + """
 SELECT ingest_seq, view_id, url, ts_ms, window_start, window_start + 10000 AS window_end,
        watermark_ms
@@ -177,10 +182,11 @@ def on_time_top_urls(spark: SparkSession, base: str) -> DataFrame:
                     "url", "view_count"))
 
 
-ON_TIME_TOP_URLS_SQL = _PAIRS_SQL + f"""
+def _on_time_top_sql(slide: int) -> str:
+    return _pairs_sql(slide) + f"""
 , c AS (
-  SELECT window_start, window_start + 10000 AS window_end, url, count(*) AS view_count
-  FROM p WHERE watermark_ms IS NULL OR window_start + 10000 > watermark_ms GROUP BY ALL
+  SELECT window_start, window_start + {2 * slide} AS window_end, url, count(*) AS view_count
+  FROM p WHERE watermark_ms IS NULL OR window_start + {2 * slide} > watermark_ms GROUP BY ALL
 )
 SELECT window_start, window_end,
        CAST(row_number() OVER (PARTITION BY window_start
@@ -190,6 +196,9 @@ FROM c QUALIFY rank <= {TOP_N}
 """
 
 
+ON_TIME_TOP_URLS_SQL = _on_time_top_sql(FIVE_SECONDS)
+
+
 def _report_sql(top_sql: str) -> str:
     """The printed reports of a top-N query, in SQL."""
     rule = "repeat('=', 38) || chr(10)"
@@ -224,6 +233,8 @@ def top_url_reports(spark: SparkSession, base: str) -> DataFrame:
 
 
 TOP_URL_REPORTS_SQL = _report_sql(ON_TIME_TOP_URLS_SQL)
+# The same for hour-long windows sliding by 30 minutes.
+ON_TIME_HOURLY_REPORTS_SQL = _report_sql(_on_time_top_sql(HALF_HOUR))
 
 
 # ---------------------------------------------------------------- approximate

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from clickflow.functions.text import tokens
 from clickflow.operators import heavy_hitters as hh
 from clickflow.operators import scan
+from clickflow.plans.topic_jobs import decode_utf8
+from clickflow.session import work_path
 from clickflow.sources.tables import read_table
 
 
@@ -114,3 +116,54 @@ def frequent_words(spark: SparkSession, base: str) -> DataFrame:
     """
     toks = line_tokens(spark, base).select("word")
     return hh.heavy_hitters(toks, "word", min_share=0.001, max_error=0.0001)
+
+
+# ---------------------------------------------------------------- whole files
+
+def file_lines(files: DataFrame, content: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The lines of text files held as bytes: the ``keep`` columns and ``line``.
+
+    Bytes are read as UTF-8, each maximal ill-formed part as one U+FFFD. Lines end at a line
+    feed; one carriage return before it, or before the end of the file, is dropped. Nothing
+    follows the last line feed, so an empty file has no lines."""
+    parts = F.split(decode_utf8(content), "\n", -1)
+    lines = files.select(*keep, F.posexplode(F.when(F.element_at(parts, -1) == "", F.slice(parts, F.lit(1), F.size(parts) - 1))
+                                             .otherwise(parts)).alias("line_index", "line"))
+    return lines.select(*keep, F.when(F.endswith("line", F.lit("\r")), F.expr("left(line, length(line) - 1)"))
+                        .otherwise(F.col("line")).alias("line"))
+
+
+def landed_file_words(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Occurrences of each word over all landed text files, written to a result table at
+    ``out`` (by default a new folder among the session's work files) and read from it."""
+    out = out or work_path(spark, "file_word_counts")
+    lines = file_lines(read_table(spark, base, "landed_files", "content"), "content")
+    count_words(lines.select(F.explode(tokens("line")).alias("word"))).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def file_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """Each word of each landed text file with its occurrences ``n`` and ``score``: n times
+    the log of how many files there are for each file that has the word.
+
+    Where a file landed twice, the later line counts."""
+    landed = read_table(spark, base, "text_lines", "file_name", "line_no", "line_id", "line")
+    lines = landed.groupBy("file_name", "line_no").agg(F.max_by("line", "line_id").alias("line"))
+    words = lines.select("file_name", F.explode(tokens("line")).alias("word")).groupBy("file_name", "word").agg(
+        F.count(F.lit(1)).alias("n"))
+    files = landed.select("file_name").distinct().agg(F.count(F.lit(1)).alias("files"))
+    having = words.groupBy("word").agg(F.count(F.lit(1)).alias("having"))
+    # A word that all files have is a hot key here; adaptive execution splits it.
+    return words.join(having, "word").join(F.broadcast(files)).select(
+        "file_name", "word", "n", (F.col("n") * F.log(F.col("files") / F.col("having"))).alias("score"))
+
+
+FILE_KEYWORDS_SQL = """
+WITH l AS (SELECT DISTINCT ON (file_name, line_no) file_name, line FROM text_lines ORDER BY file_name, line_no, line_id DESC),
+     w AS (SELECT file_name, unnest(CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []
+                                         ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM l),
+     c AS (SELECT file_name, word, count(*) AS n FROM w GROUP BY ALL),
+     d AS (SELECT word, count(*) AS having_word FROM c GROUP BY word)
+SELECT file_name, word, n, n * ln((SELECT count(DISTINCT file_name) FROM text_lines) / having_word) AS score
+FROM c JOIN d USING (word)
+"""

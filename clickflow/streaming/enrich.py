@@ -164,16 +164,20 @@ def enrich_stream(facts: DataFrame, changes: DataFrame, grace_ms: int = 5000,
     """Every fact once, enriched as of its event time or ``grace_ms`` later.
 
     Output: ``visit_id, user_id, user_name, user_sex, user_age, deferred, matched``.
+    Facts without a ``user_id`` get the defaults at once, outside the keyed state.
     Requires the RocksDB state store provider.
     """
     spark = facts.sparkSession
     ship_package(spark)
     ship_by_value(__name__)
     use_rocksdb(spark, required=True)
-    rows = tagged_union(facts, changes)
+    lookup = DeferredLookup(grace_ms)
+    nobody = facts.where(F.col("user_id").isNull()).select(
+        "visit_id", "user_id", "user_name", F.lit(lookup.default_sex).alias("user_sex"),
+        F.lit(lookup.default_age).alias("user_age"), F.lit(True).alias("deferred"), F.lit(False).alias("matched"))
+    rows = tagged_union(facts.where(F.col("user_id").isNotNull()), changes)
     timed = rows.withColumn("event_time", F.timestamp_millis("t")).withWatermark("event_time", delay)
-    return timed.groupBy("user_id").transformWithStateInPandas(
-        DeferredLookup(grace_ms), OUTPUT, "Append", "EventTime")
+    return timed.groupBy("user_id").transformWithStateInPandas(lookup, OUTPUT, "Append", "EventTime").unionByName(nobody)
 
 
 def only_deferred(enriched: DataFrame) -> DataFrame:

@@ -34,14 +34,18 @@ def landing_stream(spark: SparkSession, folder: str, table: str,
 
 
 def finish(query: StreamingQuery, timeout_s: int = 3600) -> None:
-    """Wait until a query has read everything available. A query that fails, or that
-    is still running after ``timeout_s``, raises, so no partial output is taken for
-    the whole."""
+    """Wait until a query has read everything available. A query that fails, that is
+    still running after ``timeout_s``, or that dropped rows because its watermark had
+    passed them, raises, so no partial output is taken for the whole."""
     if not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"streaming query still running after {timeout_s} s; its output is partial")
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
+    dropped = sum(state["numRowsDroppedByWatermark"] for progress in query.recentProgress
+                  for state in progress["stateOperators"])
+    if dropped:
+        raise RuntimeError(f"streaming query dropped {dropped} rows that came after their window had closed")
 
 
 def text_line_stream(spark: SparkSession, folder: str,

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.text import event_text, tokens, url_count_text
 from clickflow.operators import scan
@@ -20,7 +21,7 @@ from clickflow.plans.topic_jobs import decode_utf8
 from clickflow.session import use_rocksdb, work_path
 from clickflow.sources.tables import read_table
 from clickflow.streaming import dimension as dim
-from clickflow.streaming import io, keyed
+from clickflow.streaming import closing, io, keyed
 from clickflow.streaming import windows as sw
 from clickflow.streaming.running import global_running_stage, running_in_batches
 from clickflow.streaming.versioned import VersionedBuckets, latest_values_stream
@@ -30,10 +31,13 @@ PAGE_VIEW_COLUMNS = ["ingest_seq", "view_id", "user_name", "url", "ts_ms", "rece
 REQUIRED = ["user_name", "url", "ts_ms"]
 
 
-def _landed(spark: SparkSession, base: str, table: str, max_files: int | None = 1,
+def _landed(spark: SparkSession, base: str, table: str, max_files: int | None = None,
             file_glob: str | None = None) -> DataFrame:
     """The table ``<table>.parquet`` in ``base``, one file or a folder of part files, as
-    a stream; with ``file_glob``, the files in ``base`` whose names match it."""
+    a stream; with ``file_glob``, the files in ``base`` whose names match it.
+
+    All files there at the start form one batch unless ``max_files`` limits it: a table's
+    rows may be dealt out to its files in any order."""
     if file_glob:
         return io.landing_stream(spark, base, table, max_files, file_glob=file_glob)
     return io.landing_stream(spark, f"{base}/{table}.parquet", table, max_files)
@@ -62,7 +66,7 @@ def ingest_page_views(spark: SparkSession, base: str, out: str | None = None,
     overwrite mode, so a retried batch neither loses nor repeats rows.
     """
     out = out or work_path(spark, "page_view_ingest")
-    stream = _landed(spark, base, "page_views", 1, file_glob).select(*PAGE_VIEW_COLUMNS)
+    stream = _landed(spark, base, "page_views", None, file_glob).select(*PAGE_VIEW_COLUMNS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         good, bad = split_bad_rows(batch)
@@ -87,7 +91,7 @@ def page_views_to_rolling_files(spark: SparkSession, base: str, out: str | None
                                 file_glob: str | None = None) -> DataFrame:
     """Write every page view as one text line to rolling files, then read them back."""
     out = out or work_path(spark, "events_to_rolling_files")
-    stream = _landed(spark, base, "page_views", 1, file_glob).select("user_name", "url", "ts_ms")
+    stream = _landed(spark, base, "page_views", None, file_glob).select("user_name", "url", "ts_ms")
     io.finish(io.rolling_text_files(stream, f"{out}/files", f"{out}/_checkpoint",
                                   trigger={"availableNow": True}))
     return io.read_rolled_lines(spark, f"{out}/files")
@@ -151,22 +155,56 @@ def page_view_fan_out(spark: SparkSession, base: str, out: str | None = None) ->
 
 def keyed_top_url_reports(spark: SparkSession, base: str, out: str | None = None,
                           size_ms: int = 3_600_000, slide_ms: int = 1_800_000) -> DataFrame:
-    """Top-two URL reports per hour-long window sliding by 30 minutes, from keyed state.
-
-    Page views are counted per window and URL as a stream (zero allowed
-    disorder); the closed counts are keyed by window end, buffered in list state
-    and, when the watermark passes the window end, sorted, reported and cleared.
-    Windows still open when the input ends are not reported. The per-key logic
-    runs in Python once per window end, so long windows keep the key count low.
+    """Top-two URL reports per hour-long window sliding by 30 minutes, from keyed state,
+    counting every page view.
+
+    The counts are keyed by window end, buffered in list state and, when the
+    watermark passes the window end, sorted, reported and cleared. All files landed
+    by the start form one batch, so their order does not matter; the end of the
+    input closes the last windows. The per-key logic runs in Python once per window
+    end, so long windows keep the key count low.
     """
     out = out or work_path(spark, "keyed_process")
-    views = _landed(spark, base, "page_views")
-    counts = sw.windowed_counts(views, "ts_ms", "url", size_ms, slide_ms, 0)
-    io.finish(io.append_to_table(keyed.top_n_reports(counts, 2), f"{out}/reports",
-                               f"{out}/_checkpoint"))
+
+    def start(end: DataFrame) -> StreamingQuery:
+        views = _landed(spark, base, "page_views").unionByName(end, allowMissingColumns=True)
+        counts = sw.windowed_counts(views, "ts_ms", "url", size_ms, slide_ms, 0)
+        return io.append_to_table(keyed.top_n_reports(counts, 2), f"{out}/reports", f"{out}/_checkpoint")
+
+    closing.run_to_end(spark, out, closing.EVENT_SCHEMA, closing.LAST_EVENT, start)
+    return spark.read.parquet(f"{out}/reports")
+
+
+def on_time_url_reports(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None,
+                        size_ms: int = 3_600_000, slide_ms: int = 1_800_000) -> DataFrame:
+    """The printed report of the two most viewed URLs of every hour-long window sliding by
+    30 minutes, with zero allowed disorder: a view counts in the windows that no earlier
+    view, by ``ingest_seq``, had closed.
+
+    Counts wait in state keyed by window end. A timer at the end reports them once and
+    clears them; the end of the input closes the last windows. Late views are kept in
+    ``late``. ``max_files`` splits the input into batches, for files that land in order.
+    """
+    out = out or work_path(spark, "url_reports")
+    views = _landed(spark, base, "page_views", max_files).select("ingest_seq", "url", "ts_ms")
+    counts = closing.window_counts_on_time(views, "ingest_seq", "ts_ms", "url", size_ms, slide_ms, out)
+    closing.run_to_end(spark, out, closing.COUNT_SCHEMA, closing.LAST_COUNT, lambda end: io.append_to_table(
+        keyed.top_n_reports(counts(end), 2), f"{out}/reports", f"{out}/_checkpoint_reports"))
     return spark.read.parquet(f"{out}/reports")
 
 
+def stream_late_pairs(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None,
+                      size_ms: int = 10_000, slide_ms: int = 5_000) -> DataFrame:
+    """The (page view, window) pairs that come after their 10-second window has closed, set
+    aside from a stream with zero allowed disorder. The pairs that are in time go to the
+    main output, ``on_time``. ``max_files`` is as in ``on_time_url_reports``."""
+    out = out or work_path(spark, "late_pairs")
+    views = _landed(spark, base, "page_views", max_files).select("ingest_seq", "view_id", "url", "ts_ms")
+    as_is = lambda pairs: pairs.select(*views.columns, "window_start", "window_end", "watermark_ms")
+    io.finish(closing.split_late(views, "ingest_seq", "ts_ms", size_ms, slide_ms, out, as_is, as_is))
+    return closing.read_split(spark, out, "late")
+
+
 def _url_view_record(url, start, end, values):
     return [url.alias("url"), values[0].alias("view_count"), start.alias("window_start"),
             end.alias("window_end"),
@@ -243,23 +281,23 @@ def poll_user_table(spark: SparkSession, base: str, out: str | None = None,
 # ---------------------------------------------------------------- windowed top-N
 
 def stream_sliding_top_urls(spark: SparkSession, base: str, out: str | None = None,
-                            size_ms: int = 10_000, slide_ms: int = 5_000) -> DataFrame:
+                            max_files: int | None = None, size_ms: int = 10_000, slide_ms: int = 5_000) -> DataFrame:
     """Top two URLs per sliding event-time window, as a stream with zero allowed disorder.
 
-    Two queries share the page-view stream: one prints the raw events to a second
-    labelled output (``events``); the other counts per window and URL, drops rows
-    for windows its watermark already closed, and ranks and reports each window
-    once when it closes (``top``, ``report``). Windows still open when the input
-    ends are not emitted.
+    One query prints the raw events to a labelled output (``events``). Another counts per
+    window and URL the views that are in time, and ranks and reports each window once when
+    it closes (``top``, ``report``); the end of the input closes the last ones. Late views
+    are kept in ``late``. ``max_files`` is as in ``on_time_url_reports``.
     """
     out = out or work_path(spark, "sliding_top_urls_stream")
-    views = _landed(spark, base, "page_views")
+    views = _landed(spark, base, "page_views", max_files)
     raw = io.append_to_table(views.select(*PAGE_VIEW_COLUMNS), f"{out}/events",
                              f"{out}/_checkpoint_events")
-    counts = sw.windowed_counts(views, "ts_ms", "url", size_ms, slide_ms, 0).drop("end_time")
-    ranked = sw.rank_batches(counts, "url", 2, out, f"{out}/_checkpoint_top")
+    counts = closing.window_counts_on_time(views.select("ingest_seq", "url", "ts_ms"), "ingest_seq", "ts_ms", "url",
+                                           size_ms, slide_ms, out)
     io.finish(raw)
-    io.finish(ranked)
+    closing.run_to_end(spark, out, closing.COUNT_SCHEMA, closing.LAST_COUNT, lambda end: sw.rank_batches(
+        counts(end).drop("end_time"), "url", 2, out, f"{out}/_checkpoint_top"))
     return spark.read.parquet(f"{out}/top").select("window_start", "window_end", "rank", "url",
                                                    "view_count")
 
@@ -269,18 +307,21 @@ def stream_topic_top_urls(spark: SparkSession, base: str, out: str | None = None
 
     Records that do not parse go to ``quarantine`` with partition, offset, raw
     bytes and a reason; parsed clicks are counted per window, and each window is
-    ranked once when the watermark closes it.
+    ranked once when the watermark closes it, the last ones at the end of the
+    input. All messages there at the start form one batch, in any order.
     """
     from clickflow.plans.topic_jobs import split_parsed
 
     out = out or work_path(spark, "topic_top_urls_stream")
-    msgs = _landed(spark, base, "topic_messages")
-    clicks, bad = split_parsed(msgs)
-    quarantine = io.append_to_table(bad, f"{out}/quarantine", f"{out}/_checkpoint_quarantine")
-    counts = sw.windowed_counts(clicks, "ts_ms", "url", 3_600_000, 1_800_000, 0).drop("end_time")
-    ranked = sw.rank_batches(counts, "url", 2, out, f"{out}/_checkpoint_top")
-    io.finish(quarantine)
-    io.finish(ranked)
+    clicks, bad = split_parsed(_landed(spark, base, "topic_messages"))
+    io.finish(io.append_to_table(bad, f"{out}/quarantine", f"{out}/_checkpoint_quarantine"))
+
+    def start(end: DataFrame) -> StreamingQuery:
+        counts = sw.windowed_counts(clicks.unionByName(end, allowMissingColumns=True), "ts_ms", "url",
+                                    3_600_000, 1_800_000, 0).drop("end_time")
+        return sw.rank_batches(counts, "url", 2, out, f"{out}/_checkpoint_top")
+
+    closing.run_to_end(spark, out, closing.EVENT_SCHEMA, closing.LAST_EVENT, start)
     return spark.read.parquet(f"{out}/top").select("window_start", "window_end", "rank", "url",
                                                    "view_count")
 
@@ -303,11 +344,16 @@ def arrival_window_counts(lines: DataFrame, arrival: str = "received_at",
 def stream_arrival_window_word_counts(spark: SparkSession, base: str,
                                       out: str | None = None) -> DataFrame:
     """Word counts per 5-second arrival window over the landed lines read as a
-    stream; windows still open when the input ends are not emitted."""
+    stream, each window emitted once when it ends, the last ones at the end of the
+    input. All files landed by the start form one batch, so their order does not matter."""
     out = out or work_path(spark, "processing_time_word_count")
-    lines = _landed(spark, base, "text_lines")
-    io.finish(io.append_to_table(arrival_window_counts(lines), f"{out}/counts",
-                               f"{out}/_checkpoint"))
+
+    def start(end: DataFrame) -> StreamingQuery:
+        lines = _landed(spark, base, "text_lines").select("received_at", "line").unionByName(
+            end.select(F.timestamp_millis("ts_ms").alias("received_at"), F.lit("").alias("line")))
+        return io.append_to_table(arrival_window_counts(lines), f"{out}/counts", f"{out}/_checkpoint")
+
+    closing.run_to_end(spark, out, closing.EVENT_SCHEMA, closing.LAST_EVENT, start)
     return spark.read.parquet(f"{out}/counts")
 
 
@@ -336,7 +382,7 @@ def stream_url_view_counts(spark: SparkSession, base: str, out: str | None = Non
     batch, to a second labelled output (``events``).
     """
     out = out or work_path(spark, "per_url_state_count_stream")
-    views = _landed(spark, base, "page_views", 1, file_glob)
+    views = _landed(spark, base, "page_views", None, file_glob)
     raw = io.append_to_table(views.select(*PAGE_VIEW_COLUMNS), f"{out}/events",
                              f"{out}/_checkpoint_events")
     counts = running_in_batches(views.select("ingest_seq", "url"), ["url"], ["ingest_seq"],
@@ -346,6 +392,20 @@ def stream_url_view_counts(spark: SparkSession, base: str, out: str | None = Non
     return spark.read.parquet(f"{out}/counts/rows").select("ingest_seq", "url", "n")
 
 
+def stream_user_click_counts(spark: SparkSession, base: str, out: str | None = None,
+                             file_glob: str | None = None) -> DataFrame:
+    """For every page view read as a stream, its user's clicks so far and first event.
+
+    One row per view. Count and first event carry over from batch to batch and across
+    restarts; views are taken in ``ingest_seq`` order within a batch."""
+    out = out or work_path(spark, "user_click_counts_stream")
+    views = _landed(spark, base, "page_views", None, file_glob).select("ingest_seq", "user_name", "url", "ts_ms")
+    io.finish(running_in_batches(views, ["user_name"], ["ingest_seq"], [
+        scan.count("n"), scan.first("url", "first_url"), scan.first("ts_ms", "first_ts_ms")],
+        f"{out}/clicks", f"{out}/_checkpoint"))
+    return spark.read.parquet(f"{out}/clicks/rows").select("ingest_seq", "user_name", "n", "first_url", "first_ts_ms")
+
+
 # ---------------------------------------------------------------- latest totals
 
 def stream_totals(spark: SparkSession, base: str, key: str, out: str | None = None,
@@ -357,7 +417,7 @@ def stream_totals(spark: SparkSession, base: str, key: str, out: str | None = No
     whose final state is returned.
     """
     out = out or work_path(spark, f"{key}_totals_stream")
-    views = _landed(spark, base, "page_views", 1, file_glob)
+    views = _landed(spark, base, "page_views", None, file_glob)
     totals = views.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     store = VersionedBuckets(spark, f"{out}/totals", [key])
     io.finish(latest_values_stream(totals, store, f"{out}/_checkpoint"))
@@ -376,6 +436,22 @@ def stream_url_view_totals(spark: SparkSession, base: str, out: str | None = Non
     return stream_totals(spark, base, "url", out, file_glob)
 
 
+def stream_latest_profiles(spark: SparkSession, base: str, out: str | None = None,
+                           file_glob: str | None = None) -> DataFrame:
+    """The latest sex and age per user, kept current while changes stream in.
+
+    Spark's state holds each user's change with the greatest ``change_id``; the users that
+    a batch changed are merged into the result table, whose final state is returned."""
+    out = out or work_path(spark, "latest_profiles_stream")
+    values = ["user_sex", "user_age", "changed_ms", "change_id"]
+    latest = _landed(spark, base, "profile_changes", None, file_glob).groupBy("user_id").agg(
+        F.max_by(F.struct(*values), "change_id").alias("latest")).select(
+        "user_id", *[F.col("latest")[c].alias(c) for c in values])
+    store = VersionedBuckets(spark, f"{out}/profiles", ["user_id"])
+    io.finish(latest_values_stream(latest, store, f"{out}/_checkpoint"))
+    return store.read(store.state(2**62)).select("user_id", *values)
+
+
 # ---------------------------------------------------------------- running state streams
 
 PAIR_AGGS = [scan.total("pair_value", "running_sum"), scan.maximum("pair_value", "running_max"),
@@ -390,7 +466,7 @@ def stream_pair_running(spark: SparkSession, base: str, out: str | None = None,
     minimum, first tag, and the pairs holding the smallest and largest value so
     far; per-key state carries across micro-batches and restarts."""
     out = out or work_path(spark, "keyed_pairs_stream")
-    pairs = _landed(spark, base, "key_values", 1, file_glob)
+    pairs = _landed(spark, base, "key_values", None, file_glob)
     io.finish(running_in_batches(pairs, ["pair_key"], ["pair_id"], PAIR_AGGS, f"{out}/running",
                                f"{out}/_checkpoint"))
     rows = spark.read.parquet(f"{out}/running/rows")
@@ -431,7 +507,7 @@ def stream_top_user_counts(spark: SparkSession, base: str, out: str | None = Non
     stored per batch version, so a retried batch gets the same carry.
     """
     out = out or work_path(spark, "top_user_counts_stream")
-    views = _landed(spark, base, "page_views", 1, file_glob).select("ingest_seq", "user_name")
+    views = _landed(spark, base, "page_views", None, file_glob).select("ingest_seq", "user_name")
     overall = global_running_stage(
         f"{out}/overall", ["ingest_seq", "user_count"],
         [scan.maximum("user_count", "max_count"), scan.first("user_name", "first_user"),
@@ -467,3 +543,67 @@ def stream_visits_with_user_table(spark: SparkSession, base: str, out: str | Non
                                         f"{out}/_checkpoint", interval=None))
     return spark.read.parquet(f"{out}/enriched").select(
         "visit_id", "user_id", "user_name", *DIM_VALUES)
+
+
+# ---------------------------------------------------------------- enrichment in event time
+
+def stream_enriched_visits(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every visit once, with its user's sex and age as known at its time or, failing that,
+    5 seconds later, from the change feed read as a stream beside the visits.
+
+    All files landed by the start form one batch, so no change is read too late for its
+    visits; the end of the input answers the last visits."""
+    from clickflow.streaming.enrich import enrich_stream
+
+    out = out or work_path(spark, "enriched_visits_stream")
+
+    def start(end: DataFrame) -> StreamingQuery:
+        visits, changes = _landed(spark, base, "visits"), _landed(spark, base, "profile_changes")
+        return io.append_to_table(enrich_stream(visits, changes.unionByName(end, allowMissingColumns=True)),
+                                  f"{out}/visits", f"{out}/_checkpoint")
+
+    closing.run_to_end(spark, out, "user_id string, changed_ms long, change_id long", ("~end", closing.END_MS, 0), start)
+    return spark.read.parquet(f"{out}/visits").select(
+        "visit_id", "user_id", "user_name", "user_sex", "user_age", "deferred")
+
+
+def stream_deferred_visits(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The visits of ``stream_enriched_visits`` whose user was not known at their time."""
+    from clickflow.streaming.enrich import only_deferred
+
+    out = out or work_path(spark, "deferred_visits_stream")
+    stream_enriched_visits(spark, base, out)
+    return only_deferred(spark.read.parquet(f"{out}/visits"))
+
+
+# ---------------------------------------------------------------- corrections
+
+def late_view_corrections(spark: SparkSession, base: str, out: str | None = None, max_files: int | None = None,
+                          size_ms: int = 3_600_000, slide_ms: int = 1_800_000) -> DataFrame:
+    """Views per hour-long window and URL as published when the window closed, and as
+    corrected by the views that came late; only what changed is returned.
+
+    The stream writes timely counts to ``on_time`` and late ones to ``late``. Their sum
+    replaces the published table in ``corrected``. ``max_files`` splits the input into
+    batches, for files that land in order."""
+    out = out or work_path(spark, "late_view_corrections")
+    views = _landed(spark, base, "page_views", max_files).select("ingest_seq", "url", "ts_ms")
+    keys = ["window_start", "window_end", "url"]
+    count = lambda pairs: pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    io.finish(closing.split_late(views, "ingest_seq", "ts_ms", size_ms, slide_ms, out, count, count))
+    timely, late = (closing.read_split(spark, out, label) for label in ("on_time", "late"))
+    none = F.lit(0).cast("long")
+    both = timely.withColumn("late", none).unionByName(late.select(*keys, none.alias("n"), F.col("n").alias("late")))
+    (both.groupBy(*keys).agg(F.sum("n").alias("published_count"), (F.sum("n") + F.sum("late")).alias("corrected_count"))
+     .write.mode("overwrite").parquet(f"{out}/corrected"))
+    return spark.read.parquet(f"{out}/corrected").where(F.col("corrected_count") > F.col("published_count"))
+
+
+LATE_VIEW_CORRECTIONS_SQL = """
+WITH m AS (SELECT url, ts_ms, max(ts_ms) OVER (ORDER BY ingest_seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+           FROM page_views WHERE ts_ms IS NOT NULL),
+     p AS (SELECT *, ts_ms - (ts_ms % 1800000 + 1800000) % 1800000 - i * 1800000 AS window_start FROM m, range(0, 2) AS r(i))
+SELECT window_start, window_start + 3600000 AS window_end, url,
+       count(*) FILTER (WHERE seen IS NULL OR seen < window_start + 3600000) AS published_count, count(*) AS corrected_count
+FROM p GROUP BY ALL HAVING corrected_count > published_count
+"""

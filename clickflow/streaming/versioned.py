@@ -99,7 +99,8 @@ def latest_values_stream(aggregated: DataFrame, store: VersionedBuckets, checkpo
     """
     use_rocksdb(aggregated.sparkSession)
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(store, batch, batch_id + 1)
+        # Dealt out anew, as Spark can't reuse a stored batch that is still in the order of its sort.
+        merge_latest(store, batch.repartition(*store.keys), batch_id + 1)
 
     return (aggregated.writeStream.outputMode("update").foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint)

@@ -10,7 +10,7 @@ import pytest
 from clickflow.session import build_session, ensure_checkpoint_dir
 
 TABLES = ["page_views", "text_lines", "user_profiles", "profile_changes", "visits",
-          "key_values", "int_feed", "topic_messages"]
+          "key_values", "int_feed", "topic_messages", "user_polls", "landed_files"]
 
 
 def data_dir(scale: str) -> str:

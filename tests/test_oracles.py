@@ -7,7 +7,9 @@ from clickflow.plans import event_jobs as evj
 from clickflow.plans import page_windows as pw
 from clickflow.plans import running_jobs as rj
 from clickflow.plans import topic_jobs as tj
+from clickflow.plans import visitor_jobs as vj
 from clickflow.plans import word_jobs as wj
+from clickflow.streaming import jobs as sj
 from conftest import multiset
 
 CASES = [
@@ -50,6 +52,18 @@ CASES = [
     (evj.event_time_with_lifecycle, evj.EVENT_TIME_WITH_LIFECYCLE_SQL),
     (evj.even_odd_layout, evj.EVEN_ODD_LAYOUT_SQL),
     (evj.views_per_page_kind, evj.VIEWS_PER_PAGE_KIND_SQL),
+    (vj.cleaned_page_views, vj.CLEANED_PAGE_VIEWS_SQL),
+    (vj.user_sessions, vj.USER_SESSIONS_SQL),
+    (vj.page_transitions, vj.PAGE_TRANSITIONS_SQL),
+    (vj.hourly_visitors, vj.HOURLY_VISITORS_SQL),
+    (vj.url_audience, vj.URL_AUDIENCE_SQL),
+    (vj.folded_user_clicks, vj.FOLDED_USER_CLICKS_SQL),
+    (ej.profile_history, ej.PROFILE_HISTORY_SQL),
+    (ej.user_table_changes, ej.USER_TABLE_CHANGES_SQL),
+    (sj.stream_user_click_counts, rj.USER_CLICK_COUNTS_SQL),
+    (sj.stream_latest_profiles, ej.LATEST_PROFILES_SQL),
+    (sj.on_time_url_reports, pw.ON_TIME_HOURLY_REPORTS_SQL),
+    (sj.late_view_corrections, sj.LATE_VIEW_CORRECTIONS_SQL),
 ]
 
 
@@ -70,6 +84,8 @@ SPLIT_CASES = [
     (wj.running_word_counts, wj.RUNNING_WORD_COUNTS_SQL, 2000),
     (ej.enriched_visits, ej.ENRICHED_VISITS_SQL, 250),
     (ej.deferred_visits, ej.DEFERRED_VISITS_SQL, 300),
+    (ej.profile_history, ej.PROFILE_HISTORY_SQL, 200),
+    (vj.page_transitions, vj.PAGE_TRANSITIONS_SQL, 900),
 ]
 
 

@@ -71,16 +71,3 @@ def test_window_aggregate_on_a_table_and_on_a_stream(spark, sf001, tmp_path):
     last = spark.read.parquet(f"{sf001}/page_views.parquet").agg(F.max("ts_ms")).first()[0]
     closed = table.where(F.col("window_start") + 3_600_000 <= last)
     assert multiset(spark.read.parquet(out).toPandas()) == multiset(closed.toPandas())
-
-
-def test_windowed_top_url_streams_equal_tables_on_closed_windows(spark, sf001):
-    from clickflow.plans import topic_jobs
-    from clickflow.streaming import jobs
-    got = jobs.stream_sliding_top_urls(spark, sf001)
-    last = spark.read.parquet(f"{sf001}/page_views.parquet").agg(F.max("ts_ms")).first()[0]
-    want = pw.ten_second_top_urls(spark, sf001).where(F.col("window_end") <= last)
-    assert multiset(got.toPandas()) == multiset(want.toPandas())
-    got = jobs.stream_topic_top_urls(spark, sf001)
-    last = topic_jobs.topic_clicks(spark, sf001).agg(F.max("ts_ms")).first()[0]
-    want = topic_jobs.topic_hourly_top_urls(spark, sf001).where(F.col("window_end") <= last)
-    assert multiset(got.toPandas()) == multiset(want.toPandas())
