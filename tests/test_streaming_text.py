@@ -32,8 +32,7 @@ def test_text_file_stream_word_counts_equal_table(spark, sf001, tmp_path):
     assert multiset(spark.read.parquet(out).toPandas()) == multiset(want.toPandas())
 
 
-def test_arrival_windows_stream_equals_table_on_closed_windows(spark, sf001):
+def test_arrival_windows_stream_equals_table(spark, sf001):
     got = jobs.stream_arrival_window_word_counts(spark, sf001)
-    last = spark.read.parquet(f"{sf001}/text_lines.parquet").agg(F.max("received_at")).first()[0]
-    want = word_jobs.arrival_window_word_counts(spark, sf001).where(F.col("window_end") <= F.lit(last))
+    want = word_jobs.arrival_window_word_counts(spark, sf001)
     assert multiset(got.toPandas()) == multiset(want.toPandas())
