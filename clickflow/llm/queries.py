@@ -94,7 +94,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from two thirds of the labelled ones."""
     docs = _table(spark, folder, "documents")
     labels = _table(spark, folder, "labels").where(~_in_fold(3, 1)).select("doc_id", "toxic")
-    model = toxicity.ToxicityModel(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.ToxicityModel(toxicity.draw_labelled(docs, labels))
     return (model.score(docs).withColumn("held_out", _in_fold(3, 1))
             .select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
 

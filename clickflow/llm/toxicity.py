@@ -119,6 +119,19 @@ def train(texts: list[list[bytes]], labels: np.ndarray, steps: int = 60, seed: i
     return np.append(vectors @ (softmax[:, 1] - softmax[:, 0]), constant[1] - constant[0])
 
 
+def draw_labelled(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  label_col: str = "toxic") -> DataFrame:
+    """Labelled texts enough to train on, without moving the others.
+
+    Twice TRAIN_PER_LABEL ids are drawn for each label from ``labels`` alone, those whose
+    hashes are lowest; only their texts are fetched, as too long ones are dropped later."""
+    spark, draw = docs.sparkSession, F.xxhash64(F.col(id_col))
+    drawn = [row for label in (0, 1) for row in labels.where(F.col(label_col) == label).select(id_col, label_col)
+             .orderBy(draw, id_col).limit(2 * TRAIN_PER_LABEL).collect()]
+    chosen = spark.createDataFrame(drawn, labels.select(id_col, label_col).schema)
+    return docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
+
+
 class ToxicityModel:
     """Learns the 0/1 column ``label_col`` of ``labelled`` from its texts.
 

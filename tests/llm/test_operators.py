@@ -306,3 +306,16 @@ def test_toxic_words_and_misspellings_are_found(spark, odd):
     assert sum(found[:40]) <= 4 and sum(found[40:]) >= 36
     assert rows(model.score(odd.where("doc_id in (2, 3)")).agg(F.max("score"))) == [(0.0,)]
     assert toxicity.ToxicityModel(odd.limit(0).withColumn("toxic", F.lit(1))).score(odd).count() == odd.count()
+
+
+def test_drawing_labelled_texts_trains_on_the_same_ones(spark, monkeypatch):
+    """As many texts of each label, with the lowest hashes, as from the whole joined table."""
+    monkeypatch.setattr(toxicity, "TRAIN_PER_LABEL", 10)
+    docs = table(spark, invented(4, 200))
+    labels = spark.createDataFrame([(i, i % 3 == 0, "x") for i in range(0, 400, 2)] + [(None, None, "x")],
+                                   "doc_id long, toxic boolean, text string").withColumn("toxic", F.col("toxic").cast("int"))
+    draw = toxicity.draw_labelled(docs, labels)
+    lowest = lambda df: [df.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(7).select("doc_id").collect()
+                         for label in (0, 1)]
+    assert draw.count() < 40
+    assert lowest(draw) == lowest(docs.join(labels.drop("text"), "doc_id"))
