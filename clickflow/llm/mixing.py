@@ -14,6 +14,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.operators.enrich import broadcast_if_bounded
+
+MAX_BROADCAST_SOURCES = 100_000
 WORD = r"[^\x20\x09-\x0D]++"
 
 
@@ -77,6 +80,7 @@ def mixing_plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
     plan = (targets.withColumn("ratio", ratio).withColumn("certain", F.floor("ratio"))
             .withColumn("chance", F.col("ratio") - F.col("certain"))
             .withColumn("missing", F.col("target") - F.col("certain") * F.col("source_size")))
+    plan = broadcast_if_bounded(plan, plan.count(), MAX_BROADCAST_SOURCES)
     bins = max(1, math.isqrt(sized.count()))
     ranked = (sized.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
               .select("p.source", "size", "missing", _rank(F.col("draw"), F.col("chance")).alias("rank"))
@@ -124,7 +128,9 @@ class Mix:
             word_count(F.col(text_col)).alias("size"), self._draw(docs).alias("draw")).checkpoint()
         sources = self.sized.groupBy("source").agg(F.sum("size").alias("source_size"))
         weighed = weigh(sources) if weigh else repeating_weights(sources, weights)
-        self.plan = mixing_plan(self.sized, source_targets(weighed, share, max_repeats)).checkpoint()
+        plan = mixing_plan(self.sized, source_targets(weighed, share, max_repeats)).checkpoint()
+        # One row per source, sent to every task as long as sources are few enough.
+        self.plan = broadcast_if_bounded(plan, plan.count(), MAX_BROADCAST_SOURCES)
 
     def _draw(self, docs: DataFrame) -> Column:
         return _draw(docs[self.id_col], F.xxhash64(docs[self.text_col]), self.seed)
