@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickflow.llm.words import Memo, worker_tool
+from clickflow.operators.enrich import broadcast_if_bounded
 from clickflow.session import ship_package
 
 BLOCK_BYTES = 1 << 18
@@ -105,10 +106,14 @@ def _encoder(tokenizer: str) -> Encoder:
 
 
 def _train_dictionary(docs: DataFrame, encoder: Encoder, id_col: str, text_col: str) -> bytes:
-    """A dictionary from the SAMPLE_DOCS texts of up to SAMPLE_CHARS characters whose
-    ids hash lowest; empty where the sample is too small to learn from."""
-    short = docs.where(F.length(text_col) <= SAMPLE_CHARS)
-    texts = [r[0] for r in short.orderBy(F.xxhash64(F.col(id_col))).select(text_col).limit(SAMPLE_DOCS).collect()]
+    """A dictionary from SAMPLE_DOCS texts of up to SAMPLE_CHARS characters whose ids hash
+    lowest; empty where the sample is too small to learn from.
+
+    The hashes alone are put in order; only texts below the last one chosen are fetched."""
+    draw = F.xxhash64(F.col(id_col))
+    chosen = [r[0] for r in docs.select(draw.alias("draw")).orderBy("draw").limit(2 * SAMPLE_DOCS).collect()]
+    sample = docs.where((draw <= max(chosen, default=0)) & (F.length(text_col) <= SAMPLE_CHARS))
+    texts = [r[0] for r in sample.select(text_col).limit(SAMPLE_DOCS).collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, encoder.encode(texts)).as_bytes()
     except zstandard.ZstdError:
@@ -203,5 +208,5 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
                     [batch.column("ids")[row].values, pa.array(starts), pa.array(sizes), pa.array(tokens)],
                     [id_col, "start", "n_tokens", "tokens"])
 
-    return blocks.join(shards, "shard").mapInArrow(
+    return blocks.join(broadcast_if_bounded(shards, shards.count()), "shard").mapInArrow(
         decode, f"`{id_col}` {kind}, start long, n_tokens long, tokens binary")
