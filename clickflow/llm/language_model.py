@@ -11,18 +11,20 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.lattice import Lattice
-from clickflow.llm.words import by_batch, lower_words
+from clickflow.llm.words import LONGEST_WORD, by_batch, lower_words, worker_tool
 
 END = "\n"  # no word holds white space
-FREQUENT_WORDS = 50_000
+FREQUENT_WORDS = 200_000
 PRIOR_PIECES = 100.0
+REMEMBERED_WORDS = 300_000
 
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -48,8 +50,12 @@ class SubwordModel:
         total, distinct, texts = self.counts.agg(
             F.sum("n"), F.count("*"), F.max(F.when(F.col("word") == END, F.col("n")))).first()
         self.tokens, self.distinct, self.texts = total or 0, distinct, texts or 0
-        # At most FREQUENT_WORDS words can each hold more than that share of all tokens.
-        often = self.counts.where(F.col("n") > self.tokens / FREQUENT_WORDS)
+        # Every task knows the FREQUENT_WORDS most frequent words, fewer where the last ones tie. The
+        # least count comes from how many words have each count, which is a small table.
+        sizes = self.counts.groupBy("n").agg(F.count("*").alias("words"))
+        more = F.sum("words").over(Window.orderBy(F.col("n").desc()))
+        least = sizes.select("n", more.alias("words")).where(F.col("words") <= FREQUENT_WORDS).agg(F.min("n")).first()[0]
+        often = self.counts.where((F.col("n") >= (least or 0)) & F.lit(least is not None))
         self.frequent = {row.word.encode(): row.n for row in often.collect()}
         pieces = sorted(vocabulary, key=vocabulary.get, reverse=True)
         ranks = 1 / np.arange(2, len(pieces) + 2)
@@ -87,13 +93,24 @@ class SubwordModel:
         # The subwords' share of all probability is that of new words among the tokens.
         new = self.distinct + 1
 
+        run = uuid4().hex
+
+        def chances(words: list[bytes]) -> dict[bytes, float]:
+            """Log10 probabilities of words under the subwords; those of short words are kept for later batches."""
+            known = worker_tool(("chances", run), dict)
+            new_words = [word for word in words if word not in known]
+            logs = lattice.log_probabilities([word.decode() for word in new_words]) / math.log(10)
+            found = dict(zip(new_words, logs.tolist(), strict=True))
+            found_before = {word: known[word] for word in words if word in known}
+            if len(known) < REMEMBERED_WORDS:
+                known.update((word, log) for word, log in found.items() if len(word) <= LONGEST_WORD)
+            return found | found_before
+
         def split(batch: pa.RecordBatch) -> pa.RecordBatch:
             """A row for each text, with what its frequent words add, and one for each
             of its other words."""
             bags = [Counter(lower_words(text)) for text in batch.column(2).to_pylist()]
-            words = list(set().union(*bags))
-            logs = lattice.log_probabilities([word.decode() for word in words]) / math.log(10)
-            chance = dict(zip(words, logs.tolist(), strict=True))
+            chance = chances(list(set().union(*bags)))
             numbers = batch.column(0).to_pylist()
             own, rare = [], []
             for number, bag in zip(numbers, bags, strict=True):
