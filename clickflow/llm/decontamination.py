@@ -4,11 +4,14 @@ Spaced seeds: a mask such as 1101011 picks some of the words in a window and
 ignores the others, so a changed word at an ignored place does not hide a match.
 Masked windows of benchmark items and documents are hashed and joined; around
 each hit the two word sequences are laid side by side, and the stretch with the
-best score (matches minus mismatches) decides.
+best score (matches minus mismatches) decides. Items too short for a mask are looked
+up by the hash of all their words.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +19,19 @@ MASKS = ("1101011", "110010011")
 MIN_SCORE = 10
 REACH = 64
 BROADCAST_SEEDS = 1_000_000
+# Shorter items are everyday phrases, which prove nothing.
+LEAST_WORDS = 3
+
+# Scripts written without spaces: Thai and Lao, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+LETTER = r"[\p{L}\p{N}]"
+BETWEEN_WORDS = rf"[^\p{{L}}\p{{N}}]++|(?<={UNSPACED})(?={LETTER})|(?={UNSPACED})(?<={LETTER})"
 
 
 def _words(text: Column) -> Column:
-    """Lower-case runs of letters and digits, as an array."""
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"^[^\p{L}\p{N}]++", "")
-    return F.split(plain, r"[^\p{L}\p{N}]++")
+    """Lower-case runs of letters and digits, as an array. In scripts written without
+    spaces every letter is a word."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), BETWEEN_WORDS), "")
 
 
 def _seed(words: Column, at: Column, mask: Column, masks: tuple[str, ...]) -> Column:
@@ -59,6 +69,23 @@ def _stretch_score(words: Column, at: Column, passage: Column, passage_at: Colum
     return F.aggregate(F.sequence(first, last), zero, step, lambda acc: acc["best"])
 
 
+def _hits(texts: DataFrame, items: DataFrame, masks: tuple[str, ...], min_score: int) -> DataFrame:
+    """``id``, ``text_key``, ``item``, ``at`` and ``score`` of places where a text and
+    an item agree under one of the masks, and well enough around it."""
+    seeds = _seeds(items, masks).select("seed", "item_key", F.col("at").alias("item_at"))
+    passages = items.select("item_key", "item", F.col("words").alias("passage"))
+    if seeds.count() <= BROADCAST_SEEDS:
+        seeds, passages = F.broadcast(seeds), F.broadcast(passages)
+    hits = _seeds(texts, masks).join(seeds, "seed").join(passages, "item_key")
+    # A hit that goes on from one a word earlier adds nothing: the first is scored.
+    before = lambda words, at: _seed(F.col(words), F.col(at) - 1, F.col("mask"), masks)
+    first = (F.col("at") == 0) | (F.col("item_at") == 0) | (before("words", "at") != before("passage", "item_at"))
+    score = _stretch_score(F.col("words"), F.col("at"), F.col("passage"), F.col("item_at"))
+    return (hits.where(first)
+            .select("id", "text_key", "item", "at", F.size("passage").alias("length"), score.alias("score"))
+            .where(F.col("score") >= F.least(F.lit(min_score), F.col("length"))).drop("length"))
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text",
                   masks: tuple[str, ...] = MASKS, min_score: int = MIN_SCORE) -> DataFrame:
@@ -67,29 +94,22 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     ``first_word``, where the first hit begins, counted in words from 0.
 
     A passage counts from ``min_score`` matching words more than changed ones (an
-    item of fewer words must match whole). Null and empty texts, and items shorter
-    than the shortest mask, match nothing. Repeated rows give one row together.
+    item of fewer words must match whole). Null and empty texts, and items of fewer
+    than LEAST_WORDS words, match nothing. Repeated rows give one row together.
 
     The hashed benchmark is broadcast while its rows are at most BROADCAST_SEEDS,
-    each a few numbers; a larger one is joined by shuffling on the hash."""
-    items = (benchmark.select(F.col(item_col).alias("item"), _words(F.col(item_text_col)).alias("words"))
-             .withColumn("item_key", F.xxhash64("item", "words")).dropDuplicates(["item_key"]))
+    each a few numbers; a larger one is joined by shuffling on the hash. Texts are read
+    once more for each length of items shorter than the shortest mask, if there are any."""
     if len({mask.count("1") for mask in masks}) != 1:
         raise ValueError("masks must pick equally many words")
-    seeds = _seeds(items, masks).select("seed", "item_key", F.col("at").alias("item_at"))
-    passages = items.select("item_key", "item", F.col("words").alias("passage"))
-    if seeds.count() <= BROADCAST_SEEDS:
-        seeds, passages = F.broadcast(seeds), F.broadcast(passages)
+    items = (benchmark.select(F.col(item_col).alias("item"), _words(F.col(item_text_col)).alias("words"))
+             .withColumn("item_key", F.xxhash64("item", "words")).dropDuplicates(["item_key"]))
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_key"),
                         _words(F.col(text_col)).alias("words"))
-    hits = _seeds(texts, masks).join(seeds, "seed").join(passages, "item_key")
-    # A hit that goes on from one a word earlier adds nothing: the first is scored.
-    before = lambda words, at: _seed(F.col(words), F.col(at) - 1, F.col("mask"), masks)
-    first = (F.col("at") == 0) | (F.col("item_at") == 0) | (before("words", "at") != before("passage", "item_at"))
-    score = _stretch_score(F.col("words"), F.col("at"), F.col("passage"), F.col("item_at"))
-    return (hits.where(first)
-            .select("id", "text_key", "item", "at", F.size("passage").alias("length"), score.alias("score"))
-            .where(F.col("score") >= F.least(F.lit(min_score), F.col("length")))
+    size, shortest = F.size("words"), min(map(len, masks))
+    lengths = items.select(size.alias("n")).where(F.col("n").between(LEAST_WORDS, shortest - 1)).distinct().collect()
+    searches = [(items.where(size >= shortest), masks), *((items.where(size == n), ("1" * n,)) for n, in lengths)]
+    return (reduce(DataFrame.union, [_hits(texts, some, by, min_score) for some, by in searches])
             .groupBy("id", "text_key", "item")
             .agg(F.max("score").alias("score"), F.min("at").alias("first_word"))
             .select(F.col("id").alias(id_col), "text_key", F.col("item").alias(item_col),
@@ -103,5 +123,6 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_i
              .select(F.col(id_col).alias("found_id"), F.col("text_key").alias("found_key")).distinct().checkpoint())
     if found.count() <= BROADCAST_SEEDS:
         found = F.broadcast(found)
-    same = docs[id_col].eqNullSafe(F.col("found_id")) & (F.xxhash64(docs[text_col]) == F.col("found_key"))
+    # Through their table, so that docs may have columns of these names.
+    same = docs[id_col].eqNullSafe(found["found_id"]) & (F.xxhash64(docs[text_col]) == found["found_key"])
     return docs.join(found, same, "left_anti")

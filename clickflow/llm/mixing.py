@@ -5,6 +5,8 @@ times for certain; the rest is a Pareto order sample: documents are ranked by
 their random odds divided by their inclusion odds, and the lowest ranks are
 taken until the source's remaining words are filled. The sample is therefore of
 fixed size in words, and one cut-off rank per source decides every document.
+Inclusion chances grow with the square root of a document's words, up to 1, so that
+luck with a few very long documents does not decide what the sample holds.
 """
 
 from __future__ import annotations
@@ -69,21 +71,46 @@ def _rank(draw: Column, chance: Column) -> Column:
     return F.when(chance > 0, odds / (1 + odds)).otherwise(F.lit(1.0))
 
 
+def _chance(size: Column, pace: Column) -> Column:
+    """The chance of a document to be taken once more than for certain."""
+    return F.least(F.lit(1.0), pace * F.sqrt(size))
+
+
+def chance_paces(sized: DataFrame, missing: DataFrame) -> DataFrame:
+    """For each source the ``pace`` at which its documents' chances, times their sizes,
+    add up to its missing words.
+
+    Documents are taken for certain from the longest down, until the pace that the
+    others then need gives none of them a chance above 1. Windows run over one row per
+    source and size."""
+    sizes = (sized.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")).alias("d")
+             .join(missing.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
+             .select("p.source", "size", "missing", (F.col("size") * F.col("n")).alias("words")))
+    down = Window.partitionBy("source").orderBy(F.col("size").desc())
+    longer = F.coalesce(F.sum("words").over(down.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    open_words = F.sum(F.col("words") * F.sqrt("size")).over(down.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    paces = sizes.withColumn("pace", (F.col("missing") - longer) / open_words)
+    return (paces.where(F.col("pace") * F.sqrt("size") <= 1)
+            .groupBy("source").agg(F.max_by("pace", "size").alias("pace")))
+
+
 def mixing_plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """One row per source: how often each document is taken for certain, the
-    inclusion chance of one copy more, and the highest rank that gets it.
+    """One row per source: how often each document is taken for certain, the pace
+    that sets the chances of one copy more, and the highest rank that gets it.
 
     ``sized``: source, size, draw. Ranks are summed in sqrt(rows) bins, and only
     the bin where a source's words run out is put in order, so neither step
     gathers a source in one task."""
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = (targets.withColumn("ratio", ratio).withColumn("certain", F.floor("ratio"))
-            .withColumn("chance", F.col("ratio") - F.col("certain"))
             .withColumn("missing", F.col("target") - F.col("certain") * F.col("source_size")))
+    paces = chance_paces(sized, plan.select("source", "missing"))
+    plan = (plan.alias("p").join(paces.alias("c"), F.col("p.source").eqNullSafe(F.col("c.source")), "left")
+            .select("p.*", F.coalesce("pace", F.lit(0.0)).alias("pace")).checkpoint())
     plan = broadcast_if_bounded(plan, plan.count(), MAX_BROADCAST_SOURCES)
     bins = max(1, math.isqrt(sized.count()))
     ranked = (sized.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
-              .select("p.source", "size", "missing", _rank(F.col("draw"), F.col("chance")).alias("rank"))
+              .select("p.source", "size", "missing", _rank(F.col("draw"), _chance(F.col("size"), F.col("pace"))).alias("rank"))
               .where(F.col("missing") > 0)
               .withColumn("bin", F.floor(F.col("rank") * bins)))
     by_bin = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
@@ -104,7 +131,7 @@ def mixing_plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
     cut = (last_bin.alias("b").join(edge.alias("e"), F.col("b.source").eqNullSafe(F.col("e.source")), "left")
            .select("b.source", F.coalesce("last_rank", F.col("bin") / bins).alias("cutoff")))
     return (plan.alias("p").join(cut.alias("c"), F.col("p.source").eqNullSafe(F.col("c.source")), "left")
-            .select("p.source", "source_size", "target", "certain", "chance",
+            .select("p.source", "source_size", "target", "certain", "pace",
                     F.coalesce("cutoff", F.lit(-1.0)).alias("cutoff")))
 
 
@@ -137,7 +164,7 @@ class Mix:
 
     @staticmethod
     def _copies(size: Column, draw: Column, plan) -> Column:
-        extra = (_rank(draw, plan("chance")) <= plan("cutoff")).cast("int")
+        extra = (_rank(draw, _chance(size, plan("pace"))) <= plan("cutoff")).cast("int")
         return F.when(size > 0, plan("certain") + extra).otherwise(0).cast("int")
 
     def taken(self) -> DataFrame:

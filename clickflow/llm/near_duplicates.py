@@ -175,7 +175,8 @@ def without_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "d
     dropped = groups.where(~F.col("kept")).select(F.col(id_col).alias("dropped_id"), "text_key").distinct()
     if dropped.count() <= BROADCAST_IDS:
         dropped = F.broadcast(dropped)
-    same = (docs[id_col] == F.col("dropped_id")) & F.xxhash64(docs[text_col]).eqNullSafe(F.col("text_key"))
+    # Through their table, so that docs may have columns of these names.
+    same = (docs[id_col] == dropped["dropped_id"]) & F.xxhash64(docs[text_col]).eqNullSafe(dropped["text_key"])
     left = docs.join(dropped, same, "left_anti")
     repeated = groups.where(F.col(id_col).isNotNull()).groupBy(id_col, "text_key").count().where("count > 1").limit(1).count()
     return left.dropDuplicates([id_col, text_col]) if repeated else left

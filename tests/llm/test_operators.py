@@ -117,6 +117,37 @@ def test_passages_with_changed_words_are_found_and_others_left(spark):
     assert sorted(r.doc_id for r in left.collect()) == [2, 3, 4, 5] and left.columns == docs.columns
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    benchmark = table(spark, ["Who wrote Faust?", "水在什么温度下会沸腾变成气体", "in the", "name six kinds of trees"]
+                      ).withColumnRenamed("doc_id", "item_id")
+    docs = table(spark, ["so, who wrote faust", "who then wrote faust", "问题：水在什么温度下会沸腾变成气体？", "水会沸腾",
+                         "in the wood name six kinds of trees.", "in the wood"])
+    found = decontamination.find_passages(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {(0, 0, 1), (2, 1, 2), (4, 3, 3)}
+
+
+def test_filters_take_tables_with_columns_named_like_their_own(spark):
+    text = " ".join(f"word{i}" for i in range(30))
+    docs = table(spark, [text, text, "another text"])
+    for name in ("text_key", "found_id", "found_key", "dropped_id", "id", "words"):
+        docs = docs.withColumn(name, F.lit("x"))
+    kept = near_duplicates.without_near_duplicates(docs)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2] and kept.columns == docs.columns
+    benchmark = table(spark, [text]).withColumnRenamed("doc_id", "item_id")
+    left = decontamination.without_passages(docs, benchmark)
+    assert [r.doc_id for r in left.collect()] == [2] and left.columns == docs.columns
+
+
+def test_no_rows_give_no_passages_and_no_duplicates(spark):
+    some = table(spark, ["one two three four"], source=["a"])
+    none = some.limit(0)
+    items = some.withColumnRenamed("doc_id", "item_id")
+    assert decontamination.without_passages(none, items).count() == 0
+    assert decontamination.without_passages(some, items.limit(0)).count() == 1
+    assert near_duplicates.without_near_duplicates(none).count() == 0
+    assert mixing.Mix(none).apply(none).count() == 0
+
+
 # ------------------------------------------------------------ tokens
 
 def test_counts_equal_the_tokenizer_library(spark, odd):
@@ -180,6 +211,21 @@ def test_mix_meets_capped_targets(spark):
     assert multiset(mixing.Mix(table(spark, texts, source=sources), (3, 1, 2), 1.5).taken().toPandas()) == multiset(mix.taken().toPandas())
 
 
+def test_documents_are_taken_as_often_as_their_chances_say(spark):
+    # 2,000 documents of each size; a tenth of all words is wanted, or most of them.
+    sizes = [1, 4, 16, 64, 256] * 2000
+    docs = table(spark, ["w " * n for n in sizes], source=["a"] * len(sizes))
+    for share in (0.1, 0.9):
+        taken = collections.Counter()
+        for r in mixing.Mix(docs, share=share).taken().collect():
+            taken[r.size] += r.copies
+        wanted = share * sum(sizes)
+        pace = next(c for c in np.geomspace(1e-4, 10, 100_000) if 2000 * sum(n * min(1, c * n ** 0.5) for n in sizes[:5]) >= wanted)
+        for n in sizes[:5]:
+            assert taken[n] / 2000 == pytest.approx(min(1, pace * n ** 0.5), abs=0.05)
+        assert sum(n * k for n, k in taken.items()) == pytest.approx(wanted, abs=256)
+
+
 # ------------------------------------------------------------ near duplicates
 
 def test_groups_equal_all_pairs(spark, odd):
