@@ -14,6 +14,7 @@ import hashlib
 import json
 from array import array
 from collections.abc import Iterator
+from contextlib import contextmanager
 from string import punctuation
 
 import numpy as np
@@ -31,6 +32,7 @@ from clickflow.session import ship_package
 BLOCK_BYTES = 1 << 18
 SAMPLE_DOCS, SAMPLE_CHARS, DICTIONARY_BYTES = 512, 20_000, 64 << 10
 LEVEL = 3
+BATCH_ROWS = 1000
 
 
 # White space other than the space and the line feed.
@@ -53,7 +55,7 @@ class Encoder:
     as long as single spaces and line feeds divide them, so each distinct word is
     encoded once; other texts and tokenizers go through whole."""
 
-    def __init__(self, tokenizer: str, limit: int = 300_000):
+    def __init__(self, tokenizer: str, limit: int = 200_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known = Memo(self._word_ids, limit)
@@ -105,6 +107,18 @@ def _encoder(tokenizer: str) -> Encoder:
     return worker_tool(("encoder", hash(tokenizer)), lambda: Encoder(tokenizer))
 
 
+@contextmanager
+def _batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs run inside hand texts to Python ``rows`` at a time, which both sides hold in memory."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _train_dictionary(docs: DataFrame, encoder: Encoder, id_col: str, text_col: str) -> bytes:
     """A dictionary from SAMPLE_DOCS texts of up to SAMPLE_CHARS characters whose ids hash
     lowest; empty where the sample is too small to learn from.
@@ -173,7 +187,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     ordered = docs.select(id_col, text_col).repartitionByRange(id_col).sortWithinPartitions(id_col, text_col)
     schema = (f"shard int, block int, start long, dictionary string, width int, ids array<{kind}>, "
               "n_tokens array<long>, offsets array<long>, frames binary")
-    ordered.mapInArrow(encode, schema).write.option("compression", "none").parquet(f"{path}/blocks")
+    with _batches_of(spark, BATCH_ROWS):
+        ordered.mapInArrow(encode, schema).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
