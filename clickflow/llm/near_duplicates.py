@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.components import components
 from clickflow.llm.signatures import Shingles, Signer
-from clickflow.llm.words import by_batch, worker_tool
+from clickflow.llm.words import batches_of, by_batch, worker_tool
 
 ROWS = 7
 # How often sets that are just similar enough may miss each other in all buckets.
@@ -137,8 +137,9 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
     kind = docs.schema[id_col].dataType.simpleString()
     sign = functools.partial(_sign, bands=bands_for(percent))
-    signed = by_batch(texts, sign, f"id {kind}, text_key long, n_shingles long, key1 long, key2 long, "
-                                   "buckets array<long>").checkpoint()
+    with batches_of(docs.sparkSession):
+        signed = by_batch(texts, sign, f"id {kind}, text_key long, n_shingles long, key1 long, key2 long, "
+                                       "buckets array<long>").checkpoint()
     # Equal sets are one class, compared once, however many copies it has.
     classes = (signed.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
                .groupBy("n_shingles", "key1", "key2").agg(F.min("id").alias("class"), F.first("buckets").alias("buckets")))
@@ -148,7 +149,9 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc
     crowds = shared.groupBy("id").agg(F.sum("size").alias("crowd"))
     members = shared.join(crowds, "id").select("bucket", "id", "crowd", F.col("id").alias("group")).checkpoint()
 
-    links = _confirmed(_star_pairs(members).checkpoint(), texts, percent).checkpoint()
+    pairs = _star_pairs(members).checkpoint()
+    with batches_of(docs.sparkSession):
+        links = _confirmed(pairs, texts, percent).checkpoint()
     groups = components(links)
     grouped = (members.drop("group").join(groups, F.col("id") == F.col("node"), "left")
                .select("bucket", "id", F.coalesce("component", "id").alias("group")))

@@ -14,7 +14,6 @@ import hashlib
 import json
 from array import array
 from collections.abc import Iterator
-from contextlib import contextmanager
 from string import punctuation
 
 import numpy as np
@@ -25,14 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickflow.llm.words import Memo, worker_tool
+from clickflow.llm.words import Memo, batches_of, worker_tool
 from clickflow.operators.enrich import broadcast_if_bounded
 from clickflow.session import ship_package
 
 BLOCK_BYTES = 1 << 18
 SAMPLE_DOCS, SAMPLE_CHARS, DICTIONARY_BYTES = 512, 20_000, 64 << 10
 LEVEL = 3
-BATCH_ROWS = 1000
 
 
 # White space other than the space and the line feed.
@@ -107,18 +105,6 @@ def _encoder(tokenizer: str) -> Encoder:
     return worker_tool(("encoder", hash(tokenizer)), lambda: Encoder(tokenizer))
 
 
-@contextmanager
-def _batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Jobs run inside hand texts to Python ``rows`` at a time, which both sides hold in memory."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, rows)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def _train_dictionary(docs: DataFrame, encoder: Encoder, id_col: str, text_col: str) -> bytes:
     """A dictionary from SAMPLE_DOCS texts of up to SAMPLE_CHARS characters whose ids hash
     lowest; empty where the sample is too small to learn from.
@@ -187,7 +173,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     ordered = docs.select(id_col, text_col).repartitionByRange(id_col).sortWithinPartitions(id_col, text_col)
     schema = (f"shard int, block int, start long, dictionary string, width int, ids array<{kind}>, "
               "n_tokens array<long>, offsets array<long>, frames binary")
-    with _batches_of(spark, BATCH_ROWS):
+    with batches_of(spark):
         ordered.mapInArrow(encode, schema).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
