@@ -6,7 +6,7 @@ smallest ``ingest_seq``: replays and resends change nothing in these jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.operators import scan, sequence
@@ -15,6 +15,7 @@ from clickflow.sources.tables import read_table
 
 PAUSE_MS = 1_800_000
 ONE_HOUR = 3_600_000
+ONE_DAY = 24 * ONE_HOUR
 
 
 def first_deliveries(views: DataFrame) -> DataFrame:
@@ -77,6 +78,69 @@ SELECT from_url, url AS to_url, count(*) AS n FROM p WHERE ts_ms - from_ms <= {P
 """
 
 
+def session_funnel(views: DataFrame) -> DataFrame:
+    """Sessions per UTC day of their start, and how many reach a product page, then the cart,
+    then the checkout. ``views``: user_name, url, ts_ms and ingest_seq, each view once.
+
+    Views of one user and half hour are always in the same session, so they are folded into
+    one row first; only these rows are put in order per user. A session checks out when a
+    cart view lies between its first product view and its last checkout view."""
+    at, url = F.struct("ts_ms", "ingest_seq"), F.col("url")
+    stretch = Window.partitionBy("user_name", "stretch")
+    steps = views.dropna(subset=["user_name", "ts_ms"]).select(
+        "user_name", "ts_ms", F.floor(F.col("ts_ms") / F.lit(PAUSE_MS)).alias("stretch"),
+        F.when(url.startswith("./prod?id="), at).alias("product"), F.when(url == "./cart", at).alias("cart"),
+        F.when(url == "./checkout", at).alias("checkout"))
+    between = (F.col("cart") > F.min("product").over(stretch)) & (F.col("cart") < F.max("checkout").over(stretch))
+    folded = steps.withColumn("between", between).groupBy("user_name", "stretch").agg(
+        F.min("ts_ms").alias("start"), F.max("ts_ms").alias("end"), F.min("product").alias("product"),
+        F.min("cart").alias("first_cart"), F.max("cart").alias("last_cart"), F.max("checkout").alias("checkout"),
+        F.bool_or("between").alias("between"))
+    by_time = Window.partitionBy("user_name").orderBy("stretch")
+    starts = F.coalesce(F.col("start") - F.lag("end").over(by_time) > PAUSE_MS, F.lit(True)).cast("long")
+    session = Window.partitionBy("user_name", "session")
+    product, checkout = F.min("product").over(session), F.max("checkout").over(session)
+    # Where both ends are in this stretch, its own views tell; else one of its outer cart views does.
+    bought = F.when((F.col("product") == product) & (F.col("checkout") == checkout), F.col("between")).otherwise(
+        (F.col("last_cart") > product) & (F.col("first_cart") < checkout))
+    sessions = (folded.withColumn("starts", starts)
+                .withColumn("session", F.sum("starts").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+                .withColumns({"in_cart": F.col("last_cart") > product, "bought": bought})
+                .groupBy("user_name", "session").agg(
+                    F.min("start").alias("start"), F.min("product").isNotNull().alias("product"),
+                    F.bool_or("in_cart").alias("cart"), F.bool_or("bought").alias("checkout")))
+    return sessions.groupBy((F.floor(F.col("start") / F.lit(ONE_DAY)) * ONE_DAY).alias("day_start")).agg(
+        F.count(F.lit(1)).alias("sessions"), *[F.count_if(step).alias(f"{step}_sessions") for step in ("product", "cart", "checkout")])
+
+
+def purchase_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """How many sessions per day get from a product page to the cart and on to checkout."""
+    return session_funnel(_views(spark, base, "user_name", "url", "ts_ms"))
+
+
+PURCHASE_FUNNEL_SQL = f"""
+WITH v AS (
+  SELECT *, row_number() OVER (PARTITION BY user_name ORDER BY ts_ms, ingest_seq) AS place
+  FROM ({CLEANED_PAGE_VIEWS_SQL}) WHERE user_name IS NOT NULL AND ts_ms IS NOT NULL
+), s AS (
+  SELECT *, coalesce(ts_ms - lag(ts_ms) OVER (PARTITION BY user_name ORDER BY place) > {PAUSE_MS}, true) AS starts FROM v
+), n AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY user_name ORDER BY place) AS session FROM s
+), p AS (
+  SELECT *, min(place) FILTER (WHERE starts_with(url, './prod?id=')) OVER (PARTITION BY user_name, session) AS product FROM n
+), c AS (
+  SELECT *, min(place) FILTER (WHERE url = './cart' AND place > product) OVER (PARTITION BY user_name, session) AS cart FROM p
+), e AS (
+  SELECT min(ts_ms) AS start, max(product) AS product, max(cart) AS cart,
+         max(place) FILTER (WHERE url = './checkout' AND place > cart) AS checkout
+  FROM c GROUP BY user_name, session
+)
+SELECT start - (start % {ONE_DAY} + {ONE_DAY}) % {ONE_DAY} AS day_start, count(*) AS sessions,
+       count(product) AS product_sessions, count(cart) AS cart_sessions, count(checkout) AS checkout_sessions
+FROM e GROUP BY 1
+"""
+
+
 def hourly_visitors(spark: SparkSession, base: str) -> DataFrame:
     """Views, distinct visitors and first-time visitors in every hour with a view."""
     hour = (F.floor(F.col("ts_ms") / F.lit(ONE_HOUR)) * ONE_HOUR).alias("hour_start")

@@ -55,6 +55,7 @@ CASES = [
     (vj.cleaned_page_views, vj.CLEANED_PAGE_VIEWS_SQL),
     (vj.user_sessions, vj.USER_SESSIONS_SQL),
     (vj.page_transitions, vj.PAGE_TRANSITIONS_SQL),
+    (vj.purchase_funnel, vj.PURCHASE_FUNNEL_SQL),
     (vj.hourly_visitors, vj.HOURLY_VISITORS_SQL),
     (vj.url_audience, vj.URL_AUDIENCE_SQL),
     (vj.folded_user_clicks, vj.FOLDED_USER_CLICKS_SQL),

@@ -57,6 +57,28 @@ def test_neighbours_cross_ranges(spark):
     assert [(r.i, r.k, r.v, r.p.v if r.p else None) for r in found.orderBy("i").collect()] == expected
 
 
+def test_funnel_follows_the_steps_in_order(spark):
+    """Made-up views: a busy user whose sessions span many half hours, times that tie, and nulls."""
+    draw = random.Random(3)
+    urls = ["./prod?id=1", "./cart", "./checkout", "./home", None]
+    data = [(i, draw.choice(["hot", "hot", "b", "c", None]), draw.choices(urls, [2, 2, 2, 3, 1])[0],
+             draw.choice([None, *[draw.randint(-900, 900) * 300_000] * 30])) for i in range(1500)]
+    days = {}
+    for user in ("hot", "b", "c"):
+        before, reached, day = None, 0, None
+        for t, _, url in sorted((t, i, url) for i, u, url, t in data if u == user and t is not None):
+            if before is None or t - before > visitor_jobs.PAUSE_MS:
+                reached, day = 0, days.setdefault(t // visitor_jobs.ONE_DAY * visitor_jobs.ONE_DAY, [0, 0, 0, 0])
+                day[0] += 1
+            if reached < 3 and url == urls[reached]:
+                reached += 1
+                day[reached] += 1
+            before = t
+    found = visitor_jobs.session_funnel(spark.createDataFrame(data, "ingest_seq long, user_name string, url string, ts_ms long"))
+    assert sorted(rows(found)) == sorted((day, *counts) for day, counts in days.items())
+    assert sum(counts[3] for counts in days.values()) > 5
+
+
 def test_cleaned_views_are_stable(spark, sf001, tmp_path):
     once = visitor_jobs.cleaned_page_views(spark, sf001)
     once.write.parquet(f"{tmp_path}/page_views.parquet")
