@@ -11,7 +11,6 @@ Spark's own writer commits the files, so lost executors leave no partial table.
 from __future__ import annotations
 
 import hashlib
-import json
 from array import array
 from collections.abc import Iterator
 from string import punctuation
@@ -23,6 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from clickflow.llm.words import Memo, batches_of, worker_tool
 from clickflow.operators.enrich import broadcast_if_bounded
@@ -57,15 +58,13 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known = Memo(self._word_ids, limit)
-        spec = json.loads(tokenizer)
-        split = spec.get("pre_tokenizer") or {}
-        self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
-                        and not split.get("add_prefix_space") and not spec.get("normalizer")
-                        and spec["model"]["type"] == "BPE" and not spec["model"].get("dropout"))
+        split, model = self.tokenizer.pre_tokenizer, self.tokenizer.model
+        self.by_word = (isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
+                        and self.tokenizer.normalizer is None and isinstance(model, BPE) and not model.dropout)
         # A special token made of letters or of marks could hide in a plain word.
-        special = [t["content"].strip() for t in spec.get("added_tokens") or ()]
+        special = [t.content.strip() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.plain_letters = all(t.strip(punctuation) and not t.isalpha() for t in special)
-        self.merge = self.tokenizer.model.tokenize
+        self.merge = model.tokenize
         self.marks = Memo(self._merged, 10_000)
 
     def _ids(self, text: str) -> bytes:
