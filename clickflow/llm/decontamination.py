@@ -72,17 +72,21 @@ def _stretch_score(words: Column, at: Column, passage: Column, passage_at: Colum
 def _hits(texts: DataFrame, items: DataFrame, masks: tuple[str, ...], min_score: int) -> DataFrame:
     """``id``, ``text_key``, ``item``, ``at`` and ``score`` of places where a text and
     an item agree under one of the masks, and well enough around it."""
-    seeds = _seeds(items, masks).select("seed", "item_key", F.col("at").alias("item_at"))
+    before = lambda at: _seed(F.col("words"), F.col(at) - 1, F.col("mask"), masks)
+    seeds = _seeds(items, masks).withColumn("item_before", before("at")).select(
+        "seed", "item_key", F.col("at").alias("item_at"), "item_before")
     passages = items.select("item_key", "item", F.col("words").alias("passage"))
     if seeds.count() <= BROADCAST_SEEDS:
         seeds, passages = F.broadcast(seeds), F.broadcast(passages)
-    hits = _seeds(texts, masks).join(seeds, "seed").join(passages, "item_key")
     # A hit that goes on from one a word earlier adds nothing: the first is scored.
-    before = lambda words, at: _seed(F.col(words), F.col(at) - 1, F.col("mask"), masks)
-    first = (F.col("at") == 0) | (F.col("item_at") == 0) | (before("words", "at") != before("passage", "item_at"))
-    score = _stretch_score(F.col("words"), F.col("at"), F.col("passage"), F.col("item_at"))
-    return (hits.where(first)
-            .select("id", "text_key", "item", "at", F.size("passage").alias("length"), score.alias("score"))
+    first = (F.col("at") == 0) | (F.col("item_at") == 0) | (before("at") != F.col("item_before"))
+    # Of a long text with many hits, each takes along only the words that its score can depend on.
+    around = F.slice("words", F.greatest(F.col("at") - REACH, F.lit(0)) + 1, 2 * REACH + 1)
+    hits = (_seeds(texts, masks).join(seeds, "seed").where(first)
+            .select("id", "text_key", "item_key", "at", "item_at", around.alias("around"))
+            .join(passages, "item_key"))
+    score = _stretch_score(F.col("around"), F.least("at", F.lit(REACH)), F.col("passage"), F.col("item_at"))
+    return (hits.select("id", "text_key", "item", "at", F.size("passage").alias("length"), score.alias("score"))
             .where(F.col("score") >= F.least(F.lit(min_score), F.col("length"))).drop("length"))
 
 

@@ -126,6 +126,15 @@ def test_short_items_and_items_without_spaces_are_found(spark):
     assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {(0, 0, 1), (2, 1, 2), (4, 3, 3)}
 
 
+def test_a_long_text_with_many_hits_fits_in_memory(spark):
+    # Made up for the test: a text that is one passage over and over.
+    passage = " ".join(f"word{i}" for i in range(30))
+    benchmark = table(spark, [passage]).withColumnRenamed("doc_id", "item_id")
+    docs = table(spark, ["so " + " ".join([passage] * 1000)])
+    found = decontamination.find_passages(docs, benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.score, r.first_word) for r in found] == [(0, 0, 30, 1)]
+
+
 def test_filters_take_tables_with_columns_named_like_their_own(spark):
     text = " ".join(f"word{i}" for i in range(30))
     docs = table(spark, [text, text, "another text"])
