@@ -1,10 +1,12 @@
 """Stream enrichment of facts from a dimension change feed, with event-time timers.
 
-Facts and dimension changes are unioned into one stream keyed by the lookup key
-(``user_id``), so the dimension is delivered to exactly the lookups that need it
-and never has to fit in one task's memory. Per key, the processor keeps:
+Facts and dimension changes are unioned into one stream keyed by a group of users
+(the hash of ``user_id``), so the dimension is delivered to exactly the lookups that
+need it and never has to fit in one task's memory. Every key costs several calls into
+the state store, whatever it holds, so their number does not grow with the users. Per
+group, the processor keeps:
 
-* ``versions``: the key's dimension versions still needed (list state), and
+* ``versions``: its users' dimension versions still needed (list state), and
 * ``pending``: facts waiting for their answer (list state),
 
 and one event-time timer at a time, set to the next moment a waiting fact can be
@@ -20,7 +22,9 @@ final once no earlier version can still come.
 
 from __future__ import annotations
 
-from typing import Iterator
+from bisect import bisect_right
+from collections import defaultdict
+from typing import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -37,26 +41,26 @@ OUTPUT = T.StructType([
     T.StructField("matched", T.BooleanType()),
 ])
 _VERSION = T.StructType([
+    T.StructField("user_id", T.StringType()),
     T.StructField("changed_ms", T.LongType()), T.StructField("change_id", T.LongType()),
     T.StructField("user_sex", T.StringType()), T.StructField("user_age", T.IntegerType()),
 ])
 _SETTLED = T.StructType([T.StructField("watermark", T.LongType())])
 _FACT = T.StructType([
-    T.StructField("visit_id", T.LongType()), T.StructField("user_name", T.StringType()),
-    T.StructField("ts_ms", T.LongType()),
+    T.StructField("visit_id", T.LongType()), T.StructField("user_id", T.StringType()),
+    T.StructField("user_name", T.StringType()), T.StructField("ts_ms", T.LongType()),
 ])
 
 
-def _current(versions: list[tuple], t: int):
-    best = None
-    for v in versions:
-        if v[0] is not None and v[0] <= t and (best is None or (v[0], v[1]) > (best[0], best[1])):
-            best = v
-    return best
+def _current(versions: Sequence[tuple], t: int):
+    """The last of a user's versions, sorted by time, that is not after ``t``."""
+    known = bisect_right(versions, t, key=lambda v: v[1])
+    return versions[known - 1] if known else None
 
 
 class DeferredLookup(StatefulProcessor):
-    """Answers each fact once, at its time or after ``grace_ms``, from keyed versions."""
+    """Answers each fact once, at its time or after ``grace_ms``, from the versions
+    of its user. A key is a group of users."""
 
     def __init__(self, grace_ms: int = 5000, default_sex: str = "", default_age: int = 0):
         self.grace_ms = grace_ms
@@ -77,14 +81,14 @@ class DeferredLookup(StatefulProcessor):
         for pdf in rows:
             # Columns the other kind of row leaves null arrive as floats; restore integers.
             dims = pdf[pdf["kind"] == 0]
-            for t, c, sex, age in dims[["changed_ms", "change_id", "user_sex", "user_age"]
-                                       ].itertuples(index=False, name=None):
-                new_versions.append((int(t), int(c), None if pd.isna(sex) else sex,
+            for user, t, c, sex, age in dims[["user_id", "changed_ms", "change_id", "user_sex", "user_age"]
+                                             ].itertuples(index=False, name=None):
+                new_versions.append((user, int(t), int(c), None if pd.isna(sex) else sex,
                                      None if pd.isna(age) else int(age)))
             facts = pdf[pdf["kind"] == 1]
-            for v, name, ts in facts[["visit_id", "user_name", "ts_ms"]].itertuples(
+            for v, user, name, ts in facts[["visit_id", "user_id", "user_name", "ts_ms"]].itertuples(
                     index=False, name=None):
-                new_facts.append((int(v), None if pd.isna(name) else name, int(ts)))
+                new_facts.append((int(v), user, None if pd.isna(name) else name, int(ts)))
         if new_versions:
             self.versions.appendList(new_versions)
         if new_facts:
@@ -92,7 +96,7 @@ class DeferredLookup(StatefulProcessor):
             # New facts must be looked at even if the watermark has not moved.
             self.settled.clear()
             # One timer, at the earliest new fact; settling schedules the next.
-            self.handle.registerTimer(min(ts for _, _, ts in new_facts))
+            self.handle.registerTimer(min(fact[3] for fact in new_facts))
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
@@ -101,22 +105,26 @@ class DeferredLookup(StatefulProcessor):
         if done is not None and done[0] == watermark:
             return
         self.settled.update((watermark,))
-        user_id = key[0]
-        versions = [tuple(v) for v in self.versions.get()]
+        versions = defaultdict(list)
+        for version in self.versions.get():
+            versions[version[0]].append(tuple(version))
+        for of_user in versions.values():
+            of_user.sort(key=lambda v: v[1:3])
         waiting, out = [], []
-        for visit_id, user_name, ts in (tuple(f) for f in self.pending.get()):
-            now = _current(versions, ts) if user_id is not None else None
+        for visit_id, user_id, user_name, ts in self.pending.get():
+            of_user = versions.get(user_id, ())
+            now = _current(of_user, ts)
             if ts <= watermark and now is not None:
-                out.append((visit_id, user_id, user_name, now[2], now[3], False, True))
+                out.append((visit_id, user_id, user_name, now[3], now[4], False, True))
             elif ts + self.grace_ms <= watermark:
-                later = _current(versions, ts + self.grace_ms) if user_id is not None else None
+                later = _current(of_user, ts + self.grace_ms)
                 if later is not None:
-                    out.append((visit_id, user_id, user_name, later[2], later[3], True, True))
+                    out.append((visit_id, user_id, user_name, later[3], later[4], True, True))
                 else:
                     out.append((visit_id, user_id, user_name, self.default_sex, self.default_age,
                                 True, False))
             else:
-                waiting.append((visit_id, user_name, ts))
+                waiting.append((visit_id, user_id, user_name, ts))
         if out:
             self.pending.clear()
             if waiting:
@@ -125,19 +133,21 @@ class DeferredLookup(StatefulProcessor):
             # The next moment a waiting fact can be answered: its time, or its
             # time plus the grace once the first lookup has failed.
             self.handle.registerTimer(min(ts if ts > watermark else ts + self.grace_ms
-                                          for _, _, ts in waiting))
+                                          for *_, ts in waiting))
         self._prune(versions, waiting, watermark)
         if out:
             yield pd.DataFrame(out, columns=OUTPUT.names)
 
-    def _prune(self, versions: list[tuple], waiting: list[tuple], watermark: int) -> None:
+    def _prune(self, versions: dict[str, list[tuple]], waiting: list[tuple], watermark: int) -> None:
         """Keep versions a waiting or future fact can still ask for."""
-        floor = min([w[2] for w in waiting] + [watermark])
-        keep = [v for v in versions if v[0] > floor]
-        base = _current(versions, floor)
-        if base is not None:
-            keep.append(base)
-        if len(keep) == len(versions):
+        floors: dict[str, int] = {}
+        for _, user_id, _, ts in waiting:
+            floors[user_id] = min(ts, floors.get(user_id, watermark))
+        keep = []
+        for user_id, of_user in versions.items():
+            known = bisect_right(of_user, floors.get(user_id, watermark), key=lambda v: v[1])
+            keep.extend(of_user[max(known - 1, 0):])
+        if len(keep) == sum(map(len, versions.values())):
             return
         self.versions.clear()
         if keep:
@@ -160,11 +170,13 @@ def tagged_union(facts: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def enrich_stream(facts: DataFrame, changes: DataFrame, grace_ms: int = 5000,
-                  delay: str = "2 hours") -> DataFrame:
+                  delay: str = "2 hours", groups: int = 1024) -> DataFrame:
     """Every fact once, enriched as of its event time or ``grace_ms`` later.
 
     Output: ``visit_id, user_id, user_name, user_sex, user_age, deferred, matched``.
     Facts without a ``user_id`` get the defaults at once, outside the keyed state.
+    Users are dealt into ``groups`` keys of the state; a task holds one group's waiting
+    facts and versions at a time. A restarted query must keep their number.
     Requires the RocksDB state store provider.
     """
     spark = facts.sparkSession
@@ -176,8 +188,9 @@ def enrich_stream(facts: DataFrame, changes: DataFrame, grace_ms: int = 5000,
         "visit_id", "user_id", "user_name", F.lit(lookup.default_sex).alias("user_sex"),
         F.lit(lookup.default_age).alias("user_age"), F.lit(True).alias("deferred"), F.lit(False).alias("matched"))
     rows = tagged_union(facts.where(F.col("user_id").isNotNull()), changes)
+    rows = rows.withColumn("user_group", F.pmod(F.xxhash64("user_id"), F.lit(groups)))
     timed = rows.withColumn("event_time", F.timestamp_millis("t")).withWatermark("event_time", delay)
-    return timed.groupBy("user_id").transformWithStateInPandas(lookup, OUTPUT, "Append", "EventTime").unionByName(nobody)
+    return timed.groupBy("user_group").transformWithStateInPandas(lookup, OUTPUT, "Append", "EventTime").unionByName(nobody)
 
 
 def only_deferred(enriched: DataFrame) -> DataFrame:

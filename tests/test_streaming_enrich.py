@@ -1,11 +1,13 @@
 """The event-time enrichment stream answers every visit like the table form."""
 
 import os
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from clickflow.plans import enrich_jobs
-from clickflow.streaming.enrich import enrich_stream
+from clickflow.streaming.enrich import DeferredLookup, enrich_stream
 from clickflow.streaming.io import append_to_table, landing_stream
 from conftest import multiset
 
@@ -36,3 +38,38 @@ def test_enrich_stream_matches_table(spark, sf001, tmp_path):
     want = enrich_jobs.enriched_visits(spark, sf001)
     assert got.count() == visits.count()
     assert multiset(got.toPandas()) == multiset(want.toPandas())
+
+
+class Kept:
+    """State of one key, held in memory."""
+
+    def __init__(self):
+        self.rows = []
+
+    def get(self):
+        return self.rows
+
+    def appendList(self, rows):
+        self.rows = self.rows + rows
+
+    put = lambda self, rows: setattr(self, "rows", list(rows))
+    clear = lambda self: setattr(self, "rows", [])
+
+
+def test_one_state_key_answers_many_users():
+    # Made-up users: each has a version at 10 times its number, a visit then and one 7 s before.
+    users = range(1000, 1050)
+    lookup, timers, settled = DeferredLookup(), [], SimpleNamespace(get=lambda: None, clear=lambda: None, update=lambda v: None)
+    lookup.init(SimpleNamespace(getListState=lambda *_: Kept(), getValueState=lambda *_: settled, registerTimer=timers.append))
+    changes = pd.DataFrame([(0, f"u{u}", u * 10, u, "f", u) for u in users],
+                           columns=["kind", "user_id", "changed_ms", "change_id", "user_sex", "user_age"])
+    visits = pd.DataFrame([(1, f"u{u}", u * 10 - early, u * 10 - early, "n") for u in users for early in (0, 7000)],
+                          columns=["kind", "user_id", "ts_ms", "visit_id", "user_name"])
+    list(lookup.handleInputRows((3,), iter([pd.concat([changes, visits])]), None))
+    assert timers == [3000]
+    clock = SimpleNamespace(getCurrentWatermarkInMs=lambda: 100_000)
+    found = pd.concat(lookup.handleExpiredTimer((3,), clock, None))
+    got = {(r.user_id, r.visit_id, r.user_age, r.deferred, r.matched) for r in found.itertuples()}
+    assert got == ({(f"u{u}", u * 10, u, False, True) for u in users}
+                   | {(f"u{u}", u * 10 - 7000, 0, True, False) for u in users})
+    assert lookup.pending.get() == [] and len(lookup.versions.get()) == len(users)
