@@ -95,10 +95,16 @@ def rolling_text_files(events: DataFrame, path: str, checkpoint: str,
     ``bucket=yyyy-MM-dd--HH``. Files become visible only through the sink's
     commit log, so readers never see a half-written file, and a restart resumes
     after the last committed batch.
+
+    A writer keeps the files of two hours open, instead of sorting its share of the
+    batch by hour first: its memory does not grow with the batch.
     """
     lines = events.select(
         event_text("user_name", "url", "ts_ms").alias("value"),
         F.date_format(F.current_timestamp(), "yyyy-MM-dd--HH").alias("bucket"))
+    # The sink reads this session setting at every batch.
+    if events.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0":
+        events.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", 2)
     return (lines.repartition(writers).writeStream.format("text")
             .option("path", path).option("checkpointLocation", checkpoint)
             .option("maxRecordsPerFile", max_records_per_file)

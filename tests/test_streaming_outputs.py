@@ -21,3 +21,12 @@ def test_each_poll_is_a_complete_snapshot(spark, sf001):
     assert len(per_poll) >= 2
     assert set(per_poll.values()) == {users.count()}
     assert snaps.where(F.col("user_age").isNull()).count() == 0
+
+
+def test_rolling_files_are_written_without_a_sort(spark, sf001):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    spark.conf.unset(name)
+    lines = jobs.page_views_to_rolling_files(spark, sf001)
+    assert lines.count() == spark.read.parquet(f"{sf001}/page_views.parquet").count()
+    # Spark sorts a task's rows by folder first unless it may keep several files open.
+    assert int(spark.conf.get(name)) > 0
