@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_ROWS = 4_000_000
+# Without keys, one task sorts all rows of a range.
+GLOBAL_BUCKET_ROWS = 1_000_000
 
 _CARRY = "__carry"
 _BUCKET = "__bucket"
@@ -169,6 +171,13 @@ def plan_buckets(df: DataFrame, order: str, bucket_rows: int = DEFAULT_BUCKET_RO
     return Buckets(tuple(pieces))
 
 
+def _dealt(rows: DataFrame, buckets: Buckets, *columns: str) -> DataFrame:
+    """``rows`` brought together by ``columns``, over at least as many tasks as there are
+    ranges, so that no task's share grows with the input."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(buckets.count, *columns) if buckets.count > usual else rows
+
+
 def _order_key(agg: Agg, order: Sequence[str]) -> Column:
     """Sort key of a row for min_by / max_by: value first, then arrival order.
 
@@ -291,7 +300,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Sequ
                           *_carries(aggs, earlier))
              .where(F.col("__prev") > 0).drop("__prev")
              .withColumn(_CARRY, F.lit(True)))
-    rows = data.unionByName(carry, allowMissingColumns=True)
+    rows = _dealt(data.unionByName(carry, allowMissingColumns=True), buckets, *keys, _BUCKET)
     w = (Window.partitionBy(*keys, _BUCKET).orderBy(F.col(_CARRY).desc(), *order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     values = {a.name: _window_value(a, i, w) for i, a in enumerate(aggs)}
@@ -345,7 +354,7 @@ def running_with_state(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                           *_carries(aggs, earlier))
              .where((F.col("__prev") > 0) & (F.col(_BUCKET) >= 0)).drop("__prev")
              .withColumn(_CARRY, F.lit(True)))
-    rows = data.unionByName(carry, allowMissingColumns=True)
+    rows = _dealt(data.unionByName(carry, allowMissingColumns=True), buckets, *keys, _BUCKET)
     w = (Window.partitionBy(*keys, _BUCKET).orderBy(F.col(_CARRY).desc(), *order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     values = {a.name: _window_value(a, i, w) for i, a in enumerate(aggs)}
@@ -356,7 +365,7 @@ def running_with_state(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def prefix_max_before(df: DataFrame, order: str, value: str, name: str,
-                      bucket_rows: int = DEFAULT_BUCKET_ROWS, buckets: Buckets | None = None,
+                      bucket_rows: int = GLOBAL_BUCKET_ROWS, buckets: Buckets | None = None,
                       min_buckets: int | None = None) -> DataFrame:
     """Add ``name`` = greatest non-null ``value`` over rows with a strictly smaller ``order``.
 
@@ -379,7 +388,7 @@ def prefix_max_before(df: DataFrame, order: str, value: str, name: str,
              .where(F.col("__v").isNotNull())
              .withColumn(order, buckets.start(F.col(_BUCKET)) - F.lit(1))
              .withColumn(_CARRY, F.lit(True)))
-    rows = data.unionByName(carry, allowMissingColumns=True)
+    rows = _dealt(data.unionByName(carry, allowMissingColumns=True), buckets, _BUCKET)
     w = (Window.partitionBy(_BUCKET).orderBy(F.col(order))
          .rangeBetween(Window.unboundedPreceding, -1))
     return (rows.select(*base_cols, _CARRY, F.max("__v").over(w).alias(name))

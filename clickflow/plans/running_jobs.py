@@ -65,7 +65,7 @@ def top_user_count_so_far(spark: SparkSession, base: str,
     views = read_table(spark, base, "page_views", "ingest_seq", "user_name")
     stats = scan.order_stats(views, "ingest_seq")
     keyed = scan.plan_buckets(views, "ingest_seq", bucket_rows, 1, stats)
-    overall = scan.plan_buckets(views, "ingest_seq", bucket_rows,
+    overall = scan.plan_buckets(views, "ingest_seq", min(bucket_rows, scan.GLOBAL_BUCKET_ROWS),
                                 spark.sparkContext.defaultParallelism, stats)
     counted = scan.running(views, ["user_name"], ["ingest_seq"], [scan.count("user_count")],
                            buckets=keyed)

@@ -242,6 +242,13 @@ def test_split_equals_single_bucket_on_tie_heavy_data(spark):
     assert one == many
 
 
+def test_more_ranges_are_dealt_to_more_tasks(spark):
+    df = spark.range(400).selectExpr("id AS seq", "id % 7 AS ts", "id % 3 AS k")
+    for out in (scan.prefix_max_before(df, "seq", "ts", "m", bucket_rows=10),
+                scan.running(df, ["k"], ["seq"], [scan.count("n")], bucket_rows=10)):
+        assert out.rdd.getNumPartitions() >= 40 and out.count() == 400
+
+
 def test_prefix_max_before_excludes_ties(spark):
     df = spark.createDataFrame([(1, 5), (2, 3), (2, 9), (3, None), (4, 1), (5, 2)],
                                "seq long, ts long")
