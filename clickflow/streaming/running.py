@@ -179,7 +179,7 @@ def running_in_batches(stream: DataFrame, keys: Sequence[str], order: Sequence[s
 
 
 def global_running_stage(path: str, order: Sequence[str], aggs: Sequence[Agg],
-                         bucket_rows: int = scan.DEFAULT_BUCKET_ROWS):
+                         bucket_rows: int = scan.GLOBAL_BUCKET_ROWS):
     """A ``then`` step for ``running_in_batches``: running aggregates over all rows
     (one global group) in ``order``, carried between micro-batches in a one-row
     state stored per batch version under ``path``, so a retried batch finds the
