@@ -18,7 +18,7 @@ from clickflow.operators.windows import assign_windows
 
 
 def with_max_seen(df: DataFrame, order: str, ts_ms: str, name: str = "max_seen_ms",
-                  bucket_rows: int = scan.DEFAULT_BUCKET_ROWS,
+                  bucket_rows: int = scan.GLOBAL_BUCKET_ROWS,
                   min_buckets: int | None = None) -> DataFrame:
     """Add the greatest ``ts_ms`` among rows with a smaller ``order`` (null for none)."""
     return scan.prefix_max_before(df, order, ts_ms, name, bucket_rows=bucket_rows,
@@ -26,7 +26,7 @@ def with_max_seen(df: DataFrame, order: str, ts_ms: str, name: str = "max_seen_m
 
 
 def with_event_time(df: DataFrame, order: str, ts_ms: str, delay_ms: int = 0,
-                    bucket_rows: int = scan.DEFAULT_BUCKET_ROWS) -> DataFrame:
+                    bucket_rows: int = scan.GLOBAL_BUCKET_ROWS) -> DataFrame:
     """Rows with an event time, each with the watermark in force when it arrived.
 
     Adds ``event_time`` (timestamp), ``watermark_ms`` (``M - delay - 1``, null
@@ -45,7 +45,7 @@ def with_event_time(df: DataFrame, order: str, ts_ms: str, delay_ms: int = 0,
 
 def windows_with_lateness(df: DataFrame, order: str, ts_ms: str, size_ms: int, slide_ms: int,
                           delay_ms: int = 0,
-                          bucket_rows: int = scan.DEFAULT_BUCKET_ROWS) -> DataFrame:
+                          bucket_rows: int = scan.GLOBAL_BUCKET_ROWS) -> DataFrame:
     """Every (row, window) pair with ``watermark_ms`` and ``dropped``.
 
     ``watermark_ms`` is ``M(q)``, the greatest earlier event time; a pair is
