@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 1_000_000
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -37,6 +39,16 @@ def assign_windows(df: DataFrame, ts_ms: str, size_ms: int, slide_ms: int,
             .withColumn(end, F.col(start) + F.lit(size_ms)))
 
 
+def short_window_pairs(df: DataFrame, ts_ms: str, item: str, size_ms: int, slide_ms: int) -> DataFrame:
+    """``assign_windows`` for windows so short that most items are seen in them once, and
+    counting them saves no memory. A large table's pairs are brought together by window and
+    item in tasks of about ROWS_PER_TASK rows of ``df``."""
+    pairs = assign_windows(df, ts_ms, size_ms, slide_ms)
+    tasks = -(-df.count() // ROWS_PER_TASK)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(tasks, "window_start", item) if tasks > usual else pairs
+
+
 def window_counts(df: DataFrame, ts_ms: str, item: str, size_ms: int, slide_ms: int,
                   count: str = "view_count") -> DataFrame:
     """Rows per (window, item): ``window_start, window_end, item, count``."""

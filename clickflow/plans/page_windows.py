@@ -72,8 +72,8 @@ TEN_SECOND_TOP_URLS_SQL = _top_urls_sql(TEN_SECONDS, FIVE_SECONDS)
 def sliding_url_counts(spark: SparkSession, base: str) -> DataFrame:
     """Views per URL in each 10-second window sliding by 5 seconds, with bounds."""
     views = _views(spark, base, "url", "ts_ms")
-    return (win.window_counts(views, "ts_ms", "url", TEN_SECONDS, FIVE_SECONDS)
-            .select("window_start", "window_end", "url", "view_count"))
+    return (win.short_window_pairs(views, "ts_ms", "url", TEN_SECONDS, FIVE_SECONDS)
+            .groupBy("window_start", "window_end", "url").agg(F.count(F.lit(1)).alias("view_count")))
 
 
 SLIDING_URL_COUNTS_SQL = f"""

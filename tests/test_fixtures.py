@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from clickflow.functions.text import event_text, ms_text, tokens, url_count_text
 from clickflow.operators import enrich, scan
 from clickflow.operators import windows as win
+from clickflow.plans import page_windows
 from clickflow.plans.event_jobs import expand_by_user
 from clickflow.plans.page_windows import render_top_report
 from clickflow.plans.word_jobs import count_words, tokenize
@@ -249,6 +250,14 @@ def test_more_ranges_are_dealt_to_more_tasks(spark):
         assert out.rdd.getNumPartitions() >= 40 and out.count() == 400
 
 
+def test_short_windows_of_a_large_table_are_dealt_to_more_tasks(spark, sf001, monkeypatch):
+    few = page_windows.sliding_url_counts(spark, sf001)
+    monkeypatch.setattr(win, "ROWS_PER_TASK", 2000)
+    many = page_windows.sliding_url_counts(spark, sf001)
+    assert many.rdd.getNumPartitions() >= 20
+    assert many.exceptAll(few).count() == 0 and many.count() == few.count()
+
+
 def test_prefix_max_before_excludes_ties(spark):
     df = spark.createDataFrame([(1, 5), (2, 3), (2, 9), (3, None), (4, 1), (5, 2)],
                                "seq long, ts long")
