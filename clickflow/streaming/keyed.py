@@ -129,7 +129,7 @@ def window_aggregate(df: DataFrame, key: str, ts_ms: str, size_ms: int, slide_ms
                    .withColumn("window_start", F.unix_millis(F.col("__w.start")))
                    .withColumn("window_end", F.unix_millis(F.col("__w.end"))))
     else:
-        pairs = win.assign_windows(df, ts_ms, size_ms, slide_ms)
+        pairs = win.short_window_pairs(df, ts_ms, key, size_ms, slide_ms)
         grouped = pairs.groupBy(key, "window_start", "window_end").agg(*values)
     return grouped.select(*finish(F.col(key), F.col("window_start"), F.col("window_end"),
                                   [F.col(n) for n in names]))
