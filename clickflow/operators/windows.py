@@ -41,12 +41,13 @@ def assign_windows(df: DataFrame, ts_ms: str, size_ms: int, slide_ms: int,
 
 def short_window_pairs(df: DataFrame, ts_ms: str, item: str, size_ms: int, slide_ms: int) -> DataFrame:
     """``assign_windows`` for windows so short that most items are seen in them once, and
-    counting them saves no memory. A large table's pairs are brought together by window and
-    item in tasks of about ROWS_PER_TASK rows of ``df``."""
+    counting them before they are brought together saves nothing: a task would hold all pairs
+    of its part of a file. The pairs of more than ROWS_PER_TASK rows come dealt out by window
+    and item, to tasks of at most about as many rows of ``df``."""
     pairs = assign_windows(df, ts_ms, size_ms, slide_ms)
     tasks = -(-df.count() // ROWS_PER_TASK)
     usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pairs.repartition(tasks, "window_start", item) if tasks > usual else pairs
+    return pairs.repartition(max(tasks, usual), "window_start", item) if tasks > 1 else pairs
 
 
 def window_counts(df: DataFrame, ts_ms: str, item: str, size_ms: int, slide_ms: int,

@@ -60,8 +60,8 @@ HOURLY_TOP_URLS_SQL = _top_urls_sql(ONE_HOUR, HALF_HOUR)
 
 def ten_second_top_urls(spark: SparkSession, base: str) -> DataFrame:
     """Top two URLs per 10-second window sliding by 5 seconds, counting every event."""
-    views = _views(spark, base, "url", "ts_ms")
-    return win.window_top_n(views, "ts_ms", "url", TEN_SECONDS, FIVE_SECONDS, TOP_N)
+    return (win.top_n(sliding_url_counts(spark, base), "window_start", "url", "view_count", TOP_N)
+            .select("window_start", "window_end", F.col("rank").cast("int").alias("rank"), "url", "view_count"))
 
 
 TEN_SECOND_TOP_URLS_SQL = _top_urls_sql(TEN_SECONDS, FIVE_SECONDS)

@@ -5,7 +5,7 @@ import collections
 from pyspark.sql import functions as F
 
 from clickflow.operators import heavy_hitters as hh
-from clickflow.operators import layout
+from clickflow.operators import layout, windows
 from clickflow.operators.windows import window_counts
 from clickflow.plans import event_jobs, page_windows, word_jobs
 
@@ -92,3 +92,13 @@ def test_sketch_keeps_a_hot_item_under_heavy_pruning(spark):
     found = {r.item: r.n_est for r in hh.heavy_hitters(df, "item", 0.01, 0.004).collect()}
     assert set(found) == {"hot", None}
     assert abs(found["hot"] - 3000) <= 0.004 * len(data)
+
+
+def test_short_windows_of_a_large_table_come_together(spark, monkeypatch):
+    """More rows than one task may count, but fewer tasks than there are shuffle partitions."""
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 100)
+    views = spark.range(0, 400, 1, 4).select((F.col("id") % 100 * 1000).alias("ts_ms"), (F.col("id") % 3).cast("string").alias("url"))
+    pairs = windows.short_window_pairs(views, "ts_ms", "url", 10_000, 5_000)
+    tasks = pairs.withColumn("task", F.spark_partition_id()).groupBy("window_start", "url").agg(
+        F.count_distinct("task").alias("tasks"), F.count(F.lit(1)).alias("n")).collect()
+    assert sum(r.n for r in tasks) == 800 and {r.tasks for r in tasks} == {1}
