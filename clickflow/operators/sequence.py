@@ -9,28 +9,37 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickflow.operators import scan
 
 
+def _before(fields: Sequence[str], rows: WindowSpec) -> Column:
+    """The row before as a struct of ``fields``. They are looked up one by one: a struct would
+    be shuffled and sorted with the columns that it repeats."""
+    return F.when(F.lag(F.lit(True)).over(rows), F.struct(*[F.lag(f).over(rows).alias(f) for f in fields]))
+
+
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Sequence[str], name: str,
-                  bucket_rows: int = scan.DEFAULT_BUCKET_ROWS) -> DataFrame:
+                  bucket_rows: int = scan.DEFAULT_BUCKET_ROWS, ranges: scan.Buckets | None = None) -> DataFrame:
     """Add ``name``: a struct of ``fields`` of the key's row just before, null for the first.
 
-    The first column of ``order`` is a whole number and never null. Null keys are one key."""
-    ranges = scan.plan_buckets(df, order[0], bucket_rows)
-    value = F.struct(*fields)
+    The first column of ``order`` is a whole number and never null. Null keys are one key.
+    Planning the ``ranges`` runs ``df`` once; where that is costly, pass those of a table with
+    about the same order."""
+    ranges = ranges or scan.plan_buckets(df, order[0], bucket_rows)
     if ranges.count <= 1:
-        return df.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
-    rows = df.withColumns({"__range": ranges.of(F.col(order[0])), "__value": value, "__carry": F.lit(False)})
-    last = rows.groupBy(*keys, "__range").agg(F.max_by("__value", F.struct(*order)).alias("__value"))
+        return df.withColumn(name, _before(fields, Window.partitionBy(*keys).orderBy(*order)))
+    rows = df.withColumns({"__range": ranges.of(F.col(order[0])), "__carry": F.lit(False)})
+    last = rows.groupBy(*keys, "__range").agg(F.max_by(F.struct(*fields), F.struct(*order)).alias("__value"))
     # One row per key and range: the last row of the range before that has any.
     carried = (last.withColumn("__value", F.lag("__value").over(Window.partitionBy(*keys).orderBy("__range")))
-               .where(F.col("__value").isNotNull()).withColumn("__carry", F.lit(True)))
+               .where(F.col("__value").isNotNull())
+               .select(*keys, "__range", *[F.col("__value")[f].alias(f) for f in fields if f not in keys],
+                       F.lit(True).alias("__carry")))
     within = Window.partitionBy(*keys, "__range").orderBy(F.col("__carry").desc(), *order)
-    return (rows.unionByName(carried, allowMissingColumns=True).withColumn(name, F.lag("__value").over(within))
+    return (rows.unionByName(carried, allowMissingColumns=True).withColumn(name, _before(fields, within))
             .where(~F.col("__carry")).select(*df.columns, name))
 
 

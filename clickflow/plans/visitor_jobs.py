@@ -20,10 +20,9 @@ ONE_DAY = 24 * ONE_HOUR
 
 def first_deliveries(views: DataFrame) -> DataFrame:
     """One row per ``view_id``: its row with the smallest ``ingest_seq``."""
-    values = [c for c in views.columns if c not in ("view_id", "ingest_seq")]
-    first = views.groupBy("view_id").agg(F.min("ingest_seq").alias("ingest_seq"),
-                                         F.min_by(F.struct(*values), "ingest_seq").alias("first"))
-    return first.select("view_id", "ingest_seq", *[F.col("first")[c].alias(c) for c in values])
+    values = ["ingest_seq", *[c for c in views.columns if c not in ("view_id", "ingest_seq")]]
+    first = views.groupBy("view_id").agg(F.min(F.struct(*values)).alias("first"))
+    return first.select("view_id", *[F.col("first")[c].alias(c) for c in values])
 
 
 def _views(spark: SparkSession, base: str, *columns: str) -> DataFrame:
@@ -63,7 +62,9 @@ FROM n GROUP BY user_name, session
 def page_transitions(spark: SparkSession, base: str, bucket_rows: int = scan.DEFAULT_BUCKET_ROWS) -> DataFrame:
     """How often a user's next view within 30 minutes went from one URL to another, or the same."""
     views = _views(spark, base, "user_name", "url", "ts_ms").dropna(subset=["user_name", "url", "ts_ms"])
-    pairs = sequence.with_previous(views, ["user_name"], ["ts_ms", "ingest_seq"], ["url", "ts_ms"], "before", bucket_rows)
+    # Repeated deliveries hardly move the ranges, and the feed can be measured without a shuffle.
+    ranges = scan.plan_buckets(read_table(spark, base, "page_views", "ts_ms"), "ts_ms", bucket_rows)
+    pairs = sequence.with_previous(views, ["user_name"], ["ts_ms", "ingest_seq"], ["url", "ts_ms"], "before", ranges=ranges)
     return (pairs.where(F.col("ts_ms") - F.col("before.ts_ms") <= PAUSE_MS)
             .groupBy(F.col("before.url").alias("from_url"), F.col("url").alias("to_url")).agg(F.count(F.lit(1)).alias("n")))
 

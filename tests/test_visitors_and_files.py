@@ -7,7 +7,7 @@ import pytest
 from conftest import multiset, rows
 from pyspark.sql import functions as F
 
-from clickflow.operators import sequence
+from clickflow.operators import scan, sequence
 from clickflow.operators.reduce import fold_in_order
 from clickflow.plans import enrich_jobs, visitor_jobs, word_jobs
 
@@ -57,6 +57,17 @@ def test_neighbours_cross_ranges(spark):
     assert [(r.i, r.k, r.v, r.p.v if r.p else None) for r in found.orderBy("i").collect()] == expected
 
 
+def test_neighbours_take_ranges_of_another_table(spark):
+    """Ranges measured on rows that repeat and reach further, as in a feed with resent views."""
+    data = [(i, "hot" if i % 3 else None, i * i) for i in range(300)]
+    df = spark.createDataFrame(data, "i long, k string, v long")
+    ranges = scan.plan_buckets(df.union(df).select("i").union(spark.range(290, 400)), "i", 50)
+    assert ranges.count > 5
+    found = sequence.with_previous(df, ["k"], ["i"], ["v", "k"], "p", ranges=ranges)
+    expected = [(i, next((data[j][2:0:-1] for j in range(i - 1, -1, -1) if data[j][1] == k), None)) for i, k, _ in data]
+    assert [(r.i, tuple(r.p) if r.p else None) for r in found.orderBy("i").collect()] == expected
+
+
 def test_funnel_follows_the_steps_in_order(spark):
     """Made-up views: a busy user whose sessions span many half hours, times that tie, and nulls."""
     draw = random.Random(3)
