@@ -109,6 +109,13 @@ FROM page_views
 
 # ---------------------------------------------------------------- words
 
+def spread_tokens(lines: DataFrame) -> DataFrame:
+    """``line_id, pos, word`` of every token. A landed file is often one task; its lines are
+    dealt out to all cores before they are split."""
+    dealt = lines.select("line_id", "line").repartition(lines.sparkSession.sparkContext.defaultParallelism)
+    return dealt.select("line_id", F.posexplode(tokens("line")).alias("pos", "word"))
+
+
 def stream_word_counts(spark: SparkSession, base: str, out: str | None = None,
                        max_files_per_trigger: int = 1, file_glob: str | None = None) -> DataFrame:
     """Running word counts over landed lines read as a stream, restartable.
@@ -120,7 +127,7 @@ def stream_word_counts(spark: SparkSession, base: str, out: str | None = None,
     """
     out = out or work_path(spark, "stream_word_count")
     lines = _landed(spark, base, "text_lines", max_files_per_trigger, file_glob)
-    toks = lines.select("line_id", F.posexplode(tokens("line")).alias("pos", "word"))
+    toks = spread_tokens(lines)
     io.finish(running_in_batches(toks, ["word"], ["line_id", "pos"], [scan.count("n")],
                                f"{out}/counts", f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/counts/rows").select("word", "n")
@@ -229,7 +236,7 @@ def stream_running_word_counts(spark: SparkSession, base: str, out: str | None =
     batches, for files that land in line order."""
     out = out or work_path(spark, "bounded_stream_word_count")
     lines = _landed(spark, base, "text_lines", max_files_per_trigger)
-    toks = lines.select("line_id", F.posexplode(tokens("line")).alias("pos", "word"))
+    toks = spread_tokens(lines)
     io.finish(running_in_batches(toks, ["word"], ["line_id", "pos"], [scan.count("n")],
                                f"{out}/counts", f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/counts/rows").select(

@@ -31,22 +31,26 @@ class VersionedBuckets:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]),
                       F.lit(self.buckets)).cast("int")
 
-    def exists(self) -> bool:
-        """Whether any version has been recorded (checked on the file system)."""
+    def _recorded(self) -> list[int]:
+        """The versions recorded so far (the names of their folders on the file system)."""
         jvm = self.spark.sparkContext._jvm
         folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/versions")
         fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(folder))
+        names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+        return [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
+
+    def exists(self) -> bool:
+        """Whether any version has been recorded."""
+        return bool(self._recorded())
 
     def state(self, before: int) -> dict[int, int]:
-        """Bucket -> version of the last recorded state before version ``before``."""
-        if not self.exists():
-            return {}
-        recorded = self.spark.read.parquet(f"{self.path}/versions").where(F.col("batch") < before)
-        last = recorded.agg(F.max("batch")).first()[0]
-        if last is None:
+        """Bucket -> version of the last recorded state before version ``before``. Only that
+        record is read, so a batch takes no longer the more there were before it."""
+        earlier = [version for version in self._recorded() if version < before]
+        if not earlier:
             return {}
-        return {r.bucket: r.version for r in recorded.where(F.col("batch") == last).collect()}
+        last = self.spark.read.schema("bucket int, version long").parquet(f"{self.path}/versions/batch={max(earlier)}")
+        return {r.bucket: r.version for r in last.collect()}
 
     def read(self, state: dict[int, int], buckets: Sequence[int] | None = None) -> DataFrame | None:
         """The rows of ``buckets`` (all when None) in ``state``; None when there are none."""

@@ -36,3 +36,10 @@ def test_arrival_windows_stream_equals_table(spark, sf001):
     got = jobs.stream_arrival_window_word_counts(spark, sf001)
     want = word_jobs.arrival_window_word_counts(spark, sf001)
     assert multiset(got.toPandas()) == multiset(want.toPandas())
+
+
+def test_lines_of_one_file_are_split_by_several_tasks(spark):
+    lines = spark.range(200).select(F.col("id").alias("line_id"), F.lit("a b a").alias("line")).coalesce(1)
+    found = jobs.spread_tokens(lines).withColumn("task", F.spark_partition_id())
+    assert found.select("task").distinct().count() > 1
+    assert found.groupBy("pos", "word").count().orderBy("pos").collect() == [(0, "a", 200), (1, "b", 200), (2, "a", 200)]
