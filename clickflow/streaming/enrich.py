@@ -7,7 +7,8 @@ the state store, whatever it holds, so their number does not grow with the users
 group, the processor keeps:
 
 * ``versions``: its users' dimension versions still needed (list state), and
-* ``pending``: facts waiting for their answer (list state),
+* ``pending``: facts waiting for their answer (list state; an entry holds many facts, each
+  as ``visit_id, user_id, user_name, ts_ms``),
 
 and one event-time timer at a time, set to the next moment a waiting fact can be
 answered. A fact is answered when the watermark passes its time: with the
@@ -22,6 +23,7 @@ final once no earlier version can still come.
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_right
 from collections import defaultdict
 from typing import Iterator, Sequence
@@ -46,10 +48,19 @@ _VERSION = T.StructType([
     T.StructField("user_sex", T.StringType()), T.StructField("user_age", T.IntegerType()),
 ])
 _SETTLED = T.StructType([T.StructField("watermark", T.LongType())])
-_FACT = T.StructType([
-    T.StructField("visit_id", T.LongType()), T.StructField("user_id", T.StringType()),
-    T.StructField("user_name", T.StringType()), T.StructField("ts_ms", T.LongType()),
-])
+_FACTS = T.StructType([T.StructField("facts", T.StringType())])
+FACTS_PER_ENTRY = 5_000
+
+
+def _pack(facts: list[tuple]) -> list[tuple]:
+    """Waiting facts as entries of a list state, many to an entry: each entry passes between
+    Python and the state store on its own."""
+    return [(json.dumps(facts[i:i + FACTS_PER_ENTRY]),) for i in range(0, len(facts), FACTS_PER_ENTRY)]
+
+
+def _unpack(entries: Iterator[tuple]) -> Iterator[list]:
+    for entry in entries:
+        yield from json.loads(entry[0])
 
 
 def _current(versions: Sequence[tuple], t: int):
@@ -70,7 +81,7 @@ class DeferredLookup(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.versions = handle.getListState("versions", _VERSION)
-        self.pending = handle.getListState("pending", _FACT)
+        self.pending = handle.getListState("pending", _FACTS)
         # The watermark this key was last settled at: every timer of a key that
         # expires in one micro-batch sees the same watermark, and the first one
         # settles all of them.
@@ -92,7 +103,7 @@ class DeferredLookup(StatefulProcessor):
         if new_versions:
             self.versions.appendList(new_versions)
         if new_facts:
-            self.pending.appendList(new_facts)
+            self.pending.appendList(_pack(new_facts))
             # New facts must be looked at even if the watermark has not moved.
             self.settled.clear()
             # One timer, at the earliest new fact; settling schedules the next.
@@ -111,7 +122,7 @@ class DeferredLookup(StatefulProcessor):
         for of_user in versions.values():
             of_user.sort(key=lambda v: v[1:3])
         waiting, out = [], []
-        for visit_id, user_id, user_name, ts in self.pending.get():
+        for visit_id, user_id, user_name, ts in _unpack(self.pending.get()):
             of_user = versions.get(user_id, ())
             now = _current(of_user, ts)
             if ts <= watermark and now is not None:
@@ -128,7 +139,7 @@ class DeferredLookup(StatefulProcessor):
         if out:
             self.pending.clear()
             if waiting:
-                self.pending.put(waiting)
+                self.pending.put(_pack(waiting))
         if waiting:
             # The next moment a waiting fact can be answered: its time, or its
             # time plus the grace once the first lookup has failed.

@@ -73,3 +73,22 @@ def test_one_state_key_answers_many_users():
     assert got == ({(f"u{u}", u * 10, u, False, True) for u in users}
                    | {(f"u{u}", u * 10 - 7000, 0, True, False) for u in users})
     assert lookup.pending.get() == [] and len(lookup.versions.get()) == len(users)
+
+
+def test_waiting_facts_share_state_entries():
+    """Made-up visits without a version: many wait in one entry, and the early ones leave it."""
+    states, timers, settled = [], [], SimpleNamespace(get=lambda: None, clear=lambda: None, update=lambda v: None)
+    lookup = DeferredLookup()
+    lookup.init(SimpleNamespace(getListState=lambda *_: states.append(Kept()) or states[-1],
+                                getValueState=lambda *_: settled, registerTimer=timers.append))
+    visits = pd.DataFrame([(1, f"é{i}", i * 100, i, None) for i in range(200)],
+                          columns=["kind", "user_id", "ts_ms", "visit_id", "user_name"])
+    unused = {"changed_ms": None, "change_id": None, "user_sex": None, "user_age": None}
+    list(lookup.handleInputRows((3,), iter([visits.assign(**unused)]), None))
+    assert len(lookup.pending.get()) == 1
+    found = []
+    for watermark in (10_000, 100_000):
+        clock = SimpleNamespace(getCurrentWatermarkInMs=lambda: watermark)
+        found.append([(r.visit_id, r.user_id, r.user_name) for r in pd.concat(lookup.handleExpiredTimer((3,), clock, None)).itertuples()])
+    assert found == [[(i, f"é{i}", None) for i in range(51)], [(i, f"é{i}", None) for i in range(51, 200)]]
+    assert lookup.pending.get() == []
