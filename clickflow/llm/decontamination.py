@@ -69,6 +69,24 @@ def _stretch_score(words: Column, at: Column, passage: Column, passage_at: Colum
     return F.aggregate(F.sequence(first, last), zero, step, lambda acc: acc["best"])
 
 
+def _with_words(texts: DataFrame) -> DataFrame:
+    """``texts`` with the array ``words`` in place of ``text``."""
+    return texts.withColumn("words", _words(F.col("text"))).drop("text")
+
+
+def _sifted(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Drop most rows whose ``key``, a hash, is not in ``keys``, and none of the others.
+
+    What is broadcast stays small however many keys there are: a key sets one bit in each
+    of the four numbers of its slot, and there are at most BROADCAST_SEEDS slots."""
+    names = [f"_marks{k}" for k in range(4)]
+    slot = F.expr(f"shiftrightunsigned({key}, 24) % {BROADCAST_SEEDS}").alias("_slot")
+    bits = [F.expr(f"shiftleft(1L, int(shiftright({key}, {6 * k}) & 63))") for k in range(4)]
+    sieve = keys.groupBy(slot).agg(*[F.bit_or(bit).alias(name) for name, bit in zip(names, bits)])
+    marked = reduce(Column.__and__, [F.col(name).bitwiseAND(bit) != 0 for name, bit in zip(names, bits)])
+    return rows.withColumn("_slot", slot).join(F.broadcast(sieve), "_slot").where(marked).drop("_slot", *names)
+
+
 def _hits(texts: DataFrame, items: DataFrame, masks: tuple[str, ...], min_score: int) -> DataFrame:
     """``id``, ``text_key``, ``item``, ``at`` and ``score`` of places where a text and
     an item agree under one of the masks, and well enough around it."""
@@ -76,17 +94,27 @@ def _hits(texts: DataFrame, items: DataFrame, masks: tuple[str, ...], min_score:
     seeds = _seeds(items, masks).withColumn("item_before", before("at")).select(
         "seed", "item_key", F.col("at").alias("item_at"), "item_before")
     passages = items.select("item_key", "item", F.col("words").alias("passage"))
-    if seeds.count() <= BROADCAST_SEEDS:
-        seeds, passages = F.broadcast(seeds), F.broadcast(passages)
     # A hit that goes on from one a word earlier adds nothing: the first is scored.
-    first = (F.col("at") == 0) | (F.col("item_at") == 0) | (before("at") != F.col("item_before"))
+    first = lambda text_before: (
+        (F.col("at") == 0) | (F.col("item_at") == 0) | (text_before != F.col("item_before")))
+    places = _seeds(_with_words(texts), masks)
+    if seeds.count() <= BROADCAST_SEEDS:
+        found = places.join(F.broadcast(seeds), "seed").where(first(before("at")))
+        passages = F.broadcast(passages)
+    else:
+        # Places are shuffled without their text, which is read again where there are hits. Spark takes all
+        # places of a table for no larger than the table and might broadcast them, hence the hint.
+        hits = (_sifted(places, "seed", seeds).select("text_key", "at", "seed", before("at").alias("text_before"))
+                .join(seeds.hint("merge"), "seed").where(first(F.col("text_before")))
+                .select("text_key", "at", "item_key", "item_at").distinct().checkpoint())
+        # Merged too: a broadcast join would split a text anew for each of its hits.
+        found = _with_words(_sifted(texts, "text_key", hits)).join(hits.hint("merge"), "text_key")
     # Of a long text with many hits, each takes along only the words that its score can depend on.
     around = F.slice("words", F.greatest(F.col("at") - REACH, F.lit(0)) + 1, 2 * REACH + 1)
-    hits = (_seeds(texts, masks).join(seeds, "seed").where(first)
-            .select("id", "text_key", "item_key", "at", "item_at", around.alias("around"))
-            .join(passages, "item_key"))
+    found = (found.select("id", "text_key", "item_key", "at", "item_at", around.alias("around"))
+             .join(passages, "item_key"))
     score = _stretch_score(F.col("around"), F.least("at", F.lit(REACH)), F.col("passage"), F.col("item_at"))
-    return (hits.select("id", "text_key", "item", "at", F.size("passage").alias("length"), score.alias("score"))
+    return (found.select("id", "text_key", "item", "at", F.size("passage").alias("length"), score.alias("score"))
             .where(F.col("score") >= F.least(F.lit(min_score), F.col("length"))).drop("length"))
 
 
@@ -102,14 +130,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     than LEAST_WORDS words, match nothing. Repeated rows give one row together.
 
     The hashed benchmark is broadcast while its rows are at most BROADCAST_SEEDS,
-    each a few numbers; a larger one is joined by shuffling on the hash. Texts are read
-    once more for each length of items shorter than the shortest mask, if there are any."""
+    each a few numbers. For a larger one, the places of texts that may match are shuffled
+    on the hash, the hits are checkpointed, and texts with hits are read again. Texts are
+    read once more for each length of items shorter than the shortest mask, if there are any."""
     if len({mask.count("1") for mask in masks}) != 1:
         raise ValueError("masks must pick equally many words")
     items = (benchmark.select(F.col(item_col).alias("item"), _words(F.col(item_text_col)).alias("words"))
              .withColumn("item_key", F.xxhash64("item", "words")).dropDuplicates(["item_key"]))
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_key"),
-                        _words(F.col(text_col)).alias("words"))
+                        F.col(text_col).alias("text"))
     size, shortest = F.size("words"), min(map(len, masks))
     lengths = items.select(size.alias("n")).where(F.col("n").between(LEAST_WORDS, shortest - 1)).distinct().collect()
     searches = [(items.where(size >= shortest), masks), *((items.where(size == n), ("1" * n,)) for n, in lengths)]

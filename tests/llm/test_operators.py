@@ -135,6 +135,22 @@ def test_a_long_text_with_many_hits_fits_in_memory(spark):
     assert [(r.doc_id, r.item_id, r.score, r.first_word) for r in found] == [(0, 0, 30, 1)]
 
 
+def test_a_benchmark_too_large_to_broadcast_is_found_in_long_texts(spark, monkeypatch):
+    items, (long, other) = invented(3, 6, 30), invented(4, 2, 20_000)
+    changed = items[2].split()
+    changed[9] = "zzz"
+    copied = " ".join([long, items[0], items[0], *changed, other])
+    benchmark = table(spark, [*items, "name six kinds of trees"]).withColumnRenamed("doc_id", "item_id")
+    docs = table(spark, [copied, other, copied, None, items[4], "now name six kinds of trees"])
+    docs = docs.union(docs.where("doc_id = 4")).union(docs.where("doc_id = 4").withColumn("doc_id", F.lit(None)))
+    expected = multiset(decontamination.find_passages(docs, benchmark).toPandas())
+    monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", 10)
+    found = decontamination.find_passages(docs, benchmark)
+    assert multiset(found.toPandas()) == expected
+    assert {(r.doc_id, r.item_id, r.first_word) for r in found.collect()} == {
+        (0, 0, 20_000), (0, 2, 20_060), (2, 0, 20_000), (2, 2, 20_060), (4, 4, 0), (None, 4, 0), (5, 6, 1)}
+
+
 def test_filters_take_tables_with_columns_named_like_their_own(spark):
     text = " ".join(f"word{i}" for i in range(30))
     docs = table(spark, [text, text, "another text"])
