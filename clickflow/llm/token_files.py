@@ -11,12 +11,14 @@ Spark's own writer commits the files, so lost executors leave no partial table.
 from __future__ import annotations
 
 import hashlib
+import re
 from array import array
 from collections.abc import Iterator
-from string import punctuation
+from string import ascii_letters, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,11 +34,14 @@ from clickflow.session import ship_package
 BLOCK_BYTES = 1 << 18
 SAMPLE_DOCS, SAMPLE_CHARS, DICTIONARY_BYTES = 512, 20_000, 64 << 10
 LEVEL = 3
+# Texts are cut into words this many bytes at a time, which takes about ten times the memory.
+CUT_BYTES = 2 << 20
 
-
-# White space other than the space and the line feed.
-OTHER_SPACE = "\t\v\f\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(
+# White space beyond ASCII's six characters, which are all told apart from words here.
+OTHER_SPACE = "\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(
     map(chr, range(0x2000, 0x200B)))
+# Whether each byte is ASCII white space, and whether it is an ASCII letter.
+SPACES, LETTERS = (np.isin(np.arange(0x100), list(kind.encode())) for kind in (whitespace, ascii_letters))
 
 # The character that stands for each byte in the pieces of a byte-level tokenizer:
 # printable ones for themselves, the others for those from U+0100 on, in order.
@@ -50,54 +55,80 @@ LETTERS_END = "\u0530"
 class Encoder:
     """Turns texts into serialized token ids.
 
-    With a byte-level BPE, a text's ids are those of its words one after the other
-    as long as single spaces and line feeds divide them, so each distinct word is
-    encoded once; other texts and tokenizers go through whole."""
+    With a byte-level BPE, a text's ids are those of its words one after the other.
+    Texts are therefore cut into words many at a time, and each distinct word is looked
+    up once; texts with special tokens or unusual white space go through whole, and so
+    do those of other tokenizers."""
 
     def __init__(self, tokenizer: str, limit: int = 200_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known = Memo(self._word_ids, limit)
         split, model = self.tokenizer.pre_tokenizer, self.tokenizer.model
-        self.by_word = (isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
-                        and self.tokenizer.normalizer is None and isinstance(model, BPE) and not model.dropout)
-        # A special token made of letters or of marks could hide in a plain word.
-        special = [t.content.strip() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.plain_letters = all(t.strip(punctuation) and not t.isalpha() for t in special)
+        by_word = (isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
+                   and self.tokenizer.normalizer is None and isinstance(model, BPE) and not model.dropout)
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Finds the texts that go through whole; the empty pattern finds all.
+        self.whole = "|".join([f"[{OTHER_SPACE}]", *special]) if by_word else ""
         self.merge = model.tokenize
-        self.marks = Memo(self._merged, 10_000)
 
     def _ids(self, text: str) -> bytes:
         # Without character offsets, which nobody asks for, this takes half the time.
         [found] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return array(self.dtype.char, found.ids).tobytes()
 
-    def _split(self, text: str) -> list[str] | None:
-        """Words with the space before them, and line feeds; None if white space
-        comes in any other form."""
-        if not self.by_word or "\0" in text or any(c in text for c in OTHER_SPACE):
-            return None
-        words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-        return None if "" in words or " " in words else words
-
-    def _merged(self, part: str) -> bytes:
-        """Ids of letters alone or marks alone: such a run is never cut before its bytes are merged."""
-        characters = (part.replace(" ", SPACE_CHARACTER) if part.isascii()
-                      else part.encode().decode("latin-1").translate(BYTE_CHARACTERS))
-        return array(self.dtype.char, [piece.id for piece in self.merge(characters)]).tobytes()
-
     def _word_ids(self, word: str) -> bytes:
-        """Ids of a word: letters with marks after them go straight to the model."""
+        """Ids of a word: letters go straight to the model, marks after them are looked up."""
         letters = word.rstrip(punctuation)
-        if not (self.plain_letters and letters.removeprefix(" ").isalpha() and max(letters) < LETTERS_END):
+        if not (letters.removeprefix(" ").isalpha() and (letters.isascii() or max(letters) < LETTERS_END)):
             return self._ids(word)
-        return self._merged(letters) + (self.marks[word[len(letters):]] if len(letters) < len(word) else b"")
+        if len(letters) < len(word):
+            return self.known[letters] + self.known[word[len(letters):]]
+        characters = (word.replace(" ", SPACE_CHARACTER) if word.isascii()
+                      else word.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+        return array(self.dtype.char, [piece.id for piece in self.merge(characters)]).tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _by_word(self, texts: pa.LargeStringArray) -> list[bytes]:
+        """Serialized ids of texts without special tokens and unusual white space."""
+        words, first = cut_words(texts)
+        if not len(words):
+            return [b""] * len(texts)
+        words = words.dictionary_encode()
+        known = [self.known[word] for word in words.dictionary.to_numpy(zero_copy_only=False)]
+        _, places, data = pa.array(known, pa.large_binary()).take(words.indices).buffers()
+        places = np.frombuffer(places, np.int64)[first].tolist()
+        return [data[a:b].to_pybytes() for a, b in zip(places, places[1:])]
+
+    def encode(self, texts: list[str] | pa.Array) -> list[bytes]:
         """Serialized ids of each text."""
-        split = map(self._split, texts)
-        return [b"".join(map(self.known.__getitem__, words)) if words else self._ids(text)
-                for text, words in zip(texts, split, strict=True)]
+        texts = (texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())).cast(pa.large_string())
+        whole = pc.match_substring_regex(texts, self.whole)
+        plain = texts.filter(pc.invert(whole))
+        parts = np.flatnonzero(np.diff(np.cumsum(pc.binary_length(plain)) // CUT_BYTES, prepend=-1)).tolist()
+        by_word = (ids for a, b in zip(parts, [*parts[1:], len(plain)]) for ids in self._by_word(plain[a:b]))
+        return [self._ids(texts[i].as_py()) if alone else next(by_word) for i, alone in enumerate(whole.to_pylist())]
+
+
+def cut_words(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The words of all texts in one array, and where those of each text begin and the last ones end.
+
+    The cuts are some of those that a byte-level tokenizer makes: a word takes along one
+    space before it, white space before that stays together, and marks and digits are
+    parted from an ASCII letter before them."""
+    _, ends, data = texts.buffers()
+    ends = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data, ends = np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]], ends - ends[0]
+    space, letter = SPACES[data], LETTERS[data]
+    cut = np.zeros(len(data) + 1, bool)
+    # The last white space before a word, unless the text ends there; all but a space stand alone.
+    cut[:-2] = space[:-1] & ~space[1:]
+    cut[ends[1:] - 1] = False
+    cut[1:] |= cut[:-1] & (data != ord(" "))
+    cut[1:-1] |= (space[1:] & ~space[:-1]) | (letter[:-1] & ~letter[1:] & (data[1:] < 0x80))
+    cut[ends] = True
+    places = np.flatnonzero(cut)
+    words = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places), pa.py_buffer(data))
+    return words, np.searchsorted(places, ends)
 
 
 def _encoder(tokenizer: str) -> Encoder:
@@ -156,8 +187,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
             id_type = batch.column(0).type
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [text or "" for text in part.column(1).to_pylist()]
-                for doc_id, data in zip(part.column(0).to_pylist(), encoder.encode(texts), strict=True):
+                texts = encoder.encode(part.column(1).fill_null(""))
+                for doc_id, data in zip(part.column(0).to_pylist(), texts, strict=True):
                     data += end
                     ids.append(doc_id)
                     frames.append(press.compress(data))

@@ -200,6 +200,26 @@ def test_word_by_word_ids_equal_whole_texts(limit):
     assert encoder.encode(texts) == want
 
 
+def test_cuts_between_words_are_those_of_the_tokenizer(monkeypatch):
+    monkeypatch.setattr(token_files, "CUT_BYTES", 100)
+    with open(f"{TOKENIZERS}/byte_bpe_50k.json", encoding="utf-8") as f:
+        content = f.read()
+    encoder, plain, draw = token_files.Encoder(content), Tokenizer.from_str(content), random.Random(5)
+    parts = ["a", "the", "é", "漢", "e\u0301", "7", "'s", "'", ",", "”", " ", " ", "  ", "\n", "\n\n", "\r\n", "\t", "\v", "\f"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(2000)]
+    want = [np.array(plain.encode(t, add_special_tokens=False).ids, encoder.dtype).tobytes() for t in texts]
+    assert encoder.encode(texts) == want
+
+
+def test_rare_words_are_worked_out_once_for_many_texts():
+    with open(f"{TOKENIZERS}/byte_bpe_50k.json", encoding="utf-8") as f:
+        encoder = token_files.Encoder(f.read(), limit=0)
+    merge, merged = encoder.merge, []
+    encoder.merge = lambda word: merged.append(word) or merge(word)
+    encoder.encode(["zyxomma petiolatum\n\nzyxomma"] * 100)
+    assert len(merged) == 2
+
+
 def test_token_table_round_trip(spark, odd, tmp_path):
     with open(f"{TOKENIZERS}/byte_bpe_50k.json", encoding="utf-8") as f:
         content = f.read()
